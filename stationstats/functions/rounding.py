@@ -22,7 +22,8 @@ def rounded_mean(tenth_sum: Column, n: Column) -> Column:
     """Mean rounded to one place from a sum of tenths and a count; null when n is 0."""
     # Both operands are exact integers, so the quotient's floor is exact.
     mag = F.floor((F.abs(tenth_sum) * 2 + n) / (n * 2))
-    return F.when(n > 0, F.signum(tenth_sum) * mag / 10.0)
+    # Adding 0.0 turns a negative zero into zero.
+    return F.when(n > 0, F.signum(tenth_sum) * mag / 10.0 + 0.0)
 
 
 def exact_mean(tenth_sum: Column, n: Column) -> Column:

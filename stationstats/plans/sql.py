@@ -129,3 +129,78 @@ def with_clean(body: str) -> str:
     """A query over ``obs`` (clean observations with a date) and ``stations`` (clean stations)."""
     return (f"WITH obs AS (SELECT * FROM ({CLEAN_OBSERVATIONS_SELECT}) WHERE date IS NOT NULL),\n"
             f"stations AS ({CLEAN_STATIONS_SELECT})\n{body}")
+
+
+def tenths(col: str) -> str:
+    return f"CAST(round(({col}) * 10.0::DOUBLE) AS BIGINT)"
+
+
+def rounded_mean(s: str, n: str) -> str:
+    return (f"(CASE WHEN {n} > 0 THEN sign(CAST({s} AS BIGINT)) * floor((2 * abs(CAST({s} AS BIGINT)) + {n}) "
+            f"/ (2.0::DOUBLE * {n})) / 10.0::DOUBLE + 0.0::DOUBLE END)")
+
+
+def exact_mean(s: str, n: str) -> str:
+    return f"(CAST({s} AS BIGINT) / (10.0::DOUBLE * {n}))"
+
+
+def tenth_sum(s: str) -> str:
+    return f"(CAST({s} AS BIGINT) / 10.0::DOUBLE)"
+
+
+def rounded_agg(agg: str, s: str, n: str) -> str:
+    return rounded_mean(s, n) if agg == "avg" else tenth_sum(s)
+
+
+def exact_agg(agg: str, s: str, n: str) -> str:
+    return exact_mean(s, n) if agg == "avg" else tenth_sum(s)
+
+
+def range_sql(r) -> str:
+    parts = [f"{r.column} IS NOT NULL"]
+    if r.lo is not None:
+        parts.append(f"{r.column} >= {float(r.lo)!r}")
+    if r.hi is not None:
+        parts.append(f"{r.column} <= {float(r.hi)!r}")
+    return "(" + " AND ".join(parts) + ")"
+
+
+def preset_sql(preset) -> str:
+    return "(" + " AND ".join(range_sql(r) for r in preset.ranges) + ")"
+
+
+def measure_case(key: str = "measure") -> str:
+    from ..model import MEASURES
+    whens = " ".join(f"WHEN '{m.label}' THEN CAST({m.column} AS DOUBLE)" for m in MEASURES)
+    return f"(CASE {key} {whens} END)"
+
+
+def yearly_long() -> str:
+    """Station-year aggregates of the six measures, unrounded and rounded, in long form."""
+    from ..model import MEASURES
+    parts = []
+    for m in MEASURES:
+        parts.append(
+            f"SELECT station_id, '{m.label}' AS measure, CAST(year(date) AS INTEGER) AS year, "
+            f"{rounded_agg(m.agg, 'sum(t)', 'count(t)')} AS value, "
+            f"{exact_agg(m.agg, 'sum(t)', 'count(t)')} AS value_exact, count(t) AS days "
+            f"FROM (SELECT station_id, date, {tenths(m.column)} AS t FROM obs) WHERE t IS NOT NULL "
+            f"GROUP BY station_id, year(date)")
+    return "\nUNION ALL\n".join(parts)
+
+
+def roster_yearly(role: str) -> str:
+    """Yearly aggregate of each roster entry's own measure within its period."""
+    from ..model import MEASURES
+    aggs_r = " ".join(f"WHEN '{m.label}' THEN {rounded_agg(m.agg, 'sum(t)', 'count(t)')}" for m in MEASURES)
+    aggs_e = " ".join(f"WHEN '{m.label}' THEN {exact_agg(m.agg, 'sum(t)', 'count(t)')}" for m in MEASURES)
+    return f"""
+SELECT measure, roster_state, station_id, year, (CASE measure {aggs_r} END) AS value,
+       (CASE measure {aggs_e} END) AS value_exact, count(t) AS days
+FROM (SELECT r.measure, r.state AS roster_state, o.station_id, CAST(year(o.date) AS INTEGER) AS year,
+             {tenths(measure_case('r.measure'))} AS t
+      FROM obs o JOIN province_roster r
+        ON o.station_id = r.station_id AND o.date BETWEEN r.start_date AND r.end_date
+      WHERE r.role = '{role}')
+WHERE t IS NOT NULL
+GROUP BY measure, roster_state, station_id, year"""
