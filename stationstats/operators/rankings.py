@@ -117,16 +117,18 @@ def condition_days_by_station_year(obs: DataFrame, presets: Sequence[Preset] = C
 
 
 def top_trend_changes(changes: DataFrame, stations: DataFrame, n: int = 5, highest: bool = True,
-                      within: Sequence[str] = ("measure",), label: str | None = None) -> DataFrame:
+                      within: Sequence[str] = ("measure",), label: str | None = None,
+                      carry: Sequence[str] = ()) -> DataFrame:
     """Rank fitted changes by the rounded ``inc``, with cards.
 
-    ``changes`` has ``station_id, inc, inc_perc, baseline`` and the ``within`` keys.
+    ``changes`` has ``station_id, inc, inc_perc, baseline`` and the ``within`` keys;
+    ``carry`` columns are passed through.
     ``inc``, ``inc_perc`` and the baseline are rounded to one place; the baseline is
     named ``global_{label}_yearly_avg`` when ``label`` is given.
     """
     base = f"global_{label}_yearly_avg" if label else "baseline"
     rounded = changes.select(
-        *within, "station_id", F.round("inc", 1).alias("inc"), F.round("inc_perc", 1).alias("inc_perc"),
+        *within, *carry, "station_id", F.round("inc", 1).alias("inc"), F.round("inc_perc", 1).alias("inc_perc"),
         F.round("baseline", 1).alias(base))
     cards = stations.select(*CARD_COLUMNS).dropDuplicates()
     ranked = with_station(rounded, cards)
