@@ -108,18 +108,20 @@ def explode_records(files: DataFrame) -> DataFrame:
     """One row per record of each parseable file, plus one row per unparseable file.
 
     Returns the file columns with ``record_index`` (0-based; null for an unparseable
-    file), ``record`` (the record's JSON text) and ``parseable``.
+    file), ``record`` (the record's JSON text) and ``parseable``.  A single
+    ``explode`` produces both kinds of row, so this works unchanged on a stream.
     """
-    staged = files.withColumn("_records", body_records(F.col("body"))).drop("body")
-    bad = (staged.filter(F.col("_records").isNull()).drop("_records")
-           .withColumn("record_index", F.lit(None).cast("int"))
-           .withColumn("record", F.lit(None).cast("string"))
-           .withColumn("parseable", F.lit(False)))
-    good = (staged.filter(F.col("_records").isNotNull())
-            .select(*[c for c in staged.columns if c != "_records"],
-                    F.posexplode("_records").alias("record_index", "record"))
-            .withColumn("parseable", F.lit(True)))
-    return good.unionByName(bad)
+    records = body_records(F.col("body"))
+    items = F.when(
+        records.isNull(),
+        F.array(F.struct(F.lit(None).cast("int").alias("i"), F.lit(None).cast("string").alias("r"),
+                         F.lit(False).alias("ok"))),
+    ).otherwise(F.transform(records, lambda r, i: F.struct(i.cast("int").alias("i"), r.alias("r"),
+                                                           F.lit(True).alias("ok"))))
+    keep = [c for c in files.columns if c != "body"]
+    return (files.select(*keep, F.explode(items).alias("_item"))
+            .select(*keep, F.col("_item.i").alias("record_index"), F.col("_item.r").alias("record"),
+                    F.col("_item.ok").alias("parseable")))
 
 
 def check_records(records: DataFrame, allowed: Column, required: Column) -> DataFrame:
