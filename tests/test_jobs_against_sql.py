@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck_frame
-from stationstats.plans import cleaning, climate, conditions, ingest, network, rankings, roster, trends
+from stationstats.plans import cleaning, climate, conditions, ingest, network, rankings, roster, spatial, trends
 
 CASES = [
     (cleaning.harmonize_secondary_daily, cleaning.HARMONIZE_SECONDARY_DAILY_SQL),
@@ -37,6 +37,7 @@ CASES = [
     (trends.trend_changes, trends.TREND_CHANGES_SQL),
     (rankings.top_stations, rankings.TOP_STATIONS_SQL),
     (rankings.ranking_study, rankings.RANKING_STUDY_SQL),
+    (spatial.stations_in_boundaries, spatial.STATIONS_IN_BOUNDARIES_SQL),
 ]
 
 
