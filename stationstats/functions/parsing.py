@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from ..model import STATE_ALIASES
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])$"
 DMS_PATTERN = r"^([0-9]{2})([0-9]{2})([0-9]{2})([NSEW])$"
 
 
@@ -23,9 +21,22 @@ def _finite(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
+_DIGITS = "0123456789"
+
+
+def _shaped(text: Column, length: int, separators: dict[int, str]) -> Column:
+    """Text of exactly ``length`` characters: the given separators at their 1-based
+    positions and digits everywhere else (a cheaper equivalent of an anchored pattern)."""
+    cond = F.length(text) == length
+    for pos, sep in separators.items():
+        cond = cond & (F.substring(text, pos, 1) == F.lit(sep))
+    only_seps = "".join(separators[p] for p in sorted(separators))
+    return cond & (F.translate(text, _DIGITS, "") == F.lit(only_seps))
+
+
 def parse_date(text: Column) -> Column:
     """``yyyy-MM-dd`` text to a date; impossible dates such as 2023-02-30 give null."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(_shaped(text, 10, {5: "-", 8: "-"}), text.try_cast("date"))
 
 
 def canonical_state(text: Column, aliases: dict[str, str] = STATE_ALIASES) -> Column:
@@ -38,7 +49,7 @@ def canonical_state(text: Column, aliases: dict[str, str] = STATE_ALIASES) -> Co
 
 def parse_number(text: Column) -> Column:
     """Text with a decimal point or comma to a finite double, or null."""
-    return _finite(F.regexp_replace(text, ",", ".").try_cast("double"))
+    return _finite(F.translate(text, ",", ".").try_cast("double"))
 
 
 def parse_int(text: Column) -> Column:
@@ -61,7 +72,7 @@ def parse_precipitation(text: Column) -> Column:
 def parse_wind_dir(text: Column) -> Column:
     """Wind direction in tens of degrees; the sentinels 88 and 99 are null, commas are dropped."""
     return F.when(text.isin("88", "99"), F.lit(None).cast("int")).otherwise(
-        parse_int(F.regexp_replace(text, ",", "")))
+        parse_int(F.translate(text, ",", "")))
 
 
 def parse_clock(date: Column, text: Column) -> Column:
@@ -69,14 +80,10 @@ def parse_clock(date: Column, text: Column) -> Column:
 
     'Varias' (several times), hours outside 00-23 and any other text give null.
     """
-    return F.when(
-        text.rlike(CLOCK_PATTERN) & date.isNotNull(),
-        date.cast("timestamp_ntz")
-        + F.make_dt_interval(F.lit(0),
-                             F.substring(text, 1, 2).cast("int"),
-                             F.substring(text, 4, 2).cast("int"),
-                             F.lit(0)),
-    )
+    hours = F.substring(text, 1, 2).try_cast("int")
+    minutes = F.substring(text, 4, 2).try_cast("int")
+    valid = _shaped(text, 5, {3: ":"}) & (hours <= 23) & (minutes <= 59) & date.isNotNull()
+    return F.when(valid, date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hours, minutes, F.lit(0)))
 
 
 def dms_to_decimal(text: Column) -> Column:

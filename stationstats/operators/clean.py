@@ -201,7 +201,9 @@ def clean_observations(raw: DataFrame) -> DataFrame:
     wind-direction sentinels are null, and clock times become timestamps on the
     row's date.  Rows are never dropped; unparseable values become null.
     """
-    date = parse_date(F.col("fecha"))
+    # The date is parsed once and reused by the seven clock-time columns.
+    staged = raw.withColumn("_date", parse_date(F.col("fecha")))
+    date = F.col("_date")
     cols: dict[str, Column] = {
         "date": date,
         "station_id": F.col("indicativo"),
@@ -216,7 +218,7 @@ def clean_observations(raw: DataFrame) -> DataFrame:
         cols[clean] = parse_int(F.col(raw_name))
     for clean, raw_name in CLOCK_FIELDS.items():
         cols[clean] = parse_clock(date, F.col(raw_name))
-    return conform(raw, cols, OBSERVATION_SCHEMA)
+    return conform(staged, cols, OBSERVATION_SCHEMA)
 
 
 def clean_stations(raw: DataFrame) -> DataFrame:

@@ -18,8 +18,17 @@ def period_condition(period: Period, date_col: str = "date") -> Column:
 
 
 def in_period(obs: DataFrame, period: Period | None, date_col: str = "date") -> DataFrame:
-    """Keep the rows dated within ``period``; ``None`` keeps everything."""
-    return obs if period is None else obs.filter(period_condition(period, date_col))
+    """Keep the rows dated within ``period``; ``None`` keeps everything.
+
+    When the table carries its ``year`` partition column, the years of the period are
+    filtered too, so a year-partitioned table is pruned to those folders.
+    """
+    if period is None:
+        return obs
+    cond = period_condition(period, date_col)
+    if "year" in obs.columns:
+        cond = cond & F.col("year").between(period.start.year, period.end.year)
+    return obs.filter(cond)
 
 
 def complete_cases(obs: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from ..operators.clean import (
     stations_from_sources,
 )
 from ..sources.sinks import publish
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 from . import sql
 
 # Secondary day records in the primary raw layout.
@@ -43,7 +43,7 @@ def harmonize_secondary_stations(spark: SparkSession, data_dir: str) -> DataFram
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both providers' day records typed and written as Parquet partitioned by year."""
-    obs = observations_from_sources(read_table(spark, data_dir, "obs_daily"),
+    obs = observations_from_sources(spread(read_table(spark, data_dir, "obs_daily")),
                                     read_table(spark, data_dir, "sec_daily"),
                                     read_table(spark, data_dir, "sec_stations"))
     columns = obs.columns

@@ -45,3 +45,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one provider table; filters and projections applied later reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the session has task slots.
+
+    A table stored as a few large row groups is read by a few tasks, which leaves
+    most cores idle during CPU-heavy parsing; such a scan is redistributed round
+    robin.  A large table already arrives in many splits and is returned unchanged,
+    so this never adds a shuffle at scale.  Checking the partition count only plans
+    the scan; it runs no job.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
