@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from ..session import fresh_path, output_root
 from ..sources import landed
 from ..sources.sinks import compact_to_parquet, read_result, write_result
-from ..sources.tables import RAW_STATION_FIELDS, read_table
+from ..sources.tables import RAW_STATION_FIELDS, read_table, spread
 
 PRIMARY, SECONDARY = "primary", "secondary"
 DAILY, STATIONS = "daily", "stations"
 
 
 def _files(spark: SparkSession, data_dir: str, provider: str | None, kind: str | None) -> DataFrame:
-    files = read_table(spark, data_dir, "landed_files")
+    files = spread(read_table(spark, data_dir, "landed_files"))
     if provider is not None:
         files = files.filter(F.col("provider") == provider)
     if kind is not None:
@@ -46,7 +46,7 @@ def ingest_landed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected landed record or file, checked against its own provider's and kind's metadata."""
-    return landed.landed_rejects(read_table(spark, data_dir, "landed_files"),
+    return landed.landed_rejects(spread(read_table(spark, data_dir, "landed_files")),
                                  read_table(spark, data_dir, "field_specs"))
 
 

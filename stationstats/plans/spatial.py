@@ -90,7 +90,7 @@ def surface_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """2024 surfaces of the six measures on the mainland and Canary grids, one folder per surface."""
     table = surface_table(observations(spark, data_dir), stations(spark, data_dir),
                           read_table(spark, data_dir, "boundaries"))
-    return publish(table, "surface_study", partition_by=["measure", "region"])
+    return publish(table, "surface_study", partition_by=["measure", "region"], compact=False)
 
 
 def surface_tiled_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def surface_tiled_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     table = surface_table(observations(spark, data_dir), stations(spark, data_dir),
                           read_table(spark, data_dir, "boundaries"), tiled=True)
     return publish(table.withColumn("method", F.lit("tiled")), "surface_tiled_approx",
-                   partition_by=["measure", "region"])
+                   partition_by=["measure", "region"], compact=False)
 
 
 def thinned_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,15 @@ from ..session import fresh_path, output_root
 COMPACT_RECORDS_PER_FILE = 500_000
 
 
-def write_result(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+def write_result(df: DataFrame, path: str, partition_by: Sequence[str] = (), compact: bool = True) -> str:
     """Write a result table as Parquet, one folder per value of ``partition_by``.
 
-    Rows are first hash-partitioned on the partition columns so that each value's
-    rows are written by one task, giving one file per value instead of one per task.
+    With ``compact`` (for small results), rows are first hash-partitioned on the
+    partition columns so that each value's rows are written by one task, giving one
+    file per value instead of one per task.  Large results pass ``compact=False`` and
+    are written by the tasks that computed them, so no value is funnelled into one task.
     """
-    writer_df = df.repartition(*partition_by) if partition_by else df
+    writer_df = df.repartition(*partition_by) if (partition_by and compact) else df
     writer = writer_df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -37,10 +39,10 @@ def read_result(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def publish(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (), compact: bool = True) -> DataFrame:
     """Write ``df`` under the session's output folder and return the written table."""
     path = fresh_path(output_root(df.sparkSession), name)
-    write_result(df, path, partition_by)
+    write_result(df, path, partition_by, compact)
     return read_result(df, path)
 
 
