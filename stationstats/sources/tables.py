@@ -56,5 +56,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     so this never adds a shuffle at scale.  Checking the partition count only plans
     the scan; it runs no job.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        planned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(target) if planned < target else df
