@@ -21,8 +21,16 @@ from .series import station_summary, with_station
 
 def rank_top(df: DataFrame, order: Sequence[Column], n: int,
              within: Sequence[str] = ()) -> DataFrame:
-    """Keep the first ``n`` rows by ``order`` (per ``within`` group) and number them ``top``."""
-    w = Window.partitionBy(*within).orderBy(*order) if within else Window.orderBy(*order)
+    """Keep the first ``n`` rows by ``order`` (per ``within`` group) and number them ``top``.
+
+    Without groups the rows are limited first (a top-k per task, then a merge of k
+    rows each), so only ``n`` rows ever meet in one partition to be numbered.
+    """
+    if not within:
+        df = df.orderBy(*order).limit(n)
+        w = Window.orderBy(*order)
+        return df.withColumn("top", F.row_number().over(w).cast("long"))
+    w = Window.partitionBy(*within).orderBy(*order)
     return df.withColumn("top", F.row_number().over(w).cast("long")).filter(F.col("top") <= n)
 
 

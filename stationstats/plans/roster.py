@@ -82,7 +82,8 @@ def evolution_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(fit, "evolution_trends", partition_by=["measure", "roster_state"])
 
 
-def evolution_changes(obs: DataFrame, roster: DataFrame, clean_stations: DataFrame, n: int = 5) -> DataFrame:
+def evolution_changes(obs: DataFrame, roster: DataFrame, clean_stations: DataFrame, n: int = 5,
+                      fit: DataFrame | None = None) -> DataFrame:
     """The largest and smallest fitted changes per measure among the long-record roster stations.
 
     Each entry is fitted on its own roster period, but the change always spans the
@@ -91,7 +92,8 @@ def evolution_changes(obs: DataFrame, roster: DataFrame, clean_stations: DataFra
     ``inc, inc_perc, baseline`` rounded to one place.
     """
     keys = ("measure", "roster_state", "station_id")
-    fit = trends.station_trends(roster_yearly(obs, roster, MEASURES), keys=keys)
+    if fit is None:
+        fit = trends.station_trends(roster_yearly(obs, roster, MEASURES), keys=keys)
     full = yearly_aggregates(obs.join(roster.select("station_id").dropDuplicates(), "station_id", "left_semi"),
                              MEASURES, FULL_RECORD)
     base = trends.yearly_baseline(full).select("station_id", "measure", "baseline")
@@ -116,21 +118,23 @@ def evolution_study(spark: SparkSession, data_dir: str) -> DataFrame:
     daily series, the long-record station's yearly series and trend, and the five largest
     and smallest fitted changes per measure.
 
-    The cards, series and trends are published next to the ranking; the ranking is returned.
+    The cards, series and trends are published next to the ranking, one folder per
+    measure; the ranking is returned.  The yearly table is written once and the trends
+    and changes are computed from the written table.
     """
     obs = observations(spark, data_dir)
     roster = _roster(spark, data_dir)
     clean = stations(spark, data_dir)
     global_roster = roster.filter(F.col("role") == "global")
-    publish(roster_station_cards(roster, clean), "evolution_study/cards", ["measure", "roster_state", "role"])
+    publish(roster_station_cards(roster, clean), "evolution_study/cards", ["measure"])
     publish(roster_daily(obs, roster.filter(F.col("role") == "latest")), "evolution_study/recent_daily",
-            ["measure", "roster_state"])
-    yearly = roster_yearly(obs, global_roster, MEASURES)
-    publish(yearly.select("measure", "roster_state", "station_id", "year", "value"),
-            "evolution_study/global_yearly", ["measure", "roster_state"])
+            ["measure"])
+    yearly = publish(roster_yearly(obs, global_roster, MEASURES).select(
+        "measure", "roster_state", "station_id", "year", "value", "value_exact", "n"),
+        "evolution_study/global_yearly", ["measure"])
     keys = ("measure", "roster_state", "station_id")
-    publish(trends.station_trends(yearly, keys=keys), "evolution_study/trends", ["measure"])
-    return publish(evolution_changes(obs, global_roster, clean), "evolution_study/changes", ["measure"])
+    fit = publish(trends.station_trends(yearly, keys=keys), "evolution_study/trends", ["measure"])
+    return publish(evolution_changes(obs, global_roster, clean, fit=fit), "evolution_study/changes", ["measure"])
 
 
 def _paired_rows(obs: DataFrame, roster: DataFrame) -> DataFrame:

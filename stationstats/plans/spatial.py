@@ -10,7 +10,7 @@ from ..model import CANARY_GRID, CANARY_STATES, DEFAULT_VARIOGRAM, GRIDS, MAINLA
     THINNING_RADIUS, Period
 from ..operators import spatial
 from ..operators.filters import in_period
-from ..sources.sinks import publish
+from ..sources.sinks import materialize, publish
 from ..sources.tables import read_table
 from .common import observations, stations
 from .sql import CLEAN_STATIONS_SELECT
@@ -74,14 +74,17 @@ def surface_table(obs: DataFrame, clean_stations: DataFrame, boundaries: DataFra
     Returns ``surface, measure, region, ix, iy, lon, lat, value, level``.
     """
     spark = obs.sparkSession
-    points = spatial.thin_points(surface_points(obs, clean_stations), THINNING_RADIUS, order=("station_id",))
+    points = materialize(spatial.thin_points(surface_points(obs, clean_stations), THINNING_RADIUS,
+                                             order=("station_id",)), "surface_points")
     surfaces = _surfaces(points)
-    cells = spatial.land_cells(spark, boundaries, GRIDS)
+    # The land cells feed both the tiles and the tile list, and the estimates feed both
+    # the per-surface extremes and the levels, so each is written once.
+    cells = materialize(spatial.land_cells(spark, boundaries, GRIDS), "land_cells")
     if tiled:
         est = spatial.tiled_krige(points, surfaces, cells, DEFAULT_VARIOGRAM, GRIDS).drop("method")
     else:
         est = spatial.krige(points, surfaces, cells, DEFAULT_VARIOGRAM, GRIDS)
-    levels = spatial.normalize_surface(est)
+    levels = spatial.normalize_surface(materialize(est, "surface_estimates"))
     return (levels.join(F.broadcast(surfaces.select("surface", "measure")), "surface", "inner")
             .select("surface", "measure", "region", "ix", "iy", "lon", "lat", "value", "level"))
 

@@ -50,7 +50,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     directory; a cluster session without one is an error.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    root = configured or sc.getCheckpointDir()
     if root:
         return root
     if not _is_local(spark):

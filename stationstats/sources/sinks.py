@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import fresh_path, output_root
+from ..session import checkpoint_root, fresh_path, output_root
 
 # Rows per output file when compacting; about 350 MiB of landed JSON per file.
 COMPACT_RECORDS_PER_FILE = 500_000
@@ -46,6 +46,18 @@ def publish(df: DataFrame, name: str, partition_by: Sequence[str] = (), compact:
     return read_result(df, path)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared checkpoint folder and read it back.
+
+    Used where one expensive result feeds several branches of a plan (for example a
+    surface and its per-surface extremes), so it is computed once and the lineage is
+    cut; a lost executor then recomputes nothing upstream of the written table.
+    """
+    path = fresh_path(checkpoint_root(df.sparkSession).rstrip("/") + "/stages", name)
+    df.write.mode("errorifexists").parquet(path)
+    return read_result(df, path)
+
+
 def write_station_cards(cards: DataFrame, path: str) -> str:
     """Write station cards as JSON Lines, one object per row, without collecting them."""
     cards.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
