@@ -61,7 +61,9 @@ def evolution_station_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolution_recent_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily values of each measure at every province's recent roster station; one folder per entry."""
     daily = roster_daily(observations(spark, data_dir), _roster(spark, data_dir, role="latest"))
-    return publish(daily, "evolution_recent_daily", partition_by=["measure", "roster_state"])
+    # Daily rows grow with the observations, so they are written by the tasks that
+    # computed them rather than funnelled into one task per entry.
+    return publish(daily, "evolution_recent_daily", partition_by=["measure", "roster_state"], compact=False)
 
 
 def global_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +130,7 @@ def evolution_study(spark: SparkSession, data_dir: str) -> DataFrame:
     global_roster = roster.filter(F.col("role") == "global")
     publish(roster_station_cards(roster, clean), "evolution_study/cards", ["measure"])
     publish(roster_daily(obs, roster.filter(F.col("role") == "latest")), "evolution_study/recent_daily",
-            ["measure"])
+            ["measure"], compact=False)
     yearly = publish(roster_yearly(obs, global_roster, MEASURES).select(
         "measure", "roster_state", "station_id", "year", "value", "value_exact", "n"),
         "evolution_study/global_yearly", ["measure"])
@@ -166,7 +168,7 @@ def paired_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     one result folder per province."""
     daily = paired_daily_series(observations(spark, data_dir),
                                 _roster(spark, data_dir, role="latest", measure="press"))
-    return publish(daily, "paired_daily", partition_by=["roster_state"])
+    return publish(daily, "paired_daily", partition_by=["roster_state"], compact=False)
 
 
 def paired_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +199,7 @@ def paired_study(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("press_yearly_avg").alias("press"))
     both = daily.unionByName(yearly).join(cards, ["roster_state", "role", "station_id"], "left")
     return publish(both.select("series", "roster_state", "role", *CARD_COLUMNS, "date", "year", "prec", "press"),
-                   "paired_study", partition_by=["roster_state"])
+                   "paired_study", partition_by=["roster_state"], compact=False)
 
 
 # Cards of every roster entry's station.
