@@ -1,6 +1,6 @@
 """DuckDB SQL building blocks that restate the cleaning rules independently of Spark.
 
-The jobs' reference SQL (used to test them) is composed from these pieces: each
+The jobs' DuckDB statements (used to test them) are composed from these pieces: each
 job module defines its own ``*_SQL`` constant over the raw tables, registered as
 views under their table names.
 """

@@ -1,4 +1,4 @@
-"""A plain-Python restatement of the landed-file rules, used as the tests' reference."""
+"""A plain-Python restatement of the landed-file rules, used by the tests as an independent check."""
 
 from __future__ import annotations
 

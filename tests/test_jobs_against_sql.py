@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB running it."""
+"""Every job with a DuckDB statement returns the same rows as DuckDB running it."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Landed-file parsing against a plain-Python reference, plus hand-made edge cases."""
+"""Landed-file parsing against a plain-Python restatement of the rules, plus hand-made edge cases."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from landed_reference import check, parse_body, values
+from landed_python import check, parse_body, values
 from stationstats.plans import landed as jobs
 from stationstats.sources import landed
 from stationstats.sources.tables import LANDED_FILES_SCHEMA, read_table
@@ -43,7 +43,7 @@ def _expected(spark, data_dir):
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_rejects_match_reference(spark, small_dir, odd_dir, which):
+def test_rejects_match_python_rules(spark, small_dir, odd_dir, which):
     data_dir = small_dir if which == "small" else odd_dir
     _, _, rejects = _expected(spark, data_dir)
     got = [tuple(r) for r in jobs.landed_rejects(spark, data_dir).collect()]
@@ -51,7 +51,7 @@ def test_rejects_match_reference(spark, small_dir, odd_dir, which):
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_daily_records_match_reference(spark, small_dir, odd_dir, which):
+def test_daily_records_match_python_rules(spark, small_dir, odd_dir, which):
     data_dir = small_dir if which == "small" else odd_dir
     specs, accepted, _ = _expected(spark, data_dir)
     fields = sorted(specs[("primary", "daily")]["fields"], key=specs[("primary", "daily")]["fields"].get)
