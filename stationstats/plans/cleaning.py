@@ -43,11 +43,14 @@ def harmonize_secondary_stations(spark: SparkSession, data_dir: str) -> DataFram
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both providers' day records typed and written as Parquet partitioned by year."""
-    obs = observations_from_sources(spread(read_table(spark, data_dir, "obs_daily")),
+    obs = observations_from_sources(spread(read_table(spark, data_dir, "obs_daily"), by="fecha"),
                                     read_table(spark, data_dir, "sec_daily"),
                                     read_table(spark, data_dir, "sec_stations"))
     columns = obs.columns
-    written = publish(obs.withColumn("year", F.year("date")), "clean_observations", partition_by=["year"])
+    # Written by the tasks that typed the rows: a year of observations is never funnelled
+    # into one task, and date-contiguous input splits keep the file count per year low.
+    written = publish(obs.withColumn("year", F.year("date")), "clean_observations", partition_by=["year"],
+                      compact=False)
     return written.select(*columns)
 
 
