@@ -128,3 +128,42 @@ inside AS (SELECT lon, lat, min(polygon_id) AS polygon_id FROM (
            GROUP BY lon, lat)
 SELECT p.station_id, p.long_dec AS lon, p.lat_dec AS lat, i.polygon_id
 FROM pts p LEFT JOIN inside i ON p.long_dec = i.lon AND p.lat_dec = i.lat"""
+
+
+def _grid_values_sql() -> str:
+    rows = ", ".join(f"('{g.region}', {g.lon0!r}::DOUBLE, {g.lon1!r}::DOUBLE, {g.lat0!r}::DOUBLE, {g.lat1!r}::DOUBLE, "
+                     f"{g.nx}, {g.ny})" for g in GRIDS)
+    return f"SELECT * FROM (VALUES {rows}) AS g(region, lon0, lon1, lat0, lat1, nx, ny)"
+
+
+# Land nodes of each grid: crossings of every ring edge with every grid row, paired
+# into inside intervals, expanded to nodes, holes removed.
+LAND_GRID_CELLS_SQL = f"""
+WITH grids AS ({_grid_values_sql()}),
+v AS (SELECT polygon_id, ring, len(lon) AS n, unnest(lon) AS x, unnest(lat) AS y,
+             unnest(generate_series(1, len(lon))) AS i FROM boundaries),
+edges AS (SELECT a.polygon_id, a.ring, a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2
+          FROM v a JOIN v b ON a.polygon_id = b.polygon_id AND a.ring = b.ring AND b.i = (a.i % a.n) + 1
+          WHERE a.y <> b.y),
+grid_rows AS (SELECT g.region, t.iy, g.lat0 + t.iy * (g.lat1 - g.lat0) / (g.ny - 1) AS y
+              FROM grids g, LATERAL (SELECT unnest(generate_series(0, g.ny - 1)) AS iy) t),
+crossings AS (SELECT r.region, e.polygon_id, e.ring, r.iy, e.x1 + (r.y - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1) AS x
+              FROM grid_rows r JOIN edges e ON (e.y1 > r.y) <> (e.y2 > r.y)),
+numbered AS (SELECT *, row_number() OVER w AS k, lead(x) OVER w AS x_end FROM crossings
+             WINDOW w AS (PARTITION BY region, polygon_id, ring, iy ORDER BY x)),
+intervals AS (SELECT n.region, n.polygon_id, n.ring, n.iy, n.x AS xs, n.x_end AS xe, g.lon0, g.lon1, g.nx, g.lat0, g.lat1,
+                     g.ny
+              FROM numbered n JOIN grids g ON n.region = g.region WHERE n.k % 2 = 1 AND n.x_end IS NOT NULL),
+candidates AS (SELECT region, polygon_id, ring, iy, xs, xe, lon0, lon1, nx, lat0, lat1, ny,
+                      unnest(generate_series(
+                        greatest(0, CAST(floor((xs - lon0) / ((lon1 - lon0) / (nx - 1))) AS BIGINT)),
+                        least(nx - 1, CAST(ceil((xe - lon0) / ((lon1 - lon0) / (nx - 1))) AS BIGINT)))) AS ix
+               FROM intervals),
+nodes AS (SELECT region, polygon_id, ring, CAST(ix AS INTEGER) AS ix, CAST(iy AS INTEGER) AS iy,
+                 lon0 + ix * (lon1 - lon0) / (nx - 1) AS lon, lat0 + iy * (lat1 - lat0) / (ny - 1) AS lat, xs, xe
+          FROM candidates),
+inside AS (SELECT * FROM nodes WHERE lon >= xs AND lon < xe),
+land AS (SELECT DISTINCT o.region, o.ix, o.iy, o.lon, o.lat FROM inside o
+         WHERE o.ring = 0 AND NOT EXISTS (SELECT 1 FROM inside h WHERE h.ring > 0 AND h.region = o.region
+                                          AND h.polygon_id = o.polygon_id AND h.ix = o.ix AND h.iy = o.iy))
+SELECT region, ix, iy, lon, lat FROM land"""

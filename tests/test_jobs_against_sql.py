@@ -38,6 +38,7 @@ CASES = [
     (rankings.top_stations, rankings.TOP_STATIONS_SQL),
     (rankings.ranking_study, rankings.RANKING_STUDY_SQL),
     (spatial.stations_in_boundaries, spatial.STATIONS_IN_BOUNDARIES_SQL),
+    (spatial.land_grid_cells, spatial.LAND_GRID_CELLS_SQL),
 ]
 
 
