@@ -50,17 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     directory; a cluster session without one is an error.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured and not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
-    root = configured or sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or configured
     if root:
         return root
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="stationstats-checkpoint-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return sc.getCheckpointDir() or root
 
 
