@@ -11,7 +11,8 @@ from ..operators import trends
 from ..operators.clean import CARD_COLUMNS
 from ..operators.filters import daily_series as daily_series_op
 from ..operators.filters import period_condition, station_info as station_info_op
-from ..operators.rankings import rank_top, top_stations as top_stations_op, top_trend_changes
+from ..operators.rankings import rank_top, top_stations as top_stations_op
+from ..operators.rankings import top_trend_changes as top_trend_changes_op
 from ..operators.series import station_summary as station_summary_op
 from ..operators.series import with_station, yearly_aggregates
 from ..sources.sinks import publish
@@ -78,8 +79,8 @@ def top_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = trends.trend_change(trends.station_trends(yearly), trends.yearly_baseline(yearly),
                                   FIRST_YEAR, LAST_YEAR)
     clean = stations(spark, data_dir)
-    high = top_trend_changes(changes, clean, n=5, highest=True).withColumn("direction", F.lit("highest"))
-    low = top_trend_changes(changes, clean, n=5, highest=False).withColumn("direction", F.lit("lowest"))
+    high = top_trend_changes_op(changes, clean, n=5, highest=True).withColumn("direction", F.lit("highest"))
+    low = top_trend_changes_op(changes, clean, n=5, highest=False).withColumn("direction", F.lit("lowest"))
     return high.unionByName(low).select("measure", "direction", "top", *CARD_COLUMNS, "inc", "inc_perc",
                                         "baseline")
 

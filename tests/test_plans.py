@@ -21,3 +21,16 @@ def test_studies_stay_in_the_jvm(spark, small_dir):
                 trends.trend_changes, rankings.ranking_study):
         plan = _plan(job(spark, small_dir))
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_top_trend_changes_ranks_each_measure(spark, small_dir):
+    rows = rankings.top_trend_changes(spark, small_dir).collect()
+    assert rows
+    per = {}
+    for r in rows:
+        per.setdefault((r.measure, r.direction), []).append(r)
+    for (measure, direction), group in per.items():
+        assert [r.top for r in sorted(group, key=lambda r: r.top)] == list(range(1, len(group) + 1))
+        assert len(group) <= 5
+        incs = [r.inc for r in sorted(group, key=lambda r: r.top)]
+        assert incs == sorted(incs, reverse=(direction == "highest"))
