@@ -50,11 +50,6 @@ def top_stations(obs: DataFrame, stations: DataFrame, measure: Measure, period:
                               F.col("state").asc()], n)
 
 
-def preset_flags(presets: Sequence[Preset] = CONDITION_PRESETS) -> list[Column]:
-    """One boolean column per preset, named after it."""
-    return [ranges_condition(p.ranges).alias(p.name) for p in presets]
-
-
 def _unpivot_counts(wide: DataFrame, keys: Sequence[str], presets: Sequence[Preset],
                     value: str) -> DataFrame:
     parts = ", ".join(f"'{p.name}', `{p.name}`" for p in presets)

@@ -456,13 +456,8 @@ def normalize_surface(surface: DataFrame, levels: int = 256) -> DataFrame:
             .drop("_vmin", "_vmax"))
 
 
-def bbox_contains(lon, lat, grid: Grid):
-    """Whether a point lies within a grid's bounding box."""
-    return lon.between(grid.lon0, grid.lon1) & lat.between(grid.lat0, grid.lat1)
-
-
 __all__ = [
     "grids_frame", "make_grid", "polygon_edges", "ring_intervals", "interval_nodes", "mask_to_polygons",
     "land_cells", "points_in_polygons", "thin_points", "variogram_values", "solve_weights", "predict",
-    "kriging_weights", "krige_cells", "krige", "tiled_krige", "normalize_surface", "bbox_contains",
+    "kriging_weights", "krige_cells", "krige", "tiled_krige", "normalize_surface",
 ]

@@ -40,7 +40,8 @@ def ingest_landed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_root(spark)
     write_result(landed.rejected_records(files, fields, required), fresh_path(root, "landed_daily_rejects"))
     accepted = landed.accepted_records(files, fields, required)
-    path = compact_to_parquet(accepted, fresh_path(root, "raw_daily"), date_col="fecha")
+    path = compact_to_parquet(accepted, fresh_path(root, "raw_daily"), date_col="fecha",
+                              tiebreak=("indicativo", "file_id", "record_index"))
     return read_result(accepted, path)
 
 

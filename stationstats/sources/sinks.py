@@ -66,19 +66,22 @@ def write_station_cards(cards: DataFrame, path: str) -> str:
 
 def compact_to_parquet(raw: DataFrame, path: str, date_col: str = "fecha",
                        records_per_file: int = COMPACT_RECORDS_PER_FILE,
-                       num_partitions: int | None = None) -> str:
+                       num_partitions: int | None = None, tiebreak: Sequence[str] = ()) -> str:
     """Pack raw day records into date-contiguous Parquet files partitioned by year.
 
-    Rows are range-partitioned on the date text so that each task holds one
-    contiguous span of days, sorted within the task, and files are capped at
-    ``records_per_file`` rows.  The ``year`` folder comes from the first four
-    characters of the date, so rows with an impossible date still land.
+    Rows are range-partitioned on the date text, then on the ``tiebreak`` columns, so
+    that each task holds one contiguous span of days; the tie-break lets the range
+    partitioner split a single date that holds a large share of the rows.  Rows are
+    sorted within each task and files are capped at ``records_per_file`` rows.  The
+    ``year`` folder comes from the first four characters of the date, so rows with an
+    impossible date still land.
     """
     year = F.substring(F.col(date_col), 1, 4)
     staged = raw.withColumn("year", F.when(year.rlike("^[0-9]{4}$"), year))
-    staged = (staged.repartitionByRange(num_partitions, F.col(date_col)) if num_partitions
-              else staged.repartitionByRange(F.col(date_col)))
-    (staged.sortWithinPartitions(date_col)
+    keys = [F.col(date_col), *[F.col(c) for c in tiebreak]]
+    staged = (staged.repartitionByRange(num_partitions, *keys) if num_partitions
+              else staged.repartitionByRange(*keys))
+    (staged.sortWithinPartitions(date_col, *tiebreak)
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", records_per_file)
         .partitionBy("year")
