@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck_frame
-from stationstats.plans import cleaning, climate, conditions, ingest, network, rankings, roster, spatial, trends
+from stationstats.plans import cleaning, climate, conditions, ingest, landed, network, rankings, roster, spatial, trends
 
 CASES = [
     (cleaning.harmonize_secondary_daily, cleaning.HARMONIZE_SECONDARY_DAILY_SQL),
@@ -39,6 +39,8 @@ CASES = [
     (rankings.ranking_study, rankings.RANKING_STUDY_SQL),
     (spatial.stations_in_boundaries, spatial.STATIONS_IN_BOUNDARIES_SQL),
     (spatial.land_grid_cells, spatial.LAND_GRID_CELLS_SQL),
+    (landed.landed_rejects, landed.LANDED_REJECTS_SQL),
+    (landed.ingest_landed_daily, landed.INGEST_LANDED_DAILY_SQL),
 ]
 
 
