@@ -177,3 +177,49 @@ SELECT CAST(file_id AS BIGINT) AS file_id, record_index,
        CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'hrmin')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'hrmin')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'hrmin')[1] || '"')) AS VARCHAR) END AS hrmin,
        CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'horahrmin')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'horahrmin')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'horahrmin')[1] || '"')) AS VARCHAR) END AS horahrmin
 FROM reasons WHERE reason IS NULL AND provider_kind = 'primary/daily'"""
+
+
+# Accepted station records of both providers in the primary raw station layout.
+INGEST_LANDED_STATIONS_SQL = """
+WITH specs AS (
+  SELECT provider, kind, list(DISTINCT lower(field_id)) AS allowed,
+         coalesce(list(DISTINCT lower(field_id)) FILTER (WHERE required), []) AS req
+  FROM field_specs GROUP BY provider, kind),
+files AS (
+  SELECT file_id, provider, kind, path, body,
+         CASE WHEN json_valid(body) THEN json_type(body::JSON) END AS t FROM landed_files),
+arrays AS (
+  SELECT *, CASE WHEN t = 'OBJECT' THEN 1 WHEN t = 'ARRAY' THEN json_array_length(body::JSON) END AS n FROM files),
+elems AS (
+  SELECT a.file_id, a.provider, a.kind, a.path, i AS record_index,
+         CASE WHEN a.t = 'OBJECT' THEN a.body::JSON ELSE json_extract(a.body::JSON, '$[' || i || ']') END AS rec
+  FROM arrays a, LATERAL (SELECT unnest(generate_series(0, CAST(a.n AS BIGINT) - 1)) AS i) g
+  WHERE a.n IS NOT NULL AND a.n > 0),
+bad_files AS (
+  SELECT file_id, path FROM arrays WHERE t IS NULL OR t NOT IN ('OBJECT', 'ARRAY')
+  UNION ALL
+  SELECT DISTINCT file_id, path FROM elems WHERE json_type(rec) <> 'OBJECT'),
+checked AS (
+  SELECT e.file_id, e.path, e.record_index, json_keys(e.rec) AS keys, e.rec, e.provider || '/' || e.kind AS provider_kind,
+         coalesce(s.allowed, []) AS allowed, coalesce(s.req, []) AS req
+  FROM elems e LEFT JOIN specs s ON e.provider = s.provider AND e.kind = s.kind
+  WHERE e.file_id NOT IN (SELECT file_id FROM bad_files)),
+reasons AS (
+  SELECT file_id, path, CAST(record_index AS INTEGER) AS record_index, keys, rec, provider_kind,
+    CASE
+      WHEN len(list_distinct(list_transform(keys, lambda k: lower(k)))) < len(keys) THEN 'case_collision'
+      WHEN len(list_filter(keys, lambda k: NOT list_contains(allowed, lower(k)))) > 0 THEN 'unknown_field'
+      WHEN len(list_filter(req, lambda f: NOT coalesce(list_bool_or(list_transform(keys,
+             lambda k: lower(k) = f AND json_type(json_extract(rec, '$."' || k || '"')) <> 'NULL')), false))) > 0
+        THEN 'missing_required'
+    END AS reason
+  FROM checked)
+SELECT CAST(file_id AS BIGINT) AS file_id, record_index, split_part(provider_kind, '/', 1) AS provider,
+       CASE WHEN provider_kind = 'secondary/stations' THEN regexp_replace((CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'latitud')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'latitud')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'latitud')[1] || '"')) AS VARCHAR) END), '[0-9]{3}([NSEW])$', '\\1') ELSE (CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'latitud')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'latitud')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'latitud')[1] || '"')) AS VARCHAR) END) END AS latitud,
+       CASE WHEN provider_kind = 'secondary/stations' THEN upper((SELECT CASE json_type(json_extract(pj, '$."' || nk || '"')) WHEN 'VARCHAR' THEN json_extract_string(pj, '$."' || nk || '"') WHEN 'NULL' THEN NULL ELSE CAST(json_extract(pj, '$."' || nk || '"') AS VARCHAR) END FROM (SELECT TRY_CAST((CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'provincia')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'provincia')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'provincia')[1] || '"')) AS VARCHAR) END) AS JSON) AS pj) q, LATERAL (SELECT list_filter(json_keys(q.pj), lambda k: lower(k) = 'nombre')[1] AS nk) r)) ELSE (CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'provincia')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'provincia')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'provincia')[1] || '"')) AS VARCHAR) END) END AS provincia,
+       CASE WHEN provider_kind = 'secondary/stations' THEN (CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'codigoestacion')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'codigoestacion')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'codigoestacion')[1] || '"')) AS VARCHAR) END) ELSE (CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'indicativo')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'indicativo')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'indicativo')[1] || '"')) AS VARCHAR) END) END AS indicativo,
+       CASE WHEN provider_kind = 'secondary/stations' THEN CAST(TRY_CAST(trunc(CASE WHEN isnan(TRY_CAST(replace((CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'altitud')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'altitud')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'altitud')[1] || '"')) AS VARCHAR) END), ',', '.') AS DOUBLE)) THEN NULL ELSE round(TRY_CAST(replace((CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'altitud')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'altitud')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'altitud')[1] || '"')) AS VARCHAR) END), ',', '.') AS DOUBLE), 1) END) AS INTEGER) AS VARCHAR) ELSE (CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'altitud')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'altitud')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'altitud')[1] || '"')) AS VARCHAR) END) END AS altitud,
+       CASE WHEN provider_kind = 'secondary/stations' THEN upper((CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'nombre')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'nombre')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'nombre')[1] || '"')) AS VARCHAR) END)) ELSE (CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'nombre')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'nombre')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'nombre')[1] || '"')) AS VARCHAR) END) END AS nombre,
+       CASE WHEN provider_kind = 'secondary/stations' THEN '' ELSE (CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'indsinop')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'indsinop')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'indsinop')[1] || '"')) AS VARCHAR) END) END AS indsinop,
+       CASE WHEN provider_kind = 'secondary/stations' THEN regexp_replace((CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'longitud')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'longitud')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'longitud')[1] || '"')) AS VARCHAR) END), '[0-9]{3}([NSEW])$', '\\1') ELSE (CASE json_type(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'longitud')[1] || '"'))) WHEN 'VARCHAR' THEN json_extract_string(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'longitud')[1] || '"')) WHEN 'NULL' THEN NULL ELSE CAST(json_extract(rec, ('$."' || list_filter(keys, lambda k: lower(k) = 'longitud')[1] || '"')) AS VARCHAR) END) END AS longitud
+FROM reasons WHERE reason IS NULL AND split_part(provider_kind, '/', 2) = 'stations'"""

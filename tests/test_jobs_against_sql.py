@@ -41,6 +41,7 @@ CASES = [
     (spatial.land_grid_cells, spatial.LAND_GRID_CELLS_SQL),
     (landed.landed_rejects, landed.LANDED_REJECTS_SQL),
     (landed.ingest_landed_daily, landed.INGEST_LANDED_DAILY_SQL),
+    (landed.ingest_landed_stations, landed.INGEST_LANDED_STATIONS_SQL),
 ]
 
 
