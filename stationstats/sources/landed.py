@@ -51,6 +51,17 @@ def record_entries(record: Column) -> Column:
     return F.transform(entries, lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
 
 
+def normalize_keys(record: Column) -> Column:
+    """A record's fields with lower-cased keys, as ``(key, value)`` entries; values are untouched.
+
+    Nested objects stay JSON text; their keys are matched in lower case when read
+    with :func:`nested_value`, so keys are compared in lower case at every depth.
+    Entries keep duplicate keys, which :func:`reject_reason` reports as collisions
+    instead of letting one value silently win.
+    """
+    return record_entries(record)
+
+
 def entry_value(entries: Column, field_id: Column | str) -> Column:
     """The value of a lower-case field among the entries, or null when absent."""
     fid = F.lit(field_id) if isinstance(field_id, str) else field_id
