@@ -53,3 +53,20 @@ _PER_YEAR = "\nUNION ALL\n".join(
 
 # Matching rows and dates per preset, station and year.
 CONDITION_DAYS_BY_STATION_YEAR_SQL = with_clean(_PER_YEAR)
+
+_DATES = "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{p.name}' AS preset, station_id, date FROM obs "
+    f"WHERE date BETWEEN DATE '2014-01-01' AND DATE '2024-12-31' AND {preset_sql(p)}"
+    for p in CONDITION_PRESETS)
+
+# Top ten stations per preset by distinct matching dates, with cards.
+TOP_STATIONS_BY_CONDITIONS_SQL = with_clean(f""", per AS (
+  SELECT preset, station_id, count(*) AS days_with_conds FROM ({_DATES}) GROUP BY preset, station_id),
+cards AS (SELECT DISTINCT station_id, station_name, state, lat_dms, long_dms, altitude FROM stations)
+SELECT * FROM (
+  SELECT c.station_id, c.station_name, c.state, c.lat_dms, c.long_dms, c.altitude, p.preset, p.days_with_conds,
+         row_number() OVER (PARTITION BY p.preset ORDER BY p.days_with_conds DESC, c.station_id ASC,
+                            c.state ASC NULLS FIRST) AS top
+  FROM per p JOIN cards c ON p.station_id = c.station_id)
+WHERE top <= 10""")
+

@@ -141,3 +141,24 @@ WHERE top <= 10""")
 
 # Top and bottom ten stations per measure and period.
 RANKING_STUDY_SQL = _ranking_sql()
+
+
+# Daily temperature and precipitation in 2024 over days with both.
+DAILY_SERIES_SQL = with_clean("""
+SELECT station_id, date, round(temp, 1) AS temp_daily_avg, round(prec, 1) AS prec_daily_sum
+FROM obs WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' AND temp IS NOT NULL AND prec IS NOT NULL""")
+
+# Cards of listed stations that have observations.
+STATION_INFO_SQL = with_clean("""
+SELECT DISTINCT station_id, station_name, state, lat_dms, long_dms, altitude FROM stations
+WHERE station_id IN (SELECT station_id FROM obs)""")
+
+# Mean 2024 temperature per listed station with its card.
+STATION_SUMMARY_SQL = with_clean(f"""
+, v AS (SELECT station_id, {rounded_mean(f"sum({tenths('temp')})", f"count({tenths('temp')})")} AS temp_avg
+        FROM obs WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' AND temp IS NOT NULL
+        GROUP BY station_id)
+SELECT c.station_id, c.station_name, c.state, c.lat_dms, c.long_dms, c.altitude, c.lat_dec, c.long_dec, v.temp_avg
+FROM (SELECT DISTINCT station_id, station_name, state, lat_dms, long_dms, altitude, lat_dec, long_dec FROM stations) c
+JOIN v ON c.station_id = v.station_id""")
+

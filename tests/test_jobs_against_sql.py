@@ -42,6 +42,10 @@ CASES = [
     (landed.landed_rejects, landed.LANDED_REJECTS_SQL),
     (landed.ingest_landed_daily, landed.INGEST_LANDED_DAILY_SQL),
     (landed.ingest_landed_stations, landed.INGEST_LANDED_STATIONS_SQL),
+    (rankings.daily_series, rankings.DAILY_SERIES_SQL),
+    (rankings.station_info, rankings.STATION_INFO_SQL),
+    (rankings.station_summary, rankings.STATION_SUMMARY_SQL),
+    (conditions.top_stations_by_conditions, conditions.TOP_STATIONS_BY_CONDITIONS_SQL),
 ]
 
 
