@@ -17,7 +17,7 @@ from ..operators.series import station_summary as station_summary_op
 from ..operators.series import with_station, yearly_aggregates
 from ..sources.sinks import publish
 from .common import observations, stations
-from .sql import rounded_mean, tenths, with_clean
+from .sql import rounded_mean, tenths, with_clean, yearly_long
 
 # Periods of the ranking study: the study year, the last decade and the full record.
 RANKING_PERIODS = (("year", Period.year(STUDY_YEAR)), ("decade", DECADE), ("full", FULL_RECORD))
@@ -162,3 +162,28 @@ SELECT c.station_id, c.station_name, c.state, c.lat_dms, c.long_dms, c.altitude,
 FROM (SELECT DISTINCT station_id, station_name, state, lat_dms, long_dms, altitude, lat_dec, long_dec FROM stations) c
 JOIN v ON c.station_id = v.station_id""")
 
+_TREND_CHANGE_ROWS = f"""
+, yearly AS ({yearly_long()}),
+fit AS (SELECT station_id, measure, CASE WHEN count(*) >= 2 THEN regr_slope(value_exact, year) END AS beta_1
+        FROM yearly WHERE year BETWEEN 1973 AND 2024 GROUP BY station_id, measure),
+base AS (SELECT station_id, measure, avg(value_exact) AS baseline
+         FROM yearly WHERE year BETWEEN 1973 AND 2024 GROUP BY station_id, measure),
+ch AS (SELECT f.station_id, f.measure, round(f.beta_1 * 51, 1) AS inc,
+              round(CASE WHEN b.baseline <> 0 THEN f.beta_1 * 51 * 100.0 / b.baseline END, 1) AS inc_perc,
+              round(b.baseline, 1) AS baseline
+       FROM fit f JOIN base b ON f.station_id = b.station_id AND f.measure = b.measure WHERE f.beta_1 IS NOT NULL),
+carded AS (SELECT ch.measure, c.station_id, c.station_name, c.state, c.lat_dms, c.long_dms, c.altitude,
+                  ch.inc, ch.inc_perc, ch.baseline
+           FROM ch JOIN {_CARDS} c ON ch.station_id = c.station_id)"""
+
+# The five largest and smallest fitted changes per measure.
+TOP_TREND_CHANGES_SQL = with_clean(_TREND_CHANGE_ROWS + """
+SELECT measure, direction, top, station_id, station_name, state, lat_dms, long_dms, altitude, inc, inc_perc, baseline
+FROM (
+  SELECT 'highest' AS direction, *, row_number() OVER (PARTITION BY measure
+         ORDER BY inc DESC NULLS LAST, station_id ASC, state ASC NULLS FIRST) AS top FROM carded
+  UNION ALL
+  SELECT 'lowest' AS direction, *, row_number() OVER (PARTITION BY measure
+         ORDER BY inc ASC NULLS LAST, station_id ASC, state ASC NULLS FIRST) AS top FROM carded)
+WHERE top <= 5""")
+
