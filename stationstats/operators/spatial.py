@@ -233,7 +233,7 @@ def thin_points(points: DataFrame, radius: float = THINNING_RADIUS, order: Seque
                .agg(F.min(F.struct(*[F.col(f"b_{k}").alias(k) for k in keys])).alias("n"))
                .select("surface", *[F.col(f"n.{k}").alias(k) for k in keys])
                .dropDuplicates())
-    return points.join(nominee, ["surface", *keys], "left_semi")
+    return points.join(nominee, ["surface", *keys], "left_semi").select(*points.columns)
 
 
 # ---------------------------------------------------------------------------

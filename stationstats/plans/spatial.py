@@ -13,7 +13,7 @@ from ..operators.filters import in_period
 from ..sources.sinks import materialize, publish
 from ..sources.tables import read_table
 from .common import observations, stations
-from .sql import CLEAN_STATIONS_SELECT
+from .sql import CLEAN_STATIONS_SELECT, rounded_agg, tenths, with_clean
 
 
 def land_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,3 +167,33 @@ land AS (SELECT DISTINCT o.region, o.ix, o.iy, o.lon, o.lat FROM inside o
          WHERE o.ring = 0 AND NOT EXISTS (SELECT 1 FROM inside h WHERE h.ring > 0 AND h.region = o.region
                                           AND h.polygon_id = o.polygon_id AND h.ix = o.ix AND h.iy = o.iy))
 SELECT region, ix, iy, lon, lat FROM land"""
+
+
+def _surface_points_sql() -> str:
+    canary = ", ".join(f"'{st}'" for st in CANARY_STATES)
+    parts = []
+    for m in MEASURES:
+        t = tenths(m.column)
+        parts.append(
+            f"SELECT station_id, CASE WHEN state IN ({canary}) THEN '{CANARY_GRID.region}' "
+            f"ELSE '{MAINLAND_GRID.region}' END AS region, '{m.label}' AS measure, "
+            f"{rounded_agg(m.agg, f'sum({t})', f'count({t})')} AS value FROM obs "
+            f"WHERE date BETWEEN DATE '{STUDY_YEAR}-01-01' AND DATE '{STUDY_YEAR}-12-31' AND {m.column} IS NOT NULL "
+            f"GROUP BY 1, 2")
+    return "\nUNION ALL\n".join(parts)
+
+
+# The 2024 station values of each surface that survive thinning: every point nominates
+# the first point (by station id, longitude, latitude) within the radius.
+THINNED_POINTS_SQL = with_clean(f""", v AS ({_surface_points_sql()}),
+coords AS (SELECT DISTINCT station_id, long_dec AS lon, lat_dec AS lat FROM stations
+           WHERE long_dec IS NOT NULL AND lat_dec IS NOT NULL),
+pts AS (SELECT v.measure || '/' || v.region AS surface, v.measure, v.region, v.station_id, c.lon, c.lat, v.value
+        FROM v JOIN coords c ON v.station_id = c.station_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY surface ORDER BY station_id, lon, lat) AS r FROM pts),
+nominees AS (SELECT a.surface, min(b.r) AS r FROM ranked a JOIN ranked b ON a.surface = b.surface
+             AND sqrt((a.lon - b.lon) * (a.lon - b.lon) + (a.lat - b.lat) * (a.lat - b.lat)) <= {THINNING_RADIUS!r}
+             GROUP BY a.surface, a.r)
+SELECT surface, measure, region, station_id, lon, lat, value FROM ranked
+WHERE (surface, r) IN (SELECT surface, r FROM nominees)""")
+

@@ -47,6 +47,7 @@ CASES = [
     (rankings.station_summary, rankings.STATION_SUMMARY_SQL),
     (conditions.top_stations_by_conditions, conditions.TOP_STATIONS_BY_CONDITIONS_SQL),
     (rankings.top_trend_changes, rankings.TOP_TREND_CHANGES_SQL),
+    (spatial.thinned_points, spatial.THINNED_POINTS_SQL),
 ]
 
 
