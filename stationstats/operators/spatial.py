@@ -396,8 +396,11 @@ def tiled_krige(points: DataFrame, surfaces: DataFrame, cells: DataFrame,
 
     Each tile is fitted only with the points inside the tile grown by ``halo``
     degrees (the variogram range by default), so the work per group is bounded by
-    the local point density rather than by the size of the network.  Cells of a
-    tile with no point in reach get no estimate.  Adds ``method = 'tiled'``.
+    the local point density rather than by the size of the network.  Every cell of
+    a surface's region gets a value: cells of a tile that none of the surface's
+    points reach take the mean of the surface's points, which is what ordinary
+    kriging predicts far from every point of a sparse network.  ``method`` is
+    ``'tiled'`` for fitted cells and ``'surface_mean'`` for those.
     """
     sill, rng, nugget = _params(variogram)
     halo = rng if halo is None else float(halo)
@@ -431,10 +434,20 @@ def tiled_krige(points: DataFrame, surfaces: DataFrame, cells: DataFrame,
             parts.append((surface, predict(targets, xy, w, mu, sill, rng, nugget)))
         return _stack_surfaces(cell_pdf, targets, parts)
 
-    return (tiled.select("region", "tx", "ty", "ix", "iy", "lon", "lat").groupBy("region", "tx", "ty")
-            .cogroup(local.groupBy("region", "tx", "ty"))
-            .applyInPandas(evaluate, SURFACE_SCHEMA)
-            .withColumn("method", F.lit("tiled")))
+    fitted = (tiled.select("region", "tx", "ty", "ix", "iy", "lon", "lat").groupBy("region", "tx", "ty")
+              .cogroup(local.groupBy("region", "tx", "ty"))
+              .applyInPandas(evaluate, SURFACE_SCHEMA)
+              .withColumn("method", F.lit("tiled")))
+    # One row per surface and one per reached tile of a surface: both bounded by the
+    # grid definitions and the surface list, not by the observations.
+    means = pts.groupBy("surface", "region").agg(F.avg("value").alias("value"))
+    reached = local.select("surface", "region", "tx", "ty").distinct()
+    unreached = (tiled.select("region", "tx", "ty", "ix", "iy", "lon", "lat")
+                 .join(F.broadcast(means), "region", "inner")
+                 .join(reached, ["surface", "region", "tx", "ty"], "left_anti")
+                 .select("surface", "region", "ix", "iy", "lon", "lat", "value")
+                 .withColumn("method", F.lit("surface_mean")))
+    return fitted.unionByName(unreached)
 
 
 # ---------------------------------------------------------------------------

@@ -81,12 +81,13 @@ def surface_table(obs: DataFrame, clean_stations: DataFrame, boundaries: DataFra
     # the per-surface extremes and the levels, so each is written once.
     cells = materialize(spatial.land_cells(spark, boundaries, GRIDS), "land_cells")
     if tiled:
-        est = spatial.tiled_krige(points, surfaces, cells, DEFAULT_VARIOGRAM, GRIDS).drop("method")
+        est = spatial.tiled_krige(points, surfaces, cells, DEFAULT_VARIOGRAM, GRIDS)
     else:
         est = spatial.krige(points, surfaces, cells, DEFAULT_VARIOGRAM, GRIDS)
     levels = spatial.normalize_surface(materialize(est, "surface_estimates"))
+    columns = ["surface", "measure", "region", "ix", "iy", "lon", "lat", "value", "level"]
     return (levels.join(F.broadcast(surfaces.select("surface", "measure")), "surface", "inner")
-            .select("surface", "measure", "region", "ix", "iy", "lon", "lat", "value", "level"))
+            .select(*columns, *(["method"] if tiled else [])))
 
 
 def surface_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +98,11 @@ def surface_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surface_tiled_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same surfaces fitted per grid tile with a halo of neighbouring points (approximate)."""
+    """The same surfaces fitted per grid tile with a halo of neighbouring points (approximate);
+    ``method`` tells fitted cells from those given the surface mean."""
     table = surface_table(observations(spark, data_dir), stations(spark, data_dir),
                           read_table(spark, data_dir, "boundaries"), tiled=True)
-    return publish(table.withColumn("method", F.lit("tiled")), "surface_tiled_approx",
-                   partition_by=["measure", "region"], compact=False)
+    return publish(table, "surface_tiled_approx", partition_by=["measure", "region"], compact=False)
 
 
 def thinned_points(spark: SparkSession, data_dir: str) -> DataFrame:

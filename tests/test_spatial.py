@@ -39,6 +39,23 @@ def test_kriging_reproduces_known_values(spark):
     assert est[(10, 10)] == pytest.approx(21.035549, abs=1e-6)
 
 
+def test_tiled_kriging_covers_every_cell(spark):
+    grid = Grid("wide", 0.0, 20.0, 0.0, 20.0, 41, 41)
+    pts = spark.createDataFrame([("s", "a", 0.0, 0.0, 10.0), ("s", "b", 1.0, 0.0, 20.0), ("s", "c", 0.0, 1.0, 30.0),
+                                 ("t", "d", 20.0, 20.0, 5.0)],
+                                "surface string, station_id string, lon double, lat double, value double")
+    surfaces = spark.createDataFrame([("s", "wide"), ("t", "wide")], "surface string, region string")
+    rows = spatial.tiled_krige(pts, surfaces, spatial.make_grid(spark, grid), grids=[grid], tile=4).collect()
+    est = {(r.surface, r.ix, r.iy): (r.value, r.method) for r in rows}
+    # One value per surface and cell, including tiles that no point of the surface reaches.
+    assert len(rows) == len(est) == 2 * 41 * 41
+    assert est[("s", 0, 0)] == (pytest.approx(10.0, abs=1e-6), "tiled")
+    assert est[("s", 1, 0)] == (pytest.approx(15.850671, abs=1e-6), "tiled")
+    assert est[("s", 40, 40)] == (pytest.approx(20.0), "surface_mean")
+    assert est[("t", 40, 40)] == (pytest.approx(5.0, abs=1e-6), "tiled")
+    assert est[("t", 0, 0)] == (pytest.approx(5.0), "surface_mean")
+
+
 def test_kriging_matches_dense_solve(spark):
     """Dual-form estimates equal a per-target ordinary-kriging solve."""
     rng = np.random.default_rng(7)
