@@ -12,6 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def exact_mean(col):
+    """Mean taken in decimal, so it does not depend on the order rows are summed in.
+
+    A double sum can land either side of a half-way point like 8.65 depending on how
+    rows reach the aggregate, which flips the one-place rounding of the result.
+    Twelve decimal places are far below the data's precision and absorb last-bit
+    differences in the yearly values.
+    """
+    return F.avg(col.cast("decimal(30,12)")).cast("double")
+
+
 def station_trends(yearly: DataFrame, keys: Sequence[str] = ("station_id", "measure"),
                    value: str = "value_exact") -> DataFrame:
     """Least-squares slope and intercept of the yearly aggregate on the calendar year.
@@ -35,7 +46,7 @@ def yearly_baseline(yearly: DataFrame, keys: Sequence[str] = ("station_id", "mea
 
     Returns ``keys..., baseline, years``.
     """
-    return yearly.groupBy(*keys).agg(F.avg(value).alias("baseline"), F.count(value).alias("years"))
+    return yearly.groupBy(*keys).agg(exact_mean(F.col(value)).alias("baseline"), F.count(value).alias("years"))
 
 
 def trend_change(trends: DataFrame, baselines: DataFrame, y0: int, y1: int,
@@ -54,6 +65,24 @@ def trend_change(trends: DataFrame, baselines: DataFrame, y0: int, y1: int,
                     "baseline"))
 
 
+def yearly_trend_change(yearly: DataFrame, y0: int, y1: int,
+                        keys: Sequence[str] = ("station_id", "measure"),
+                        value: str = "value_exact") -> DataFrame:
+    """``trend_change`` of ``station_trends`` and ``yearly_baseline`` over one yearly table.
+
+    The slope and the baseline group the same rows by the same keys, so both come
+    from one aggregate: one shuffle of the yearly rows and no join.
+    """
+    y, x = F.col(value), F.col("year").cast("double")
+    inc = F.col("beta_1") * float(y1 - y0)
+    return (yearly.groupBy(*keys)
+            .agg(F.regr_slope(y, x).alias("beta_1"), exact_mean(y).alias("baseline"), F.count(y).alias("years"))
+            .filter((F.col("years") >= 2) & F.col("beta_1").isNotNull())
+            .select(*keys, inc.alias("inc"),
+                    F.when(F.col("baseline") != 0, inc * 100.0 / F.col("baseline")).alias("inc_perc"),
+                    "baseline"))
+
+
 def trend_lines(yearly: DataFrame, trends: DataFrame,
                 keys: Sequence[str] = ("station_id", "measure")) -> DataFrame:
     """Fitted values at each key's first and last observed year, to draw its line."""

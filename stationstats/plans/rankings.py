@@ -166,7 +166,7 @@ _TREND_CHANGE_ROWS = f"""
 , yearly AS ({yearly_long()}),
 fit AS (SELECT station_id, measure, CASE WHEN count(*) >= 2 THEN regr_slope(value_exact, year) END AS beta_1
         FROM yearly WHERE year BETWEEN 1973 AND 2024 GROUP BY station_id, measure),
-base AS (SELECT station_id, measure, avg(value_exact) AS baseline
+base AS (SELECT station_id, measure, CAST(avg(CAST(value_exact AS DECIMAL(30,12))) AS DOUBLE) AS baseline
          FROM yearly WHERE year BETWEEN 1973 AND 2024 GROUP BY station_id, measure),
 ch AS (SELECT f.station_id, f.measure, round(f.beta_1 * 51, 1) AS inc,
               round(CASE WHEN b.baseline <> 0 THEN f.beta_1 * 51 * 100.0 / b.baseline END, 1) AS inc_perc,

@@ -35,12 +35,11 @@ def yearly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted 1973-2024 change of every station and measure, absolute and relative to its baseline.
 
-    The station-year table feeds both the fit and the baseline, so it is computed once
-    and its exchange is reused.
+    The fit and the baseline come from one aggregate of the station-year table, so the
+    observations are scanned and shuffled once and the station-year rows once more.
     """
     yearly = station_year_measures(spark, data_dir)
-    return trends.trend_change(trends.station_trends(yearly), trends.yearly_baseline(yearly),
-                               FIRST_YEAR, LAST_YEAR)
+    return trends.yearly_trend_change(yearly, FIRST_YEAR, LAST_YEAR)
 
 
 def trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ _FIT = """fit AS (
          count(*) AS years
   FROM yearly WHERE year BETWEEN 1973 AND 2024 GROUP BY station_id, measure)"""
 _BASE = """base AS (
-  SELECT station_id, measure, avg(value_exact) AS baseline, count(*) AS years
+  SELECT station_id, measure, CAST(avg(CAST(value_exact AS DECIMAL(30,12))) AS DOUBLE) AS baseline, count(*) AS years
   FROM yearly WHERE year BETWEEN 1973 AND 2024 GROUP BY station_id, measure)"""
 
 # Rounded yearly aggregates of the six measures.
