@@ -25,25 +25,29 @@ ORDER = 4
 TRAINING_TEXTS = 1500
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
-_BLOCK = 1 << 20
+_BLOCK = 1 << 19
 
 
-def sequences(texts: list[str], order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the lower-cased texts with the ``order`` bytes before it, as one integer, and each text's start.
+def pieces(text: str, order: int = ORDER) -> Iterator[bytes]:
+    """The lower-cased text as UTF-8 in bounded pieces, each led by the ``order`` bytes before it.
 
     A text begins as if after line breaks.
     """
-    pad = b"\n" * order
-    data = [pad + t.lower().encode("utf-8", "replace") for t in texts]
-    sizes = np.array([len(d) for d in data], dtype=np.int64)
-    raw = np.frombuffer(b"".join(data), dtype=np.uint8).astype(np.uint64)
-    out = raw.copy()
+    data = b"\n" * order + text.lower().encode("utf-8", "replace")
+    for at in range(order, len(data), _BLOCK):
+        yield data[at - order:at + _BLOCK]
+
+
+def sequences(data: list[bytes], order: int = ORDER) -> np.ndarray:
+    """Each byte of the pieces with the ``order`` bytes before it, as one integer."""
+    raw = np.frombuffer(b"".join(data), dtype=np.uint8)
+    out = raw.astype(np.uint64)
     for back in range(1, order + 1):
-        out[back:] |= raw[:-back] << np.uint64(8 * back)
-    first = np.cumsum(sizes) - sizes
+        out[back:] |= raw[:-back].astype(np.uint64) << np.uint64(8 * back)
+    sizes = np.array([len(d) for d in data])
     inner = np.ones(len(out), dtype=bool)
-    inner[(first[:, None] + np.arange(order)).ravel()] = False
-    return out[inner], first - order * np.arange(len(texts))
+    inner[((np.cumsum(sizes) - sizes)[:, None] + np.arange(order)).ravel()] = False
+    return out[inner]
 
 
 class Model:
@@ -87,23 +91,32 @@ class Model:
         out[todo] += 8.0
         return out
 
-    def predict(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The language and its share of belief (0 to 1) for each text."""
-        usable = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
-        out: list[tuple[str, float]] = [(UNDETERMINED, 0.0)] * len(texts)
-        if usable and self.languages:
-            grams, first = sequences([texts[i] for i in usable], self.order)
-            bits = np.zeros((len(usable), len(self.languages)))
-            text = np.repeat(np.arange(len(usable)), np.diff(np.append(first, len(grams))))
-            for at in range(0, len(grams), _BLOCK):
-                own, rows = text[at:at + _BLOCK], self.lengths(grams[at:at + _BLOCK])
-                starts = np.flatnonzero(np.diff(own, prepend=-1))
-                bits[own[starts]] += np.add.reduceat(rows, starts, axis=0, dtype=np.float64)
-            belief = np.exp2(bits.min(1, keepdims=True) - bits)
-            belief /= belief.sum(1, keepdims=True)
-            for i, best, p in zip(usable, bits.argmin(1).tolist(), belief.max(1).tolist()):
-                out[i] = self.languages[best], p
-        return iter(out)
+        bits = np.zeros((len(texts), len(self.languages)))
+        usable = [i for i, t in enumerate(texts) if t and self.languages and _LETTER.search(t)]
+        held, owners, size = [], [], 0
+
+        def settle() -> None:
+            lengths = self.lengths(sequences(held, self.order))
+            sizes = np.array([len(d) - self.order for d in held])
+            np.add.at(bits, owners, np.add.reduceat(lengths, np.cumsum(sizes) - sizes, axis=0, dtype=np.float64))
+
+        for i in usable:
+            for piece in pieces(texts[i], self.order):
+                held.append(piece)
+                owners.append(i)
+                size += len(piece)
+                if size >= _BLOCK:
+                    settle()
+                    held, owners, size = [], [], 0
+        if held:
+            settle()
+        out = [(UNDETERMINED, 0.0)] * len(texts)
+        for i in usable:
+            belief = np.exp2(bits[i].min() - bits[i])
+            out[i] = self.languages[int(bits[i].argmin())], float(belief.max() / belief.sum())
+        return out
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", order: int = ORDER,
@@ -123,11 +136,11 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", o
     drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
     def count(stream: Iterator[tuple]) -> Iterator[tuple]:
-        texts: dict[int, list[str]] = {}
+        texts: dict[int, list[bytes]] = {}
         for text, lang in stream:
-            texts.setdefault(lang, []).append(text)
-        for lang, own in texts.items():
-            keys, n = np.unique(sequences(own, order)[0], return_counts=True)
+            texts.setdefault(lang, []).extend(pieces(text, order))
+        for lang, own in ((k, v) for k, v in texts.items() if v):
+            keys, n = np.unique(sequences(own, order), return_counts=True)
             yield from zip([lang] * len(keys), keys.view(np.int64).tolist(), n.tolist())
 
     counts = map_rows(drawn.select("text", number[F.col("lang")]), count, "lang int, gram long, n long")

@@ -3,7 +3,7 @@
 Templates hold text, ``{{ expression }}``, ``{% for m in messages %}``, ``{% if %}``,
 ``{% elif %}``, ``{% else %}`` and ``{% generation %}``, which marks what a model is to
 learn.  Expressions know literals, names, ``m.role``, ``loop.first``, ``loop.last``,
-``loop.index``, comparisons, ``and``, ``or``, ``not``, ``+`` and filters (``m.text | trim``).
+``loop.index``, comparisons, ``and``, ``or``, ``not``, ``+`` and filters (``m.text | trim``), which apply to a whole sum.
 Dots read keys of the given data only, so a template cannot reach Python objects.
 
 A compiled template yields its output piece by piece and reads ``messages`` as a stream,
@@ -23,7 +23,7 @@ _TAGS = re.compile(r"(\{%.*?%\}|\{\{.*?\}\})", re.S)
 _COMPARE = {ast.Eq: operator.eq, ast.NotEq: operator.ne, ast.Lt: operator.lt, ast.Gt: operator.gt,
             ast.In: lambda a, b: a in b, ast.NotIn: lambda a, b: a not in b}
 FILTERS: dict[str, Callable[[object], object]] = {
-    "trim": lambda x: str(x).strip(), "upper": lambda x: str(x).upper(), "lower": lambda x: str(x).lower()}
+    "trim": lambda x: _text(x).strip(), "upper": lambda x: _text(x).upper(), "lower": lambda x: _text(x).lower()}
 
 
 class TemplateError(ValueError):
