@@ -125,6 +125,29 @@ def station_summary(obs: DataFrame, stations: DataFrame, measure: Measure,
     return with_station(agg, cards)
 
 
+def separate_stations(obs: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ids that tell stations of one code apart.
+
+    A code that has cards in several provinces stands for a station in each, so there the
+    province becomes part of ``station_id``; :func:`plain_station_ids` takes it off again.
+    Codes of one province keep their id, however an observation spells its province.
+    """
+    recurring = stations.groupBy("station_id").agg(F.count_distinct(F.coalesce("state", F.lit(""))).alias("_n")) \
+        .filter("_n > 1")
+
+    def tagged(df: DataFrame) -> DataFrame:
+        full = F.concat_ws("@", "station_id", F.coalesce("state", F.lit("")))
+        return df.join(recurring, "station_id", "left").withColumn(
+            "station_id", F.when(F.col("_n").isNotNull(), full).otherwise(F.col("station_id"))).select(df.columns)
+
+    return tagged(obs), tagged(stations)
+
+
+def plain_station_ids(df: DataFrame) -> DataFrame:
+    """Give stations told apart by :func:`separate_stations` their code back."""
+    return df.withColumn("station_id", F.substring_index("station_id", "@", 1))
+
+
 def with_station(df: DataFrame, stations: DataFrame) -> DataFrame:
     """Inner equi-join on ``station_id``: results of stations not listed drop out."""
     return stations.join(df, "station_id", "inner")
@@ -171,5 +194,5 @@ def roster_yearly(obs: DataFrame, roster: DataFrame, measures: Sequence[Measure]
 
 __all__ = [
     "climograph", "yearly_aggregates", "yearly_series", "yearly_series_wide", "station_summary",
-    "with_station", "measure_value", "select_roster", "roster_yearly", "TEMP", "PREC",
+    "separate_stations", "plain_station_ids", "with_station", "measure_value", "select_roster", "roster_yearly", "TEMP", "PREC",
 ]

@@ -43,7 +43,7 @@ def harmonize_secondary_stations(spark: SparkSession, data_dir: str) -> DataFram
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both providers' day records typed and written as Parquet partitioned by year."""
-    obs = observations_from_sources(spread(read_table(spark, data_dir, "obs_daily"), by="fecha"),
+    obs = observations_from_sources(spread(read_table(spark, data_dir, "obs_daily"), "fecha", "indicativo"),
                                     read_table(spark, data_dir, "sec_daily"),
                                     read_table(spark, data_dir, "sec_stations"))
     columns = obs.columns

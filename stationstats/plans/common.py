@@ -45,7 +45,7 @@ def input_signature(spark: SparkSession, data_dir: str, names=OBSERVATION_INPUTS
 
 def clean_observations_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean observations of both providers typed straight from the raw tables (copies kept)."""
-    return observations_from_sources(spread(read_table(spark, data_dir, "obs_daily"), by="fecha"),
+    return observations_from_sources(spread(read_table(spark, data_dir, "obs_daily"), "fecha", "indicativo"),
                                      read_table(spark, data_dir, "sec_daily"),
                                      read_table(spark, data_dir, "sec_stations"))
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..model import CONDITION_PRESETS, CONDITIONS_PERIOD, FULL_RECORD
 from ..operators import rankings
+from ..operators.series import plain_station_ids, separate_stations
 from ..sources.sinks import publish
 from .common import observations, stations
-from .sql import preset_sql, with_clean
+from .sql import preset_sql, with_clean, with_separate_stations
 
 
 def conditions_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +29,8 @@ def condition_days_by_station_year(spark: SparkSession, data_dir: str) -> DataFr
 
 def top_stations_by_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each preset, the ten stations with the most distinct matching dates in 2014-2024, with cards."""
-    return rankings.top_stations_by_conditions(observations(spark, data_dir), stations(spark, data_dir),
-                                               CONDITION_PRESETS, CONDITIONS_PERIOD, n=10)
+    obs, cards = separate_stations(observations(spark, data_dir), stations(spark, data_dir))
+    return plain_station_ids(rankings.top_stations_by_conditions(obs, cards, CONDITION_PRESETS, CONDITIONS_PERIOD, n=10))
 
 
 _COUNTS = "\nUNION ALL\n".join(
@@ -60,7 +61,7 @@ _DATES = "\nUNION ALL\n".join(
     for p in CONDITION_PRESETS)
 
 # Top ten stations per preset by distinct matching dates, with cards.
-TOP_STATIONS_BY_CONDITIONS_SQL = with_clean(f""", per AS (
+TOP_STATIONS_BY_CONDITIONS_SQL = with_separate_stations(f""", per AS (
   SELECT preset, station_id, count(*) AS days_with_conds FROM ({_DATES}) GROUP BY preset, station_id),
 cards AS (SELECT DISTINCT station_id, station_name, state, lat_dms, long_dms, altitude FROM stations)
 SELECT * FROM (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_path, output_root
 from ..sources import landed
-from ..sources.sinks import compact_to_parquet, read_result, write_result
+from ..sources.sinks import compact_to_parquet, materialize, read_result, write_result
 from ..sources.tables import RAW_STATION_FIELDS, read_table, spread
 
 PRIMARY, SECONDARY = "primary", "secondary"
@@ -15,7 +15,7 @@ DAILY, STATIONS = "daily", "stations"
 
 
 def _files(spark: SparkSession, data_dir: str, provider: str | None, kind: str | None) -> DataFrame:
-    files = spread(read_table(spark, data_dir, "landed_files"))
+    files = spread(read_table(spark, data_dir, "landed_files"), "file_id")
     if provider is not None:
         files = files.filter(F.col("provider") == provider)
     if kind is not None:
@@ -23,23 +23,17 @@ def _files(spark: SparkSession, data_dir: str, provider: str | None, kind: str |
     return files
 
 
-def landed_daily_records(files: DataFrame, field_specs: DataFrame) -> DataFrame:
-    """Accepted primary day records of landed files, one text column per metadata field in order."""
-    fields = landed.ordered_fields(field_specs, PRIMARY, DAILY)
-    required = landed.required_fields(field_specs, PRIMARY, DAILY)
-    return landed.accepted_records(files, fields, required)
-
-
 def ingest_landed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse landed primary day files, quarantine rejects with a reason, and write the accepted
     records as date-contiguous Parquet partitioned by year; returns the written records."""
     specs = read_table(spark, data_dir, "field_specs")
-    files = _files(spark, data_dir, PRIMARY, DAILY)
     fields = landed.ordered_fields(specs, PRIMARY, DAILY)
-    required = landed.required_fields(specs, PRIMARY, DAILY)
+    # Stored once: the rejects, the sampling of date ranges and the write all read it.
+    checked = materialize(landed.checked_records(_files(spark, data_dir, PRIMARY, DAILY), fields,
+                                                 landed.required_fields(specs, PRIMARY, DAILY)), "landed_daily_checked")
     root = output_root(spark)
-    write_result(landed.rejected_records(files, fields, required), fresh_path(root, "landed_daily_rejects"))
-    accepted = landed.accepted_records(files, fields, required)
+    write_result(landed.rejected(checked), fresh_path(root, "landed_daily_rejects"))
+    accepted = landed.accepted(checked, fields)
     path = compact_to_parquet(accepted, fresh_path(root, "raw_daily"), date_col="fecha",
                               tiebreak=("indicativo", "file_id", "record_index"))
     return read_result(accepted, path)
@@ -47,7 +41,7 @@ def ingest_landed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected landed record or file, checked against its own provider's and kind's metadata."""
-    return landed.landed_rejects(spread(read_table(spark, data_dir, "landed_files")),
+    return landed.landed_rejects(spread(read_table(spark, data_dir, "landed_files"), "file_id"),
                                  read_table(spark, data_dir, "field_specs"))
 
 

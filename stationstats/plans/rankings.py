@@ -14,10 +14,10 @@ from ..operators.filters import period_condition, station_info as station_info_o
 from ..operators.rankings import rank_top, top_stations as top_stations_op
 from ..operators.rankings import top_trend_changes as top_trend_changes_op
 from ..operators.series import station_summary as station_summary_op
-from ..operators.series import with_station, yearly_aggregates
+from ..operators.series import plain_station_ids, separate_stations, with_station, yearly_aggregates
 from ..sources.sinks import publish
 from .common import observations, stations
-from .sql import rounded_mean, tenths, with_clean, yearly_long
+from .sql import rounded_mean, tenths, with_clean, with_separate_stations, yearly_long
 
 # Periods of the ranking study: the study year, the last decade and the full record.
 RANKING_PERIODS = (("year", Period.year(STUDY_YEAR)), ("decade", DECADE), ("full", FULL_RECORD))
@@ -25,8 +25,8 @@ RANKING_PERIODS = (("year", Period.year(STUDY_YEAR)), ("decade", DECADE), ("full
 
 def top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten warmest stations of 2024 by mean daily temperature, with cards."""
-    return top_stations_op(observations(spark, data_dir), stations(spark, data_dir), TEMP,
-                           Period.year(STUDY_YEAR), n=10, highest=True)
+    obs, cards = separate_stations(observations(spark, data_dir), stations(spark, data_dir))
+    return plain_station_ids(top_stations_op(obs, cards, TEMP, Period.year(STUDY_YEAR), n=10, highest=True))
 
 
 def ranking_table(obs: DataFrame, clean_stations: DataFrame, n: int = 10) -> DataFrame:
@@ -68,27 +68,26 @@ def ranking_table(obs: DataFrame, clean_stations: DataFrame, n: int = 10) -> Dat
 def ranking_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top and bottom ten stations for six measures over 2024, 2014-2024 and 1973-2024;
     one result folder per measure."""
-    return publish(ranking_table(observations(spark, data_dir), stations(spark, data_dir)), "ranking_study",
-                   partition_by=["measure"])
+    obs, cards = separate_stations(observations(spark, data_dir), stations(spark, data_dir))
+    return publish(plain_station_ids(ranking_table(obs, cards)), "ranking_study", partition_by=["measure"])
 
 
 def top_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest and five smallest fitted 1973-2024 changes per measure, over all stations."""
-    obs = observations(spark, data_dir)
+    obs, clean = separate_stations(observations(spark, data_dir), stations(spark, data_dir))
     yearly = yearly_aggregates(obs, MEASURES, FULL_RECORD)
     changes = trends.trend_change(trends.station_trends(yearly), trends.yearly_baseline(yearly),
                                   FIRST_YEAR, LAST_YEAR)
-    clean = stations(spark, data_dir)
     high = top_trend_changes_op(changes, clean, n=5, highest=True).withColumn("direction", F.lit("highest"))
     low = top_trend_changes_op(changes, clean, n=5, highest=False).withColumn("direction", F.lit("lowest"))
-    return high.unionByName(low).select("measure", "direction", "top", *CARD_COLUMNS, "inc", "inc_perc",
-                                        "baseline")
+    return plain_station_ids(high.unionByName(low)).select("measure", "direction", "top", *CARD_COLUMNS, "inc",
+                                                           "inc_perc", "baseline")
 
 
 def station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 2024 temperature of every listed station with its card and decimal coordinates."""
-    return station_summary_op(observations(spark, data_dir), stations(spark, data_dir), TEMP,
-                              Period.year(STUDY_YEAR))
+    obs, cards = separate_stations(observations(spark, data_dir), stations(spark, data_dir))
+    return plain_station_ids(station_summary_op(obs, cards, TEMP, Period.year(STUDY_YEAR)))
 
 
 def station_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +105,7 @@ def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 _CARDS = "(SELECT DISTINCT station_id, station_name, state, lat_dms, long_dms, altitude FROM stations)"
 
 # Ten warmest stations of 2024.
-TOP_STATIONS_SQL = with_clean(f"""
+TOP_STATIONS_SQL = with_separate_stations(f"""
 , v AS (SELECT station_id, {rounded_mean(f"sum({tenths('temp')})", f"count({tenths('temp')})")} AS temp_avg
         FROM obs WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' AND temp IS NOT NULL
         GROUP BY station_id)
@@ -128,7 +127,7 @@ def _ranking_sql() -> str:
                 f"WHERE date BETWEEN DATE '{period.start}' AND DATE '{period.end}' AND {m.column} IS NOT NULL "
                 f"GROUP BY station_id")
     body = "\nUNION ALL\n".join(parts)
-    return with_clean(f""", v AS ({body}),
+    return with_separate_stations(f""", v AS ({body}),
 carded AS (SELECT v.measure, v.period, c.*, v.value FROM v JOIN {_CARDS} c ON v.station_id = c.station_id)
 SELECT measure, period, direction, top, station_id, station_name, state, lat_dms, long_dms, altitude, value FROM (
   SELECT 'highest' AS direction, *, row_number() OVER (PARTITION BY measure, period
@@ -154,7 +153,7 @@ SELECT DISTINCT station_id, station_name, state, lat_dms, long_dms, altitude FRO
 WHERE station_id IN (SELECT station_id FROM obs)""")
 
 # Mean 2024 temperature per listed station with its card.
-STATION_SUMMARY_SQL = with_clean(f"""
+STATION_SUMMARY_SQL = with_separate_stations(f"""
 , v AS (SELECT station_id, {rounded_mean(f"sum({tenths('temp')})", f"count({tenths('temp')})")} AS temp_avg
         FROM obs WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' AND temp IS NOT NULL
         GROUP BY station_id)
@@ -177,7 +176,7 @@ carded AS (SELECT ch.measure, c.station_id, c.station_name, c.state, c.lat_dms,
            FROM ch JOIN {_CARDS} c ON ch.station_id = c.station_id)"""
 
 # The five largest and smallest fitted changes per measure.
-TOP_TREND_CHANGES_SQL = with_clean(_TREND_CHANGE_ROWS + """
+TOP_TREND_CHANGES_SQL = with_separate_stations(_TREND_CHANGE_ROWS + """
 SELECT measure, direction, top, station_id, station_name, state, lat_dms, long_dms, altitude, inc, inc_perc, baseline
 FROM (
   SELECT 'highest' AS direction, *, row_number() OVER (PARTITION BY measure

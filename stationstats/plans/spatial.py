@@ -10,10 +10,11 @@ from ..model import CANARY_GRID, CANARY_STATES, DEFAULT_VARIOGRAM, GRIDS, MAINLA
     THINNING_RADIUS, Period
 from ..operators import spatial
 from ..operators.filters import in_period
+from ..operators.series import plain_station_ids, separate_stations
 from ..sources.sinks import materialize, publish
 from ..sources.tables import read_table
 from .common import observations, stations
-from .sql import CLEAN_STATIONS_SELECT, rounded_agg, tenths, with_clean
+from .sql import CLEAN_STATIONS_SELECT, rounded_agg, tenths, with_separate_stations
 
 
 def land_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def surface_table(obs: DataFrame, clean_stations: DataFrame, boundaries: DataFra
     Returns ``surface, measure, region, ix, iy, lon, lat, value, level``.
     """
     spark = obs.sparkSession
-    points = materialize(spatial.thin_points(surface_points(obs, clean_stations), THINNING_RADIUS,
+    points = materialize(spatial.thin_points(surface_points(*separate_stations(obs, clean_stations)), THINNING_RADIUS,
                                              order=("station_id",)), "surface_points")
     surfaces = _surfaces(points)
     # The land cells feed both the tiles and the tile list, and the estimates feed both
@@ -107,7 +108,8 @@ def surface_tiled_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thinned_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2024 station values of each surface that survive thinning."""
-    return spatial.thin_points(surface_points(observations(spark, data_dir), stations(spark, data_dir)))
+    obs, cards = separate_stations(observations(spark, data_dir), stations(spark, data_dir))
+    return plain_station_ids(spatial.thin_points(surface_points(obs, cards)))
 
 
 # Each station's containing polygon, by counting edge crossings east of it.
@@ -186,7 +188,7 @@ def _surface_points_sql() -> str:
 
 # The 2024 station values of each surface that survive thinning: every point nominates
 # the first point (by station id, longitude, latitude) within the radius.
-THINNED_POINTS_SQL = with_clean(f""", v AS ({_surface_points_sql()}),
+THINNED_POINTS_SQL = with_separate_stations(f""", v AS ({_surface_points_sql()}),
 coords AS (SELECT DISTINCT station_id, long_dec AS lon, lat_dec AS lat FROM stations
            WHERE long_dec IS NOT NULL AND lat_dec IS NOT NULL),
 pts AS (SELECT v.measure || '/' || v.region AS surface, v.measure, v.region, v.station_id, c.lon, c.lat, v.value

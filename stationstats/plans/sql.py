@@ -131,6 +131,18 @@ def with_clean(body: str) -> str:
             f"stations AS ({CLEAN_STATIONS_SELECT})\n{body}")
 
 
+def with_separate_stations(body: str) -> str:
+    """Like :func:`with_clean`, but a code with cards in several provinces is a station in each."""
+    tag = ("SELECT * REPLACE (CASE WHEN station_id IN (SELECT station_id FROM recurring) "
+           "THEN station_id || '@' || coalesce(state, '') ELSE station_id END AS station_id) FROM")
+    return (f"SELECT * REPLACE (split_part(station_id, '@', 1) AS station_id) FROM (\n"
+            f"WITH all_obs AS (SELECT * FROM ({CLEAN_OBSERVATIONS_SELECT}) WHERE date IS NOT NULL),\n"
+            f"all_stations AS ({CLEAN_STATIONS_SELECT}),\n"
+            f"recurring AS (SELECT station_id FROM all_stations GROUP BY station_id "
+            f"HAVING count(DISTINCT coalesce(state, '')) > 1),\n"
+            f"obs AS ({tag} all_obs),\nstations AS ({tag} all_stations)\n{body})")
+
+
 def tenths(col: str) -> str:
     return f"CAST(round(({col}) * 10.0::DOUBLE) AS BIGINT)"
 

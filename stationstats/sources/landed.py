@@ -10,8 +10,7 @@ in the field metadata ('unknown_field') or when a required field is absent or nu
 ('unparseable').  Nothing is dropped silently: every record is either accepted or
 listed with its reason.
 
-Everything here is a per-row expression (``from_json``, ``json_object_keys``,
-higher-order array functions), so the same functions serve batch reads and
+Everything here works row by row, so the same functions serve batch reads and
 Structured Streaming, and whole files are never gathered in one place.
 """
 
@@ -23,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.json_bodies import body_records
+
 REASON_UNPARSEABLE = "unparseable"
 REASON_CASE_COLLISION = "case_collision"
 REASON_UNKNOWN_FIELD = "unknown_field"
@@ -36,32 +37,12 @@ REJECT_SCHEMA = T.StructType([
 ])
 
 
-def body_records(body: Column) -> Column:
-    """The body as an array of record texts; null when it is not an array of objects or one object."""
-    text = F.trim(body)
-    wrapped = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    arr = F.from_json(wrapped, T.ArrayType(T.StringType()))
-    all_objects = F.forall(arr, lambda r: F.json_object_keys(r).isNotNull())
-    return F.when(arr.isNotNull() & all_objects, arr)
-
-
 def record_entries(record: Column) -> Column:
-    """A record's ``(key, value)`` entries with keys in lower case; values stay text."""
+    """A nested object's ``(key, value)`` entries with keys in lower case; values stay text."""
     entries = F.map_entries(F.from_json(record, T.MapType(T.StringType(), T.StringType())))
     return F.transform(entries, lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
 
 
-def normalize_keys(record: Column) -> Column:
-    """A record's fields with lower-cased keys, as ``(key, value)`` entries; values are untouched.
-
-    Nested objects stay JSON text; their keys are matched in lower case when read
-    with :func:`nested_value`, so keys are compared in lower case at every depth.
-    Entries keep duplicate keys, which :func:`reject_reason` reports as collisions
-    instead of letting one value silently win.
-    """
-    return record_entries(record)
-
-
 def entry_value(entries: Column, field_id: Column | str) -> Column:
     """The value of a lower-case field among the entries, or null when absent."""
     fid = F.lit(field_id) if isinstance(field_id, str) else field_id
@@ -74,14 +55,13 @@ def nested_value(text: Column, field_id: str) -> Column:
     return entry_value(record_entries(text), field_id)
 
 
-def reject_reason(record: Column, allowed: Column, required: Column) -> Column:
+def reject_reason(entries: Column, allowed: Column, required: Column) -> Column:
     """Why a record is rejected, or null when it is accepted.
 
     ``allowed`` and ``required`` are arrays of lower-case field ids (literals, or
     columns joined from the field metadata).
     """
-    keys = F.transform(F.json_object_keys(record), lambda k: F.lower(k))
-    entries = record_entries(record)
+    keys = F.transform(entries, lambda e: e["key"])
     missing = F.exists(required, lambda f: entry_value(entries, f).isNull())
     return (F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.lit(REASON_CASE_COLLISION))
             .when(F.size(F.array_except(keys, allowed)) > 0, F.lit(REASON_UNKNOWN_FIELD))
@@ -119,27 +99,20 @@ def explode_records(files: DataFrame) -> DataFrame:
     """One row per record of each parseable file, plus one row per unparseable file.
 
     Returns the file columns with ``record_index`` (0-based; null for an unparseable
-    file), ``record`` (the record's JSON text) and ``parseable``.  A single
-    ``explode`` produces both kinds of row, so this works unchanged on a stream.
+    file) and ``entries`` (the record's keys in lower case and its values as text; null
+    for an unparseable file).  Each body is parsed once, also on a stream.
     """
-    records = body_records(F.col("body"))
-    items = F.when(
-        records.isNull(),
-        F.array(F.struct(F.lit(None).cast("int").alias("i"), F.lit(None).cast("string").alias("r"),
-                         F.lit(False).alias("ok"))),
-    ).otherwise(F.transform(records, lambda r, i: F.struct(i.cast("int").alias("i"), r.alias("r"),
-                                                           F.lit(True).alias("ok"))))
     keep = [c for c in files.columns if c != "body"]
-    return (files.select(*keep, F.explode(items).alias("_item"))
-            .select(*keep, F.col("_item.i").alias("record_index"), F.col("_item.r").alias("record"),
-                    F.col("_item.ok").alias("parseable")))
+    parsed = files.select(*keep, body_records(F.col("body")).alias("_records"))
+    items = F.coalesce(F.col("_records"), F.array(F.lit(None).cast("array<struct<key: string, value: string>>")))
+    return (parsed.select(*keep, F.posexplode(items).alias("_i", "entries"))
+            .select(*keep, F.when(F.col("entries").isNotNull(), F.col("_i")).alias("record_index"), "entries"))
 
 
 def check_records(records: DataFrame, allowed: Column, required: Column) -> DataFrame:
-    """Add ``reason`` (null when accepted) and the lower-cased ``entries`` of each record."""
-    reason = F.when(~F.col("parseable"), F.lit(REASON_UNPARSEABLE)).otherwise(
-        reject_reason(F.col("record"), allowed, required))
-    return records.withColumn("reason", reason).withColumn("entries", record_entries(F.col("record")))
+    """Add ``reason``, null when a record is accepted."""
+    return records.withColumn("reason", F.when(F.col("entries").isNull(), F.lit(REASON_UNPARSEABLE)).otherwise(
+        reject_reason(F.col("entries"), allowed, required)))
 
 
 def checked_with_specs(files: DataFrame, field_specs: DataFrame) -> DataFrame:
@@ -162,21 +135,27 @@ def landed_rejects(files: DataFrame, field_specs: DataFrame) -> DataFrame:
             .select("file_id", "path", F.col("record_index").cast("int").alias("record_index"), "reason"))
 
 
-def accepted_records(files: DataFrame, fields: Sequence[str], required: Sequence[str]) -> DataFrame:
-    """Accepted records of files sharing one metadata: ``file_id, record_index`` and one text column per field."""
+def checked_records(files: DataFrame, fields: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """All records of files sharing one metadata, accepted and rejected.
+
+    Returns ``file_id, path, record_index, reason`` and one text column per field;
+    :func:`accepted` and :func:`rejected` split them.
+    """
     allowed = F.array(*[F.lit(f) for f in fields]) if fields else F.array().cast("array<string>")
     req = F.array(*[F.lit(f) for f in required]) if required else F.array().cast("array<string>")
-    checked = check_records(explode_records(files), allowed, req).filter(F.col("reason").isNull())
-    return checked.select("file_id", F.col("record_index").cast("int").alias("record_index"),
-                          *[entry_value(F.col("entries"), f).alias(f) for f in fields])
+    return check_records(explode_records(files), allowed, req).select(
+        "file_id", "path", F.col("record_index").cast("int").alias("record_index"), "reason",
+        *[entry_value(F.col("entries"), f).alias(f) for f in fields])
 
 
-def rejected_records(files: DataFrame, fields: Sequence[str], required: Sequence[str]) -> DataFrame:
-    """Rejected records and files of files sharing one metadata, in the reject layout."""
-    allowed = F.array(*[F.lit(f) for f in fields]) if fields else F.array().cast("array<string>")
-    req = F.array(*[F.lit(f) for f in required]) if required else F.array().cast("array<string>")
-    checked = check_records(explode_records(files), allowed, req).filter(F.col("reason").isNotNull())
-    return checked.select("file_id", "path", F.col("record_index").cast("int").alias("record_index"), "reason")
+def accepted(checked: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The accepted records: ``file_id, record_index`` and the fields."""
+    return checked.filter(F.col("reason").isNull()).select("file_id", "record_index", *fields)
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """The rejected records and files, in the reject layout."""
+    return checked.filter(F.col("reason").isNotNull()).select("file_id", "path", "record_index", "reason")
 
 
 def secondary_station_fields(entries: Column) -> dict[str, Column]:

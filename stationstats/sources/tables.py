@@ -47,22 +47,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None, by: str | None = None) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the session has task slots.
+def spread(df: DataFrame, *by: str) -> DataFrame:
+    """Deal a raw table out by ranges of the columns ``by`` before its rows are parsed.
 
-    A table stored as a few large row groups is read by a few tasks, which leaves
-    most cores idle during CPU-heavy parsing; such a scan is redistributed, by ranges
-    of column ``by`` when given (so each task keeps a contiguous span, e.g. of dates)
-    and round robin otherwise.  A large table already arrives in many splits and is
-    returned unchanged, so this never adds a shuffle at scale.  Checking the
-    partition count only plans the scan; it runs no job.
+    Parsing costs far more than reading, and how a table was stored says little about
+    the work in it.  Ranges keep neighbours together, so a later write by date has few
+    files per folder; several columns let the ranges split a value with many rows.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        planned = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if planned >= target:
-        return df
-    return df.repartitionByRange(target, by) if by else df.repartition(target)
+    return df.repartitionByRange(*by)

@@ -1,17 +1,15 @@
 """Incremental ingest of landed primary day files with Structured Streaming.
 
 Landed files are read as a file stream with a fixed schema.  Each micro-batch is
-parsed and checked with the same expressions as the batch ingest; accepted
-records are appended to the raw day table (partitioned by year) and rejects to
-the reject table, each through Spark's Parquet file sink with its own checkpoint.
-The file sink commits a batch's files and the checkpoint together, so a stopped
-run resumes from the last committed batch: no landed file is lost or added twice,
-and a run with nothing new adds nothing.  Late files are simply appended.
+parsed once, with the same functions as the batch ingest, and all its records go to
+one Parquet table partitioned by outcome and year.  The file sink commits a batch's
+files and the checkpoint together, so a stopped run resumes from the last committed
+batch: no landed file is lost or added twice, and a run with nothing new adds nothing.
+Files are taken however old they are, so late ones are simply appended.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,54 +26,57 @@ class IngestPaths:
     """Where a landed-file stream reads from and writes to."""
 
     landing: str
-    raw_daily: str
-    rejects: str
+    records: str
     checkpoint: str
 
 
-def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+# Files per micro-batch: a batch's bookkeeping then weighs little, and a stop costs little work.
+FILES_PER_BATCH = 1000
+# The file source skips files this much older than the newest one it has seen.
+ANY_AGE = "36500d"
+
+
+def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Landed-file rows as a stream, oldest files first, with the fixed landed-file schema."""
     return (spark.readStream.schema(LANDED_FILES_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFileAge", ANY_AGE)
             .option("latestFirst", "false")
             .parquet(landing))
 
 
 def ingest_incremental(spark: SparkSession, paths: IngestPaths, field_specs: DataFrame,
-                       max_files_per_trigger: int = 1) -> IngestPaths:
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> IngestPaths:
     """Process every landed file not yet committed, then stop (``availableNow``).
 
-    Accepted records get a ``year`` partition column taken from the date text.
-    Returns the paths, whose ``raw_daily`` and ``rejects`` folders are read with
-    :func:`read_ingested`.
+    Returns the paths, whose ``records`` are read with :func:`read_ingested` and
+    :func:`read_rejects`.
     """
-    fields = landed.ordered_fields(field_specs, PRIMARY, DAILY)
-    required = landed.required_fields(field_specs, PRIMARY, DAILY)
     files = landed_stream(spark, paths.landing, max_files_per_trigger).filter(
         (F.col("provider") == PRIMARY) & (F.col("kind") == DAILY))
+    checked = landed.checked_records(files, landed.ordered_fields(field_specs, PRIMARY, DAILY),
+                                     landed.required_fields(field_specs, PRIMARY, DAILY))
     year = F.substring("fecha", 1, 4)
-    accepted = landed.accepted_records(files, fields, required).withColumn(
-        "year", F.when(year.rlike("^[0-9]{4}$"), year))
-    rejects = landed.rejected_records(files, fields, required)
-    q_accepted = (accepted.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", os.path.join(paths.checkpoint, "accepted"))
-                  .partitionBy("year").trigger(availableNow=True).start(paths.raw_daily))
-    q_rejects = (rejects.writeStream.format("parquet").outputMode("append")
-                 .option("checkpointLocation", os.path.join(paths.checkpoint, "rejects"))
-                 .trigger(availableNow=True).start(paths.rejects))
-    q_accepted.awaitTermination()
-    q_rejects.awaitTermination()
+    query = (checked.withColumn("rejected", F.col("reason").isNotNull())
+             .withColumn("year", F.when(year.rlike("^[0-9]{4}$"), year))
+             .writeStream.format("parquet").outputMode("append").option("checkpointLocation", paths.checkpoint)
+             .partitionBy("rejected", "year").trigger(availableNow=True).start(paths.records))
+    query.awaitTermination()
     return paths
 
 
+def _read(spark: SparkSession, paths: IngestPaths, fields: list[str]) -> DataFrame:
+    """All committed records of the stream."""
+    return spark.read.schema("file_id bigint, path string, record_index int, reason string, "
+                             + "".join(f"`{f}` string, " for f in fields) + "rejected boolean, year string").parquet(paths.records)
+
+
 def read_ingested(spark: SparkSession, paths: IngestPaths, field_specs: DataFrame) -> DataFrame:
-    """The raw day table written by the stream (committed files only), without the partition column."""
+    """The accepted day records that the stream has committed."""
     fields = landed.ordered_fields(field_specs, PRIMARY, DAILY)
-    schema = ("file_id bigint, record_index int, " + ", ".join(f"`{f}` string" for f in fields)
-              + ", year string")
-    return spark.read.schema(schema).parquet(paths.raw_daily).drop("year")
+    return landed.accepted(_read(spark, paths, fields).filter("NOT rejected"), fields)
 
 
 def read_rejects(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """The reject table written by the stream."""
-    return spark.read.schema(landed.REJECT_SCHEMA).parquet(paths.rejects)
+    """The records and files that the stream has rejected, with their reasons."""
+    return landed.rejected(_read(spark, paths, []).filter("rejected"))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
 
 from landed_python import check, parse_body, values
+from stationstats.functions import json_bodies
 from stationstats.plans import landed as jobs
 from stationstats.sources import landed
 from stationstats.sources.tables import LANDED_FILES_SCHEMA, read_table
+from stationstats.streaming.ingest import IngestPaths, ingest_incremental, read_ingested, read_rejects
 
 
 def _specs(spark, data_dir):
@@ -96,10 +99,48 @@ def test_edge_cases(spark):
     fields = landed.ordered_fields(specs, "primary", "daily")
     required = landed.required_fields(specs, "primary", "daily")
     ok = {(r["file_id"], r["record_index"]): r.asDict()
-          for r in landed.accepted_records(files, fields, required).collect()}
+          for r in landed.accepted(landed.checked_records(files, fields, required), fields).collect()}
     assert set(ok) == {(0, 0), (1, 0)}
     assert ok[(0, 0)]["horatmin"] == "05:10" and ok[(0, 0)]["altitud"] == "12"
     assert ok[(1, 0)]["indicativo"] == "B"
     rej = {(r["file_id"], r["record_index"]): r["reason"] for r in landed.landed_rejects(files, specs).collect()}
     assert rej == {(3, 0): "case_collision", (4, 0): "unknown_field", (5, 0): "missing_required",
                    (5, 1): "missing_required", (6, None): "unparseable", (7, None): "unparseable"}
+
+
+@pytest.mark.parametrize("body, value", [
+    ('{"a": 12.50}', "12.50"), ('\n\t{"a": 1E3}', "1E3"), ('[{"a": 123456789012345678.123}]', "123456789012345678.123"),
+    ('[{"a": {"B": [1.0, "é", null, true]}}]', '{"B":[1.0,"é",null,true]}'), ('[{"a": false}]', "false"), ('[{"a": null}]', None)])
+def test_values_keep_the_text_they_were_sent_as(body, value):
+    assert json_bodies.parse_body(body) == [[{"key": "a", "value": value}]]
+
+
+@pytest.mark.parametrize("body", [
+    '[{"a": 1}] x', '[{"a": 1}][{"a": 2}]', "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 1}, 2]', "3", "", None, '[{"a": 1}'])
+def test_bodies_that_are_not_one_json_value_are_refused(body):
+    assert json_bodies.parse_body(body) is None
+
+
+def test_stream_takes_late_files_once_across_restarts(spark, tmp_path, small_dir):
+    specs = read_table(spark, small_dir, "field_specs")
+    paths = IngestPaths(*(str(tmp_path / p) for p in ("landing", "records", "checkpoint")))
+    late = dt.datetime(2024, 1, 1)
+
+    def land(file_id, body, age_days):
+        before = set((tmp_path / "landing").glob("*.parquet"))
+        spark.createDataFrame([(file_id, "primary", "daily", f"f{file_id}", body, late)], LANDED_FILES_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(paths.landing)
+        for new in set((tmp_path / "landing").glob("*.parquet")) - before:
+            when = new.stat().st_mtime - age_days * 86400
+            os.utime(new, (when, when))
+
+    # Made-up day records; the third file is dated a month before the others.
+    land(1, '[{"fecha": "2024-01-01", "indicativo": "A", "nombre": "N", "provincia": "P"}]', 0)
+    land(2, "broken", 0)
+    ingest_incremental(spark, paths, specs)
+    land(3, '[{"fecha": "1990-01-01", "indicativo": "B", "nombre": "N", "provincia": "P"}]', 30)
+    for _ in range(2):
+        ingest_incremental(spark, paths, specs)
+    refused = {(r.file_id, r.reason) for r in read_rejects(spark, paths).collect()}
+    taken = sorted((r.file_id, r.indicativo) for r in read_ingested(spark, paths, specs).collect())
+    assert taken == [(1, "A"), (3, "B")] and refused == {(2, "unparseable")}
