@@ -10,8 +10,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-# Words kept per worker process, about 100 MB; the store is emptied when it is full.
-KEPT_WORDS = 400_000
+# Words kept per worker process, about 200 MB; the store is emptied when it is full.
+KEPT_WORDS = 800_000
 
 # Letters of the Latin-1 block; with ASCII they are the alphabet of the short way below.
 _LETTERS = "A-Za-zµÀ-ÖØ-öø-ÿ"
@@ -48,16 +48,24 @@ def encoder(path: str) -> Callable[[str], bytes]:
     added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     plain = (tokenizer.normalizer is None and "ByteLevel" in str(tokenizer.pre_tokenizer)
              and "Sequence" not in str(tokenizer.pre_tokenizer) and not tokenizer.pre_tokenizer.add_prefix_space)
-    letters, model = _byte_letters(), tokenizer.model
+    letters, tokenize = _byte_letters(), tokenizer.model.tokenize
+    space = letters[32]
+
+    def spelt(piece: str) -> str:
+        """A piece in the byte-level alphabet, where only the space differs for visible ASCII."""
+        if piece.isascii() and piece.isprintable():
+            return piece.replace(" ", space)
+        return piece.encode().decode("latin-1").translate(letters)
 
     def whole(text: str) -> bytes:
         return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def word(text: str) -> bytes:
+        if text.isascii() and text[1:].isalpha() and text[0] == " ":
+            return array("I", [t.id for t in tokenize(space + text[1:])]).tobytes()
         if not _KNOWN(text):
             return whole(text)
-        return array("I", [t.id for p in _PIECES(text)
-                           for t in model.tokenize(p.encode().decode("latin-1").translate(letters))]).tobytes()
+        return array("I", [t.id for p in _PIECES(text) for t in tokenize(spelt(p))]).tobytes()
 
     class Known(dict):
         def __missing__(self, text: str) -> bytes:
