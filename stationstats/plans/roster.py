@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from ..functions.rounding import rounded_mean, to_tenths
 from ..model import FIRST_YEAR, FULL_RECORD, LAST_YEAR, MEASURES
 from ..operators import trends
-from ..operators.clean import CARD_COLUMNS
+from ..operators.clean import CARD_COLUMNS, union_sources
 from ..operators.filters import complete_cases
 from ..operators.rankings import top_trend_changes
 from ..operators.series import measure_value, roster_yearly, select_roster, yearly_aggregates
-from ..sources.sinks import publish
+from ..sources.sinks import materialize, publish
 from ..sources.tables import read_table
 from .common import observations, stations
 from .sql import roster_yearly as roster_yearly_sql
@@ -115,28 +115,37 @@ def evolution_changes(obs: DataFrame, roster: DataFrame, clean_stations: DataFra
                        "baseline")
 
 
-def evolution_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evolution study: per measure and province, the entry cards, the recent station's
-    daily series, the long-record station's yearly series and trend, and the five largest
-    and smallest fitted changes per measure.
+def evolution_parts(obs: DataFrame, roster: DataFrame, clean_stations: DataFrame) -> DataFrame:
+    """All parts of the evolution study as one table, told apart by ``part``.
 
-    The cards, series and trends are published next to the ranking, one folder per
-    measure; the ranking is returned.  The yearly table is written once and the trends
-    and changes are computed from the written table.
+    Columns a part has no use for are null.  The parts are ``card`` (one row per roster
+    entry), ``daily`` (the recent station's days), ``yearly`` (the long-record station's
+    years), ``trend`` (their fitted line) and ``change`` (the ranked fitted changes).
     """
-    obs = observations(spark, data_dir)
-    roster = _roster(spark, data_dir)
-    clean = stations(spark, data_dir)
-    global_roster = roster.filter(F.col("role") == "global")
-    publish(roster_station_cards(roster, clean), "evolution_study/cards", ["measure"])
-    publish(roster_daily(obs, roster.filter(F.col("role") == "latest")), "evolution_study/recent_daily",
-            ["measure"], compact=False)
-    yearly = publish(roster_yearly(obs, global_roster, MEASURES).select(
-        "measure", "roster_state", "station_id", "year", "value", "value_exact", "n"),
-        "evolution_study/global_yearly", ["measure"])
     keys = ("measure", "roster_state", "station_id")
-    fit = publish(trends.station_trends(yearly, keys=keys), "evolution_study/trends", ["measure"])
-    return publish(evolution_changes(obs, global_roster, clean, fit=fit), "evolution_study/changes", ["measure"])
+    long_record = roster.filter(F.col("role") == "global")
+    # The trends and the changes are both computed from the years, so those are stored.
+    yearly = materialize(roster_yearly(obs, long_record, MEASURES), "evolution_yearly")
+    fit = materialize(trends.station_trends(yearly, keys=keys), "evolution_trends")
+    parts = {
+        "card": roster_station_cards(roster, clean_stations),
+        "daily": roster_daily(obs, roster.filter(F.col("role") == "latest")),
+        "yearly": yearly.select(*keys, "year", "value"),
+        "trend": fit.select(*keys, "beta_1", "beta_0"),
+        "change": evolution_changes(obs, long_record, clean_stations, fit=fit),
+    }
+    tagged = [df.withColumn("part", F.lit(part)) for part, df in parts.items()]
+    return union_sources(*tagged).select(
+        "part", "measure", "roster_state", "role", *CARD_COLUMNS, "date", "year", "value", "beta_1", "beta_0",
+        "direction", "top", "inc", "inc_perc", "baseline")
+
+
+def evolution_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evolution study: per measure and province, the entry cards, the recent station's
+    daily series, the long-record station's yearly series and trend, and the five largest
+    and smallest fitted changes per measure; see :func:`evolution_parts`."""
+    parts = evolution_parts(observations(spark, data_dir), _roster(spark, data_dir), stations(spark, data_dir))
+    return publish(parts, "evolution_study", partition_by=["part", "measure"], compact=False)
 
 
 def _paired_rows(obs: DataFrame, roster: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stationstats.functions import parsing as P
 from stationstats.model import ALTITUDE_BANDS, CONDITION_PRESETS, TEMP, Period
 from stationstats.operators import clean, network, rankings, series, trends
+from stationstats.plans import roster
 from stationstats.sources.tables import RAW_DAILY_FIELDS, RAW_STATION_FIELDS
 
 
@@ -176,3 +177,26 @@ def test_network_trends(network_tables):
     ranked = rankings.top_trend_changes(changes, stations, n=5, highest=True, label="temp").collect()
     assert [(r["station_id"], r["inc"], r["inc_perc"], r["global_temp_yearly_avg"]) for r in ranked] == \
         [("A", 3.0, 26.5, 11.3), ("B", -2.0, -8.0, 25.0)]
+
+
+def test_network_evolution_study_holds_every_part(spark, network_tables):
+    obs, stations = network_tables
+    entries = spark.createDataFrame(
+        [("temp", "MADRID", "global", "A", dt.date(2022, 1, 1), dt.date(2024, 12, 31)),
+         ("temp", "MADRID", "latest", "C", dt.date(2024, 1, 1), dt.date(2024, 12, 31)),
+         ("temp", "ILLES BALEARS", "global", "B", dt.date(2022, 1, 1), dt.date(2024, 12, 31))],
+        "measure string, state string, role string, station_id string, start_date date, end_date date")
+    parts = {}
+    for r in roster.evolution_parts(obs, entries, stations).collect():
+        parts.setdefault(r["part"], []).append(r)
+    assert sorted((r["role"], r["station_id"], r["altitude"]) for r in parts["card"]) == \
+        [("global", "A", 500), ("global", "B", 0), ("latest", "C", 1894)]
+    # The copied day stays twice, and the day without a temperature is left out.
+    assert [(r["date"], r["value"]) for r in parts["daily"]] == [(dt.date(2024, 1, 10), -3.0)] * 2
+    assert sorted((r["station_id"], r["year"], r["value"]) for r in parts["yearly"]) == \
+        [("A", 2022, 10.0), ("A", 2023, 11.0), ("A", 2024, 13.0), ("B", 2022, 26.0), ("B", 2024, 24.0)]
+    assert {r["station_id"]: r["beta_1"] for r in parts["trend"]} == {"A": pytest.approx(1.5), "B": pytest.approx(-1.0)}
+    # 51 years at 1.5 and -1 degrees a year.
+    assert sorted((r["direction"], r["top"], r["station_id"], r["inc"], r["baseline"]) for r in parts["change"]) == \
+        [("highest", 1, "A", 76.5, 11.3), ("highest", 2, "B", -51.0, 25.0),
+         ("lowest", 1, "B", -51.0, 25.0), ("lowest", 2, "A", 76.5, 11.3)]
