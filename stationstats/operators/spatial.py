@@ -330,6 +330,28 @@ def _tiles(cells: DataFrame, tile: int) -> DataFrame:
             .withColumn("ty", (F.col("iy") / tile).cast("int")))
 
 
+def _evaluate_tiles(tiled: DataFrame, tile_weights: DataFrame, variogram: Variogram) -> DataFrame:
+    """Estimates at every cell from the weighted points sent to its tile; a row without
+    coordinates carries a surface's mean to tiles that no point reaches."""
+    sill, rng, nugget = _params(variogram)
+
+    def evaluate(cell_pdf: pd.DataFrame, w_pdf: pd.DataFrame) -> pd.DataFrame:
+        if cell_pdf.empty or w_pdf.empty:
+            return _surface_frame([], [], [], [], [], [], [])
+        targets = cell_pdf[["lon", "lat"]].to_numpy(dtype=float)
+        parts = []
+        for surface, grp in w_pdf.groupby("surface", sort=False):
+            pts = grp[grp["lon"].notna()]
+            est = predict(targets, pts[["lon", "lat"]].to_numpy(dtype=float), pts["w"].to_numpy(dtype=float),
+                          float(grp["mu"].iloc[0]), sill, rng, nugget)
+            parts.append((surface, est))
+        return _stack_surfaces(cell_pdf, targets, parts)
+
+    return (tiled.select("region", "tx", "ty", "ix", "iy", "lon", "lat").groupBy("region", "tx", "ty")
+            .cogroup(tile_weights.groupBy("region", "tx", "ty"))
+            .applyInPandas(evaluate, SURFACE_SCHEMA))
+
+
 def krige_cells(weights: DataFrame, surfaces: DataFrame, cells: DataFrame,
                 variogram: Variogram = DEFAULT_VARIOGRAM, grids: Sequence[Grid] = GRIDS,
                 tile: int = TILE_NODES) -> DataFrame:
@@ -341,7 +363,7 @@ def krige_cells(weights: DataFrame, surfaces: DataFrame, cells: DataFrame,
     surface's mean, and one pandas call per tile evaluates all of the region's
     surfaces for the tile's cells.
     """
-    sill, rng, nugget = _params(variogram)
+    rng = float(variogram.range)
     spark = cells.sparkSession
     g = grids_frame(spark, grids)
     tiled = _tiles(cells, tile)
@@ -365,21 +387,7 @@ def krige_cells(weights: DataFrame, surfaces: DataFrame, cells: DataFrame,
                          F.lit(None).cast("double").alias("lat"), F.lit(0.0).alias("w"), "mu"))
     tile_weights = point_rows.unionByName(mean_rows)
 
-    def evaluate(cell_pdf: pd.DataFrame, w_pdf: pd.DataFrame) -> pd.DataFrame:
-        if cell_pdf.empty or w_pdf.empty:
-            return _surface_frame([], [], [], [], [], [], [])
-        targets = cell_pdf[["lon", "lat"]].to_numpy(dtype=float)
-        parts = []
-        for surface, grp in w_pdf.groupby("surface", sort=False):
-            pts = grp[grp["lon"].notna()]
-            est = predict(targets, pts[["lon", "lat"]].to_numpy(dtype=float), pts["w"].to_numpy(dtype=float),
-                          float(grp["mu"].iloc[0]), sill, rng, nugget)
-            parts.append((surface, est))
-        return _stack_surfaces(cell_pdf, targets, parts)
-
-    return (tiled.select("region", "tx", "ty", "ix", "iy", "lon", "lat").groupBy("region", "tx", "ty")
-            .cogroup(tile_weights.groupBy("region", "tx", "ty"))
-            .applyInPandas(evaluate, SURFACE_SCHEMA))
+    return _evaluate_tiles(tiled, tile_weights, variogram)
 
 
 def krige(points: DataFrame, surfaces: DataFrame, cells: DataFrame,
@@ -389,65 +397,103 @@ def krige(points: DataFrame, surfaces: DataFrame, cells: DataFrame,
     return krige_cells(kriging_weights(points, variogram), surfaces, cells, variogram, grids, tile)
 
 
+def _blocks(df: DataFrame, depth: int, tile: int) -> DataFrame:
+    """Each point once per level, with the block ``bx, by`` that holds it there; a block of
+    level 0 covers the whole grid, and one of level ``depth`` is a tile."""
+    side = F.lit(tile) * F.pow(F.lit(2), F.lit(depth) - F.col("level"))
+    return (df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(depth)))).withColumn("side", side)
+            .withColumn("bx", F.floor(F.col("px") / F.col("side")).cast("int"))
+            .withColumn("by", F.floor(F.col("py") / F.col("side")).cast("int")))
+
+
+def _around(df: DataFrame) -> DataFrame:
+    """Each row once for its block and for each of the eight blocks around it."""
+    steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    return (df.withColumn("_dx", F.explode(steps)).withColumn("_dy", F.explode(steps))
+            .withColumn("bx", F.col("bx") + F.col("_dx")).withColumn("by", F.col("by") + F.col("_dy")).drop("_dx", "_dy"))
+
+
+def neighbourhood_weights(points: DataFrame, surfaces: DataFrame, tiles: DataFrame, depth: int, most: int,
+                          variogram: Variogram, grids: Sequence[Grid], tile: int) -> DataFrame:
+    """Kriging weights per tile, ``region, tx, ty, surface, lon, lat, w, mu``, solved per block.
+
+    See :func:`tiled_krige` for the blocks and the points each is fitted with.
+    """
+    sill, rng, nugget = _params(variogram)
+    block = ["surface", "level", "bx", "by"]
+    step_x = (F.col("lon1") - F.col("lon0")) / (F.col("nx") - 1)
+    step_y = (F.col("lat1") - F.col("lat0")) / (F.col("ny") - 1)
+    g = F.broadcast(grids_frame(points.sparkSession, grids))
+    known = F.broadcast(surfaces.select("surface", "region").dropDuplicates())
+    placed = (points.select("surface", "lon", "lat", F.col("value").cast("double")).dropna()
+              .join(known, "surface").join(g, "region")
+              .withColumn("px", F.greatest(F.lit(0), F.least(F.col("nx") - 1, F.round((F.col("lon") - F.col("lon0")) / step_x))))
+              .withColumn("py", F.greatest(F.lit(0), F.least(F.col("ny") - 1, F.round((F.col("lat") - F.col("lat0")) / step_y)))))
+    at = _blocks(placed.select("surface", "lon", "lat", "value", "px", "py"), depth, tile)
+
+    crowded = (_around(at.groupBy(*block).agg(F.count("*").alias("n"))).groupBy(*block).agg(F.sum("n").alias("n"))
+               .filter((F.col("n") > most) & (F.col("level") < depth)).select(*block, F.lit(1).alias("crowded")))
+    # The blocks around a block lie within those around its parent, so crowded levels come first.
+    up = F.pow(F.lit(2), F.lit(depth) - F.col("level"))
+    chain = (tiles.join(known, "region").withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(depth))))
+             .withColumn("bx", F.floor(F.col("tx") / up).cast("int")).withColumn("by", F.floor(F.col("ty") / up).cast("int")))
+    leaf_of = (chain.join(crowded, block, "left").groupBy("region", "tx", "ty", "surface")
+               .agg(F.count("crowded").cast("int").alias("level"))
+               .withColumn("bx", F.floor(F.col("tx") / up).cast("int")).withColumn("by", F.floor(F.col("ty") / up).cast("int")))
+
+    # All points of a block, and one for each part of it: a half of its side, or an eighth of a tile's.
+    def one_per(part: float, rows: DataFrame) -> DataFrame:
+        cut = F.col("side") / part
+        return (rows.groupBy(*block, F.floor(F.col("px") / cut), F.floor(F.col("py") / cut))
+                .agg(F.min(F.struct("lon", "lat", "value")).alias("p")).select(*block, "p.*"))
+
+    own = at.filter(F.col("level") < depth).select(*block, "lon", "lat", "value").unionByName(
+        one_per(8, at.filter(F.col("level") == depth)))
+    stock = own.withColumn("own", F.lit(True)).unionByName(one_per(2, at).withColumn("own", F.lit(False)))
+    leaf = F.struct("level", "bx", "by")
+    rise = F.pow(F.lit(2), F.col("leaf.level") - F.col("level"))
+    wanted = _around(leaf_of.select("surface", leaf.alias("leaf")).distinct()
+                     .withColumn("level", F.explode(F.sequence(F.lit(0), F.col("leaf.level"))))
+                     .withColumn("bx", F.floor(F.col("leaf.bx") / rise).cast("int"))
+                     .withColumn("by", F.floor(F.col("leaf.by") / rise).cast("int"))
+                     .withColumn("own", F.col("level") == F.col("leaf.level")))
+    chosen = wanted.join(stock, [*block, "own"]).select("surface", "leaf.*", "lon", "lat", "value").distinct()
+
+    def solve(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        xy = pdf[["lon", "lat"]].to_numpy(dtype=float)
+        w, mu = solve_weights(xy, pdf["value"].to_numpy(dtype=float), sill, rng, nugget)
+        return pdf[["surface", "level", "bx", "by", "lon", "lat"]].assign(w=w, mu=mu)
+
+    solved = leaf_of.join(chosen.groupBy(*block).applyInPandas(
+        solve, "surface string, level int, bx int, by int, lon double, lat double, w double, mu double"), block).join(g, "region")
+    # Points beyond the variogram's range of a tile add nothing there but the mean.
+    west, south = F.col("lon0") + F.col("tx") * tile * step_x, F.col("lat0") + F.col("ty") * tile * step_y
+    near = (F.col("lon").between(west - rng, west + tile * step_x + rng)
+            & F.col("lat").between(south - rng, south + tile * step_y + rng))
+    columns = ["region", "tx", "ty", "surface", "lon", "lat", "w", "mu"]
+    means = solved.groupBy("region", "tx", "ty", "surface").agg(F.first("mu").alias("mu")).select(
+        "region", "tx", "ty", "surface", F.lit(None).cast("double").alias("lon"), F.lit(None).cast("double").alias("lat"),
+        F.lit(0.0).alias("w"), "mu")
+    # New column identities, so the result can meet the tiles that it was made from.
+    return solved.filter(near).select(*columns).unionByName(means).toDF(*columns)
+
+
 def tiled_krige(points: DataFrame, surfaces: DataFrame, cells: DataFrame,
                 variogram: Variogram = DEFAULT_VARIOGRAM, grids: Sequence[Grid] = GRIDS,
-                tile: int = TILE_NODES, halo: float | None = None) -> DataFrame:
-    """Approximate kriging for networks too large for one solve: one local system per tile.
-
-    Each tile is fitted only with the points inside the tile grown by ``halo``
-    degrees (the variogram range by default), so the work per group is bounded by
-    the local point density rather than by the size of the network.  Every cell of
-    a surface's region gets a value: cells of a tile that none of the surface's
-    points reach take the mean of the surface's points, which is what ordinary
-    kriging predicts far from every point of a sparse network.  ``method`` is
-    ``'tiled'`` for fitted cells and ``'surface_mean'`` for those.
+                tile: int = TILE_NODES, most: int = 500) -> DataFrame:
+    """Approximate kriging for networks too large for one solve.
+
+    The grid is halved into blocks until a block and the eight around it hold at most
+    ``most`` points, or it is one tile.  Each block is fitted once, with those points and,
+    from farther away, one point for each part of the larger blocks around it, so far
+    regions count with fewer points.  A solve therefore has a fixed largest size however
+    large the network is, and a network of up to ``most`` points is fitted exactly.
     """
-    sill, rng, nugget = _params(variogram)
-    halo = rng if halo is None else float(halo)
-    spark = cells.sparkSession
-    g = grids_frame(spark, grids)
+    depth = max(0, int(np.ceil(np.log2(max(max(g.nx, g.ny) for g in grids) / tile))))
     tiled = _tiles(cells, tile)
-    pts = (points.select("surface", "lon", "lat", F.col("value").cast("double"))
-           .filter(F.col("lon").isNotNull() & F.col("lat").isNotNull() & F.col("value").isNotNull())
-           .join(F.broadcast(surfaces.select("surface", "region").dropDuplicates()), "surface", "inner")
-           .join(F.broadcast(g), "region", "inner"))
-    span_x = (F.col("lon1") - F.col("lon0")) / (F.col("nx") - 1) * tile
-    span_y = (F.col("lat1") - F.col("lat0")) / (F.col("ny") - 1) * tile
-    max_tx = ((F.col("nx") - 1) / tile).cast("int")
-    max_ty = ((F.col("ny") - 1) / tile).cast("int")
-    tx_lo = F.greatest(F.floor((F.col("lon") - halo - F.col("lon0")) / span_x).cast("int"), F.lit(0))
-    tx_hi = F.least(F.floor((F.col("lon") + halo - F.col("lon0")) / span_x).cast("int"), max_tx)
-    ty_lo = F.greatest(F.floor((F.col("lat") - halo - F.col("lat0")) / span_y).cast("int"), F.lit(0))
-    ty_hi = F.least(F.floor((F.col("lat") + halo - F.col("lat0")) / span_y).cast("int"), max_ty)
-    local = (pts.withColumn("tx", F.explode(F.sequence(tx_lo, tx_hi)))
-             .withColumn("ty", F.explode(F.sequence(ty_lo, ty_hi)))
-             .select("region", "tx", "ty", "surface", "lon", "lat", "value"))
-
-    def evaluate(cell_pdf: pd.DataFrame, p_pdf: pd.DataFrame) -> pd.DataFrame:
-        if cell_pdf.empty or p_pdf.empty:
-            return _surface_frame([], [], [], [], [], [], [])
-        targets = cell_pdf[["lon", "lat"]].to_numpy(dtype=float)
-        parts = []
-        for surface, grp in p_pdf.groupby("surface", sort=False):
-            xy = grp[["lon", "lat"]].to_numpy(dtype=float)
-            w, mu = solve_weights(xy, grp["value"].to_numpy(dtype=float), sill, rng, nugget)
-            parts.append((surface, predict(targets, xy, w, mu, sill, rng, nugget)))
-        return _stack_surfaces(cell_pdf, targets, parts)
-
-    fitted = (tiled.select("region", "tx", "ty", "ix", "iy", "lon", "lat").groupBy("region", "tx", "ty")
-              .cogroup(local.groupBy("region", "tx", "ty"))
-              .applyInPandas(evaluate, SURFACE_SCHEMA)
-              .withColumn("method", F.lit("tiled")))
-    # One row per surface and one per reached tile of a surface: both bounded by the
-    # grid definitions and the surface list, not by the observations.
-    means = pts.groupBy("surface", "region").agg(F.avg("value").alias("value"))
-    reached = local.select("surface", "region", "tx", "ty").distinct()
-    unreached = (tiled.select("region", "tx", "ty", "ix", "iy", "lon", "lat")
-                 .join(F.broadcast(means), "region", "inner")
-                 .join(reached, ["surface", "region", "tx", "ty"], "left_anti")
-                 .select("surface", "region", "ix", "iy", "lon", "lat", "value")
-                 .withColumn("method", F.lit("surface_mean")))
-    return fitted.unionByName(unreached)
+    weights = neighbourhood_weights(points, surfaces, tiled.select("region", "tx", "ty").distinct(), depth, most,
+                                    variogram, grids, tile)
+    return _evaluate_tiles(tiled, weights, variogram)
 
 
 # ---------------------------------------------------------------------------
@@ -472,5 +518,6 @@ def normalize_surface(surface: DataFrame, levels: int = 256) -> DataFrame:
 __all__ = [
     "grids_frame", "make_grid", "polygon_edges", "ring_intervals", "interval_nodes", "mask_to_polygons",
     "land_cells", "points_in_polygons", "thin_points", "variogram_values", "solve_weights", "predict",
-    "kriging_weights", "krige_cells", "krige", "tiled_krige", "normalize_surface",
+    "kriging_weights", "krige_cells", "krige", "neighbourhood_weights",
+    "tiled_krige", "normalize_surface",
 ]

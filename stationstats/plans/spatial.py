@@ -88,7 +88,7 @@ def surface_table(obs: DataFrame, clean_stations: DataFrame, boundaries: DataFra
     levels = spatial.normalize_surface(materialize(est, "surface_estimates"))
     columns = ["surface", "measure", "region", "ix", "iy", "lon", "lat", "value", "level"]
     return (levels.join(F.broadcast(surfaces.select("surface", "measure")), "surface", "inner")
-            .select(*columns, *(["method"] if tiled else [])))
+            .select(*columns))
 
 
 def surface_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +99,7 @@ def surface_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surface_tiled_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same surfaces fitted per grid tile with a halo of neighbouring points (approximate);
-    ``method`` tells fitted cells from those given the surface mean."""
+    """The same surfaces for networks too large for one solve, fitted per block of the grid (approximate)."""
     table = surface_table(observations(spark, data_dir), stations(spark, data_dir),
                           read_table(spark, data_dir, "boundaries"), tiled=True)
     return publish(table, "surface_tiled_approx", partition_by=["measure", "region"], compact=False)

@@ -39,21 +39,45 @@ def test_kriging_reproduces_known_values(spark):
     assert est[(10, 10)] == pytest.approx(21.035549, abs=1e-6)
 
 
-def test_tiled_kriging_covers_every_cell(spark):
+def test_tiled_kriging_equals_exact_on_small_networks(spark):
     grid = Grid("wide", 0.0, 20.0, 0.0, 20.0, 41, 41)
     pts = spark.createDataFrame([("s", "a", 0.0, 0.0, 10.0), ("s", "b", 1.0, 0.0, 20.0), ("s", "c", 0.0, 1.0, 30.0),
                                  ("t", "d", 20.0, 20.0, 5.0)],
                                 "surface string, station_id string, lon double, lat double, value double")
     surfaces = spark.createDataFrame([("s", "wide"), ("t", "wide")], "surface string, region string")
-    rows = spatial.tiled_krige(pts, surfaces, spatial.make_grid(spark, grid), grids=[grid], tile=4).collect()
-    est = {(r.surface, r.ix, r.iy): (r.value, r.method) for r in rows}
+    cells = spatial.make_grid(spark, grid)
+    exact, tiled = ({(r.surface, r.ix, r.iy): r.value for r in f(pts, surfaces, cells, grids=[grid], tile=4).collect()}
+                    for f in (spatial.krige, spatial.tiled_krige))
     # One value per surface and cell, including tiles that no point of the surface reaches.
-    assert len(rows) == len(est) == 2 * 41 * 41
-    assert est[("s", 0, 0)] == (pytest.approx(10.0, abs=1e-6), "tiled")
-    assert est[("s", 1, 0)] == (pytest.approx(15.850671, abs=1e-6), "tiled")
-    assert est[("s", 40, 40)] == (pytest.approx(20.0), "surface_mean")
-    assert est[("t", 40, 40)] == (pytest.approx(5.0, abs=1e-6), "tiled")
-    assert est[("t", 0, 0)] == (pytest.approx(5.0), "surface_mean")
+    assert len(tiled) == 2 * 41 * 41
+    assert tiled == pytest.approx(exact, abs=1e-6)
+    assert tiled[("s", 1, 0)] == pytest.approx(15.850671, abs=1e-6)
+
+
+def test_tiled_kriging_is_bounded_and_close_on_a_dense_network(spark):
+    rng = np.random.default_rng(3)
+    # A smooth made-up field at 1,500 points, half of them crowded into one corner.
+    xy = np.vstack([rng.uniform(0, 16, (750, 2)), rng.uniform(0, 3, (750, 2))])
+    z = 10 + 4 * np.sin(xy[:, 0] / 3) + 3 * np.cos(xy[:, 1] / 4)
+    grid = Grid("g", 0.0, 16.0, 0.0, 16.0, 65, 65)
+    pts = spark.createDataFrame([("s", float(x), float(y), float(v)) for (x, y), v in zip(xy, z)],
+                                "surface string, lon double, lat double, value double")
+    surfaces = spark.createDataFrame([("s", "g")], "surface string, region string")
+    cells = spatial.make_grid(spark, grid)
+    exact, tiled = ({(r.ix, r.iy): r.value for r in df.collect()} for df in (
+        spatial.krige(pts, surfaces, cells, grids=[grid], tile=8),
+        spatial.tiled_krige(pts, surfaces, cells, grids=[grid], tile=8, most=100)))
+    assert exact.keys() == tiled.keys()
+    # Local fits lean on the local mean where points are sparse, which must not cost accuracy.
+    keys = np.array(sorted(exact)) / 4
+    field = 10 + 4 * np.sin(keys[:, 0] / 3) + 3 * np.cos(keys[:, 1] / 4)
+    of_exact, of_tiled = (np.array([est[k] for k in sorted(est)]) - field for est in (exact, tiled))
+    assert np.abs(of_exact - of_tiled).mean() < 0.1
+    assert np.sqrt((of_tiled ** 2).mean()) <= np.sqrt((of_exact ** 2).mean())
+    tiles = spatial._tiles(cells, 8).select("region", "tx", "ty").distinct()
+    weights = spatial.neighbourhood_weights(pts, surfaces, tiles, 4, 100, spatial.DEFAULT_VARIOGRAM, [grid], 8)
+    # At most 64 points from each of nine tiles and four from each of nine blocks a level.
+    assert max(r["count"] for r in weights.groupBy("tx", "ty").count().collect()) <= 9 * 64 + 5 * 36 + 1
 
 
 def test_kriging_matches_dense_solve(spark):
