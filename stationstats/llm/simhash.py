@@ -9,6 +9,7 @@ only a spanning forest of the close pairs is kept, so copies never turn into pai
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations, groupby
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..sources.sinks import materialize
 from .components import components
-from .frames import LOWER_ASCII, join_groups, map_rows, utf8
+from .frames import LOWER_ASCII, join_groups, map_rows, text_udf, utf8
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -110,3 +111,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = materialize(rooted.join(least, "root").select("fingerprint", "n", "component_id"), "fingerprint_groups")
     return join_groups(prints, named, "fingerprint", "n").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_first(docs: DataFrame, found: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id",
+               text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay, with their columns, given the result of ``near_duplicates``.
+
+    Of each group the smallest id stays, and null ids stay only in groups without any
+    other.  An id may stand for several texts: each is then judged by its own
+    fingerprint, which is computed again for such rows alone.
+    """
+    goes = ~F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = materialize(found.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(goes).alias("goes")).filter("goes"),
+                      "dropped_ids").select(F.col("doc_id").alias("_id"), F.col("n").alias("_n"))
+    stays = docs.join(ids, docs[id_col].eqNullSafe(ids["_id"]), "left_anti")
+    repeated = docs.join(ids.filter("_n > 1"), docs[id_col].eqNullSafe(F.col("_id")), "left_semi").withColumn(
+        "_print", text_udf(lambda: partial(fingerprint, shingle_words=shingle_words), "long")(utf8(text_col)))
+    gone = found.filter(goes).select(F.col("doc_id").alias("_id"), F.col("fingerprint").alias("_gone")).distinct()
+    return stays.unionByName(repeated.join(
+        gone, repeated[id_col].eqNullSafe(gone["_id"]) & (repeated["_print"] == gone["_gone"]), "left_anti").drop("_print"))
