@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from ..operators.clean import (
     harmonize_observations,
     harmonize_stations,
-    observations_from_sources,
     stations_from_sources,
 )
+from ..session import small_methods
 from ..sources.sinks import publish
-from ..sources.tables import read_table, spread
+from ..sources.tables import read_table
 from . import sql
+from .common import clean_observations_from_raw
 
 # Secondary day records in the primary raw layout.
 HARMONIZE_SECONDARY_DAILY_SQL = sql.HARMONIZED_DAILY_SELECT
@@ -43,15 +44,11 @@ def harmonize_secondary_stations(spark: SparkSession, data_dir: str) -> DataFram
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both providers' day records typed and written as Parquet partitioned by year."""
-    obs = observations_from_sources(spread(read_table(spark, data_dir, "obs_daily"), "fecha", "indicativo"),
-                                    read_table(spark, data_dir, "sec_daily"),
-                                    read_table(spark, data_dir, "sec_stations"))
-    columns = obs.columns
-    # Written by the tasks that typed the rows: a year of observations is never funnelled
-    # into one task, and date-contiguous input splits keep the file count per year low.
-    written = publish(obs.withColumn("year", F.year("date")), "clean_observations", partition_by=["year"],
-                      compact=False)
-    return written.select(*columns)
+    obs = clean_observations_from_raw(spark, data_dir)
+    with small_methods(spark):
+        written = publish(obs.withColumn("year", F.year("date")), "clean_observations", partition_by=["year"],
+                          compact=False)
+    return written.select(*obs.columns)
 
 
 def clean_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.clean import OBSERVATION_SCHEMA, observations_from_sources, stations_from_sources
-from ..session import fresh_path, output_root
-from ..sources.tables import read_table, spread, table_path
+from ..session import fresh_path, output_root, small_methods
+from ..sources.tables import read_table, table_path
 
 OBSERVATION_INPUTS = ("obs_daily", "sec_daily", "sec_stations")
 
@@ -45,7 +45,7 @@ def input_signature(spark: SparkSession, data_dir: str, names=OBSERVATION_INPUTS
 
 def clean_observations_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean observations of both providers typed straight from the raw tables (copies kept)."""
-    return observations_from_sources(spread(read_table(spark, data_dir, "obs_daily"), "fecha", "indicativo"),
+    return observations_from_sources(read_table(spark, data_dir, "obs_daily"),
                                      read_table(spark, data_dir, "sec_daily"),
                                      read_table(spark, data_dir, "sec_stations"))
 
@@ -60,11 +60,10 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     if path is None:
         obs = clean_observations_from_raw(spark, data_dir).filter(F.col("date").isNotNull())
         path = fresh_path(output_root(spark), "clean_observation_table")
-        # Each task writes the years it holds; scans of compacted raw files are date
-        # contiguous, so a task holds few years and no year lands in a single task.
-        (obs.withColumn("year", F.year("date"))
-            .write.mode("errorifexists").option("maxRecordsPerFile", CLEAN_RECORDS_PER_FILE)
-            .partitionBy("year").parquet(path))
+        with small_methods(spark):
+            (obs.withColumn("year", F.year("date"))
+                .write.mode("errorifexists").option("maxRecordsPerFile", CLEAN_RECORDS_PER_FILE)
+                .partitionBy("year").parquet(path))
         _CLEAN_TABLES[key] = path
     return spark.read.schema(_STORED_SCHEMA).parquet(path)
 

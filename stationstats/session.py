@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,23 @@ def build_session(master: str | None = None, app_name: str = "stationstats",
     return builder.getOrCreate()
 
 
+@contextmanager
+def small_methods(spark: SparkSession) -> Iterator[None]:
+    """Run the writes inside this block with generated methods that the JVM will compile.
+
+    HotSpot never compiles a method above 8000 bytes of bytecode, and a select of many
+    parsed columns exceeds that when fused into one.  With this limit, Spark generates
+    one smaller method per group of columns instead.  The earlier setting returns after.
+    """
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "8000")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -12,7 +12,8 @@ def _plan(df) -> str:
 def test_period_filter_reaches_the_scan(spark, small_dir):
     plan = _plan(rankings.top_stations(spark, small_dir))
     assert "GreaterThanOrEqual(date,2024-01-01)" in plan and "LessThanOrEqual(date,2024-12-31)" in plan
-    assert "ReadSchema: struct<date:date,station_id:string,temp:double>" in plan
+    # The province tells stations of one code apart.
+    assert "ReadSchema: struct<date:date,station_id:string,state:string,temp:double>" in plan
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
 
 
