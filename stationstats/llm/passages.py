@@ -1,7 +1,9 @@
 """Passages that repeat between documents, also with small edits, by collinear chaining.
 
-Sampled runs of k words (seeds) that occur in several documents tie each document to
-the first one that has them.  Seeds that follow each other in both documents are chained,
+Sampled runs of words (seeds) that occur in several documents tie each document to the
+first one that has them.  Seeds have several lengths: the phrases of a passage may each
+occur in other, earlier documents, and a longer seed still leads to one that has them together.
+Seeds that follow each other in both documents are chained,
 with a cost for gaps; chains are then extended and aligned word by word.  A passage that
 thousands of documents share gives one link for each of them, never all pairs.
 """
@@ -25,6 +27,8 @@ SEED_WORDS = 8
 # One seed of every so many in a row is kept, so a shared run of SEED_WORDS + SPREAD - 1
 # words always has a common seed.
 SPREAD = 20
+# Longer seeds: their words, and of how many in a row one is kept.  A shared run of 50 words has one of each.
+LONG_SEEDS = ((20, 20), (40, 11))
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 # Words without a common seed after which a chain ends, and the cost of each such word.
@@ -52,6 +56,21 @@ def seeds(words: np.ndarray, k: int = SEED_WORDS, spread: int = SPREAD) -> tuple
     return at, hashes[at].view(np.int64)
 
 
+def all_seeds(words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Position, length and hash of the seeds of every length."""
+    for k, spread in ((SEED_WORDS, SPREAD), *LONG_SEEDS):
+        at, hashes = seeds(words, k, spread)
+        yield from zip(at.tolist(), [k] * len(at), hashes.tolist())
+
+
+def short_matches(x: int, y: int, size: int, k: int = SEED_WORDS) -> Iterator[tuple[int, int]]:
+    """A match of ``size`` words as matches of k words, at places that overlapping long matches share."""
+    if size == k:
+        yield x, y
+    else:
+        yield from ((x + i, y + i) for i in range(-x % k, size - k + 1, k))
+
+
 class _BestBefore:
     """A Fenwick tree: the best (score, index) among entries below a rank."""
 
@@ -159,20 +178,20 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
 
     def cut(stream: Iterator[tuple]) -> Iterator[tuple]:
         for key, text in stream:
-            at, hashes = seeds(word_hashes(text))
-            yield from zip([key] * len(at), at.tolist(), hashes.tolist())
+            yield from ((key, *seed) for seed in all_seeds(word_hashes(text)))
 
-    found = materialize(map_rows(source, cut, "doc_id long, at int, seed long"), "seeds")
+    found = materialize(map_rows(source, cut, "doc_id long, at int, size int, seed long"), "seeds")
     firsts = materialize(
         found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_id"),
                                   F.count("*").alias("n"))
         .filter("last_id > first.doc_id").select("seed", "n", F.col("first.doc_id").alias("other_id"),
                                                  F.col("first.at").alias("other_at")), "seed_groups")
-    matches = join_groups(found, firsts, "seed", "n").filter("doc_id > other_id").select("doc_id", "other_id", "at", "other_at")
+    matches = join_groups(found, firsts, "seed", "n").filter("doc_id > other_id").select(
+        "doc_id", "other_id", "at", "other_at", "size")
 
     def chain(stream: Iterator[tuple]) -> Iterator[tuple]:
         for (key, other), group in groupby(stream, key=itemgetter(0, 1)):
-            for own in chains([r[2:] for r in group]):
+            for own in chains([pair for r in group for pair in short_matches(*r[2:])]):
                 xs, ys = map(list, zip(*own))
                 reach = SEED_WORDS + SPREAD
                 if min(xs[-1] - xs[0], ys[-1] - ys[0]) + SEED_WORDS + 2 * reach >= min_words:

@@ -186,6 +186,24 @@ def test_repeated_passages_are_found_with_edits(docs, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def numbered(name, n):
+    """Made-up words that occur nowhere else."""
+    return [f"{name}{i}" for i in range(n)]
+
+
+def shared(spark, *texts):
+    """The passages found in documents 0, 1, ... of these words."""
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    return passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+
+
+def test_a_passage_is_found_whose_halves_occur_earlier(spark):
+    both = numbered("p", 60)
+    got = shared(spark, numbered("a", 40) + both[:34], both[-34:] + numbered("b", 40), numbered("c", 30) + both,
+                 numbered("d", 20) + both + numbered("e", 9))
+    assert [(r.doc_id, r.other_id, r.first_word, r.last_word, r.other_first) for r in got] == [(3, 2, 20, 79, 30)]
+
+
 def test_alignment_bridges_an_edit():
     here = np.arange(100, dtype=np.uint32)
     there = np.insert(np.delete(here, 50), 20, 999)
