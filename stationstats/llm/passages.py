@@ -71,54 +71,30 @@ def short_matches(x: int, y: int, size: int, k: int = SEED_WORDS) -> Iterator[tu
         yield from ((x + i, y + i) for i in range(-x % k, size - k + 1, k))
 
 
-class _BestBefore:
-    """A Fenwick tree: the best (score, index) among entries below a rank."""
-
-    def __init__(self, size: int):
-        self.best = [(0.0, -1)] * (size + 1)
-
-    def add(self, rank: int, value: tuple[float, int]) -> None:
-        rank += 1
-        while rank < len(self.best):
-            if value > self.best[rank]:
-                self.best[rank] = value
-            rank += rank & -rank
-
-    def below(self, rank: int) -> tuple[float, int]:
-        out = (0.0, -1)
-        while rank:
-            if self.best[rank] > out:
-                out = self.best[rank]
-            rank -= rank & -rank
-        return out
-
-
 def chains(pairs: list[tuple[int, int]], k: int = SEED_WORDS, gap_cost: float = GAP_COST,
            max_gap: int = MAX_GAP) -> Iterator[list[tuple[int, int]]]:
     """Split matches (position here, position there) into chains that rise in both.
 
-    A match extends the chain before it with the best score less the cost of the gaps,
-    or starts a new one.  Chains come best first.  A later one is left out when an
-    earlier one, with the words that alignment may add at its ends, spans it here.
+    A match extends the best chain that ends at most ``max_gap`` words before it in both
+    documents, less the cost of the words between, or starts a new one.  Chains come best first.
+    A later one is left out when an earlier one, with the words that alignment may add at
+    its ends, spans it here.
     """
     pairs = sorted(set(pairs))
-    ranks = {y: i for i, y in enumerate(sorted({y for _, y in pairs}))}
-    tree, before, scores, waiting = _BestBefore(len(ranks)), [-1] * len(pairs), [], []
+    before, scores, oldest = [-1] * len(pairs), [], 0
     for i, (x, y) in enumerate(pairs):
-        # Matches at this same position may not precede each other.
-        if waiting and waiting[-1][0] < x:
-            for _, rank, value in waiting:
-                tree.add(rank, value)
-            waiting = []
-        lifted, last = tree.below(ranks[y])
+        while x - pairs[oldest][0] > max_gap:
+            oldest += 1
         score = float(k)
-        if last >= 0 and max(x - pairs[last][0], y - pairs[last][1]) <= max_gap:
-            linked = k + lifted - gap_cost * (x + y)
-            if linked > score:
-                before[i], score = last, linked
+        for j in range(i - 1, oldest - 1, -1):
+            dx, dy = x - pairs[j][0], y - pairs[j][1]
+            if dx > 0 and 0 < dy <= max_gap:
+                linked = scores[j] + min(k, dx, dy) - gap_cost * (max(0, dx - k) + max(0, dy - k))
+                if linked > score:
+                    before[i], score = j, linked
+                if dx == dy <= k:  # the same run of equal words goes on
+                    break
         scores.append(score)
-        # Scores are stored with the gap cost up to here added back, so they compare at any later place.
-        waiting.append((x, ranks[y], (score + gap_cost * (x + y), i)))
     used, spans = [False] * len(pairs), []
     for i in sorted(range(len(pairs)), key=lambda i: -scores[i]):
         chain = []

@@ -204,6 +204,13 @@ def test_a_passage_is_found_whose_halves_occur_earlier(spark):
     assert [(r.doc_id, r.other_id, r.first_word, r.last_word, r.other_first) for r in got] == [(3, 2, 20, 79, 30)]
 
 
+def test_a_long_chain_does_not_hide_near_matches():
+    # A passage of 300 words, and 100 words later one with an edit every 30 words, elsewhere in the other document.
+    first = [(x, x) for x in range(0, 292, 10)]
+    edited = [(400 + x, 900 + x) for start in range(0, 120, 30) for x in (start, start + 20)]
+    assert list(passages.chains(first + edited)) == [first, edited]
+
+
 def test_alignment_bridges_an_edit():
     here = np.arange(100, dtype=np.uint32)
     there = np.insert(np.delete(here, 50), 20, 999)
