@@ -17,7 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.sinks import materialize
@@ -77,8 +77,6 @@ def chains(pairs: list[tuple[int, int]], k: int = SEED_WORDS, gap_cost: float =
 
     A match extends the best chain that ends at most ``max_gap`` words before it in both
     documents, less the cost of the words between, or starts a new one.  Chains come best first.
-    A later one is left out when an earlier one, with the words that alignment may add at
-    its ends, spans it here.
     """
     pairs = sorted(set(pairs))
     before, scores, oldest = [-1] * len(pairs), [], 0
@@ -95,15 +93,14 @@ def chains(pairs: list[tuple[int, int]], k: int = SEED_WORDS, gap_cost: float =
                 if dx == dy <= k:  # the same run of equal words goes on
                     break
         scores.append(score)
-    used, spans = [False] * len(pairs), []
+    used = [False] * len(pairs)
     for i in sorted(range(len(pairs)), key=lambda i: -scores[i]):
         chain = []
         while i >= 0 and not used[i]:
             used[i] = True
             chain.append(pairs[i])
             i = before[i]
-        if chain and not any(a <= chain[-1][0] and chain[0][0] <= b for a, b in spans):
-            spans.append((chain[-1][0] - k - SPREAD, chain[0][0] + k + SPREAD))
+        if chain:
             yield chain[::-1]
 
 
@@ -127,18 +124,33 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return head + tail + int(row[-1])
 
 
-def align(here: np.ndarray, there: np.ndarray, xs: list[int], ys: list[int], k: int = SEED_WORDS) -> tuple[int, int, int, int, float]:
-    """Extend a chain over equal words at both ends and align the stretches between its seeds.
+def align(here: np.ndarray, there: np.ndarray, xs: list[int], ys: list[int], min_identity: float = MIN_IDENTITY,
+          k: int = SEED_WORDS) -> Iterator[tuple[int, int, int, int, float]]:
+    """Align the stretches between a chain's seeds and extend it over equal words at both ends.
 
-    Returns the two ranges of words and the share of matched words in the longer one.
+    Yields the two ranges of words and the share of matched words in the longer one.  A
+    chain with a lower share than ``min_identity`` is split: its longest part that has
+    this share comes first, then those of the rest on either side.
     """
-    left = _same(here[:xs[0]][::-1], there[:ys[0]][::-1])
-    right = _same(here[xs[-1] + k:], there[ys[-1] + k:])
-    matched = left + k + right
-    for x, y, u, v in zip(xs, ys, xs[1:], ys[1:]):
-        matched += _common(here[x + k:u + k], there[y + k:v + k])
-    x0, x1, y0, y1 = xs[0] - left, xs[-1] + k + right, ys[0] - left, ys[-1] + k + right
-    return x0, x1, y0, y1, matched / max(x1 - x0, y1 - y0)
+    common = [_common(here[x + k:u + k], there[y + k:v + k]) for x, y, u, v in zip(xs, ys, xs[1:], ys[1:])]
+    matched = np.cumsum([0, *common])
+    length = np.cumsum([0, *(max(u - x, v - y) for x, y, u, v in zip(xs, ys, xs[1:], ys[1:]))])
+    spare = matched - min_identity * length
+    todo = [(0, len(xs) - 1)]
+    while todo:
+        low, high = todo.pop()
+        a, b = low, high
+        if k + matched[b] - matched[a] < min_identity * (k + max(xs[b] - xs[a], ys[b] - ys[a])):
+            # For each last seed, the first one from which enough words match.
+            own = spare[low:high + 1]
+            first = np.searchsorted(-np.minimum.accumulate(own), -(own + k * (1 - min_identity)))
+            last = int(np.argmax(length[low:high + 1] - length[low + first]))
+            a, b = low + int(first[last]), low + last
+            todo += [part for part in ((low, a - 1), (b + 1, high)) if part[0] <= part[1]]
+        left = _same(here[:xs[a]][::-1], there[:ys[a]][::-1])
+        right = _same(here[xs[b] + k:], there[ys[b] + k:])
+        x0, x1, y0, y1 = xs[a] - left, xs[b] + k + right, ys[a] - left, ys[b] + k + right
+        yield x0, x1, y0, y1, float(left + k + matched[b] - matched[a] + right) / max(x1 - x0, y1 - y0)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity: float = MIN_IDENTITY,
@@ -198,11 +210,17 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
 
     def verify(stream: Iterator[tuple]) -> Iterator[tuple]:
         for key, other, xs, ys, x_from, here, y_from, there in stream:
-            x0, x1, y0, y1, identity = align(np.frombuffer(here, np.uint32), np.frombuffer(there, np.uint32),
-                                             [x - x_from for x in xs], [y - y_from for y in ys])
-            if min(x1 - x0, y1 - y0) >= min_words and identity >= min_identity:
-                yield key, other, x0 + x_from, x1 + x_from - 1, y0 + y_from, y1 + y_from - 1, identity
-
-    return map_rows(both.select("doc_id", "other_id", "xs", "ys", "here.begin", "here.words", F.col("there.begin").alias("b"),
-                                F.col("there.words").alias("w")), verify,
-                    "doc_id long, other_id long, first_word long, last_word long, other_first long, other_last long, identity double")
+            for x0, x1, y0, y1, identity in align(np.frombuffer(here, np.uint32), np.frombuffer(there, np.uint32),
+                                                  [x - x_from for x in xs], [y - y_from for y in ys], min_identity):
+                if min(x1 - x0, y1 - y0) >= min_words and identity >= min_identity:
+                    yield key, other, x0 + x_from, x1 + x_from - 1, y0 + y_from, y1 + y_from - 1, identity
+
+    verified = map_rows(
+        both.select("doc_id", "other_id", "xs", "ys", "here.begin", "here.words", F.col("there.begin").alias("b"),
+                    F.col("there.words").alias("w")), verify,
+        "doc_id long, other_id long, first_word long, last_word long, other_first long, other_last long, identity double")
+    # Of passages from the same document, one that lies within another here is left out.
+    earlier = Window.partitionBy("doc_id", "other_id").orderBy(
+        "first_word", F.desc("last_word"), F.desc("identity"), "other_first", "other_last").rowsBetween(Window.unboundedPreceding, -1)
+    return verified.withColumn("reached", F.max("last_word").over(earlier)).filter(
+        "reached IS NULL OR last_word > reached").drop("reached")

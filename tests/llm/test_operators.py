@@ -214,7 +214,13 @@ def test_a_long_chain_does_not_hide_near_matches():
 def test_alignment_bridges_an_edit():
     here = np.arange(100, dtype=np.uint32)
     there = np.insert(np.delete(here, 50), 20, 999)
-    assert passages.align(here, there, [2, 60], [2, 60]) == (0, 100, 0, 100, 0.99)
+    assert list(passages.align(here, there, [2, 60], [2, 60])) == [(0, 100, 0, 100, 0.99)]
+
+
+def test_both_halves_around_an_insertion_are_found(spark):
+    both = numbered("p", 110)
+    got = shared(spark, both[:55] + numbered("a", 30) + both[55:], numbered("b", 20) + both)
+    assert sorted((r.first_word, r.last_word, r.other_first, r.identity) for r in got) == [(20, 74, 0, 1.0), (75, 129, 85, 1.0)]
 
 
 def test_language_model_separates_and_marks_letterless_texts(spark, none):
