@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 from ..sources.sinks import materialize
 from .frames import LOWER_ASCII, join_groups, map_rows, utf8
 
-SEED_WORDS = 8
-# One seed of every so many in a row is kept, so a shared run of SEED_WORDS + SPREAD - 1
-# words always has a common seed.
-SPREAD = 20
+# A shared run of 9 words always has a common short seed, and one of 6 words often is one.
+SEED_WORDS = 6
 # Longer seeds: their words, and of how many in a row one is kept.  A shared run of 50 words has one of each.
 LONG_SEEDS = ((20, 20), (40, 11))
 MIN_WORDS = 50
@@ -34,6 +32,8 @@ MIN_IDENTITY = 0.8
 # Words without a common seed after which a chain ends, and the cost of each such word.
 MAX_GAP = 60
 GAP_COST = 0.1
+# Edits that a chain's end is extended over: words left out here and there, least first.
+EDITS = sorted(((p, q) for p in range(9) for q in range(9) if p or q), key=lambda e: (max(e), e[0] != e[1]))
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -41,26 +41,55 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, text.translate(LOWER_ASCII).split()), dtype=np.uint32)
 
 
-def seeds(words: np.ndarray, k: int = SEED_WORDS, spread: int = SPREAD) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the runs whose hash is least among ``spread`` neighbours."""
-    if len(words) < k:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = np.zeros(len(words) - k + 1, dtype=np.uint64)
+def run_hashes(words: np.ndarray, k: int) -> np.ndarray:
+    """A hash of every run of k words."""
+    hashes = np.zeros(max(0, len(words) - k + 1), dtype=np.uint64)
     for i in range(k):
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[i:len(hashes) + i]
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    hashes ^= hashes >> np.uint64(32)
+    return hashes ^ hashes >> np.uint64(32)
+
+
+def short_seeds(words: np.ndarray, k: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the runs of k words whose least pair of words is the first or the last.
+
+    The choice depends on the run alone, so edits next to it do not change it.
+    """
+    if len(words) < k:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    least = sliding_window_view(run_hashes(words, 2), k - 1).argmin(1)
+    at = np.flatnonzero((least == 0) | (least == k - 2))
+    return at, run_hashes(words, k)[at]
+
+
+def long_seeds(words: np.ndarray, k: int, spread: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the runs of k words whose hash is least among ``spread`` neighbours."""
+    hashes = run_hashes(words, k)
+    if not len(hashes):
+        return np.zeros(0, np.int64), hashes
     near = sliding_window_view(hashes, min(spread, len(hashes)))
     at = np.unique(near.argmin(1) + np.arange(len(near)))
-    return at, hashes[at].view(np.int64)
+    return at, hashes[at]
+
+
+def count_repeats(at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Add to each hash how often it came before, each time within ``MAX_GAP`` words of the last.
+
+    Repetitive stretches of two documents then match in step.
+    """
+    order = np.argsort(hashes, kind="stable")
+    again = np.zeros(len(at), dtype=bool)
+    again[1:] = (np.diff(hashes[order]) == 0) & (np.diff(at[order]) <= MAX_GAP)
+    place, out = np.arange(len(at)), hashes.copy()
+    out[order] += (place - np.maximum.accumulate(np.where(again, 0, place))).astype(np.uint64)
+    return out
 
 
 def all_seeds(words: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Position, length and hash of the seeds of every length."""
-    for k, spread in ((SEED_WORDS, SPREAD), *LONG_SEEDS):
-        at, hashes = seeds(words, k, spread)
-        yield from zip(at.tolist(), [k] * len(at), hashes.tolist())
+    for k, (at, hashes) in ((SEED_WORDS, short_seeds(words)), *((k, long_seeds(words, k, n)) for k, n in LONG_SEEDS)):
+        yield from zip(at.tolist(), [k] * len(at), count_repeats(at, hashes).view(np.int64).tolist())
 
 
 def short_matches(x: int, y: int, size: int, k: int = SEED_WORDS) -> Iterator[tuple[int, int]]:
@@ -104,6 +133,12 @@ def chains(pairs: list[tuple[int, int]], k: int = SEED_WORDS, gap_cost: float =
             yield chain[::-1]
 
 
+def bends(chain: list[tuple[int, int]], k: int = SEED_WORDS) -> list[tuple[int, int]]:
+    """A chain without the matches inside a run of equal words."""
+    joined = [u - x == v - y <= k for (x, y), (u, v) in zip(chain, chain[1:])]
+    return [m for m, a, b in zip(chain, [False, *joined], [*joined, False]) if not (a and b)]
+
+
 def _same(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the common prefix."""
     n = min(len(a), len(b))
@@ -124,9 +159,33 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return head + tail + int(row[-1])
 
 
+def extend(a: np.ndarray, b: np.ndarray, matched: int, length: int, min_identity: float) -> tuple[int, int, int]:
+    """Lengthen a passage, of which ``matched`` of ``length`` words match, into the words beyond its end.
+
+    An edit is passed when a longer run of equal words follows and the share of matched
+    words stays at ``min_identity``.  Returns the words added on each side and those matched.
+    """
+    i = j = _same(a, b)
+    found, left, right = i, a.tolist(), b.tolist()
+    while i < len(a) and j < len(b):
+        for p, q in EDITS:
+            n = max(p, q) + 1
+            run = left[i + p:i + p + n]
+            if len(run) == n and run == right[j + q:j + q + n]:
+                break
+        else:
+            break
+        run = _same(a[i + p:], b[j + q:])
+        more = found + _common(a[i:i + p], b[j:j + q]) + run
+        if matched + more < min_identity * (length + max(i + p, j + q) + run):
+            break
+        i, j, found = i + p + run, j + q + run, more
+    return i, j, found
+
+
 def align(here: np.ndarray, there: np.ndarray, xs: list[int], ys: list[int], min_identity: float = MIN_IDENTITY,
           k: int = SEED_WORDS) -> Iterator[tuple[int, int, int, int, float]]:
-    """Align the stretches between a chain's seeds and extend it over equal words at both ends.
+    """Align the stretches between a chain's seeds and extend it at both ends.
 
     Yields the two ranges of words and the share of matched words in the longer one.  A
     chain with a lower share than ``min_identity`` is split: its longest part that has
@@ -147,10 +206,12 @@ def align(here: np.ndarray, there: np.ndarray, xs: list[int], ys: list[int], min
             last = int(np.argmax(length[low:high + 1] - length[low + first]))
             a, b = low + int(first[last]), low + last
             todo += [part for part in ((low, a - 1), (b + 1, high)) if part[0] <= part[1]]
-        left = _same(here[:xs[a]][::-1], there[:ys[a]][::-1])
-        right = _same(here[xs[b] + k:], there[ys[b] + k:])
-        x0, x1, y0, y1 = xs[a] - left, xs[b] + k + right, ys[a] - left, ys[b] + k + right
-        yield x0, x1, y0, y1, float(left + k + matched[b] - matched[a] + right) / max(x1 - x0, y1 - y0)
+        found, span = k + int(matched[b] - matched[a]), k + max(xs[b] - xs[a], ys[b] - ys[a])
+        right, right_there, more = extend(here[xs[b] + k:], there[ys[b] + k:], found, span, min_identity)
+        found, span = found + more, span + max(right, right_there)
+        left, left_there, more = extend(here[:xs[a]][::-1], there[:ys[a]][::-1], found, span, min_identity)
+        x0, x1, y0, y1 = xs[a] - left, xs[b] + k + right, ys[a] - left_there, ys[b] + k + right_there
+        yield x0, x1, y0, y1, (found + more) / max(x1 - x0, y1 - y0)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity: float = MIN_IDENTITY,
@@ -180,10 +241,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
     def chain(stream: Iterator[tuple]) -> Iterator[tuple]:
         for (key, other), group in groupby(stream, key=itemgetter(0, 1)):
             for own in chains([pair for r in group for pair in short_matches(*r[2:])]):
-                xs, ys = map(list, zip(*own))
-                reach = SEED_WORDS + SPREAD
-                if min(xs[-1] - xs[0], ys[-1] - ys[0]) + SEED_WORDS + 2 * reach >= min_words:
-                    yield key, other, xs, ys
+                # One short phrase alone is no sign of a passage.
+                if len(own) > 1:
+                    yield key, other, *map(list, zip(*bends(own)))
 
     chained = materialize(
         map_rows(matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id"), chain,
@@ -200,8 +260,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
         for key, text, chain_id, side, begin, end in stream:
             if held != (key, text):
                 held, words = (key, text), word_hashes(text)
-            begin = max(0, begin - MIN_WORDS)
-            yield chain_id, side, begin, words[begin:end + SEED_WORDS + MIN_WORDS].tobytes()
+            begin = max(0, begin - min_words)
+            yield chain_id, side, begin, words[begin:end + SEED_WORDS + min_words].tobytes()
 
     slices = map_rows(source.join(asked, F.col("doc_id") == F.col("asked")).select(
         "doc_id", "text", "chain", "side", "begin", "end"), cut_words, "chain long, side int, begin int, words binary")

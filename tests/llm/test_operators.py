@@ -223,6 +223,14 @@ def test_both_halves_around_an_insertion_are_found(spark):
     assert sorted((r.first_word, r.last_word, r.other_first, r.identity) for r in got) == [(20, 74, 0, 1.0), (75, 129, 85, 1.0)]
 
 
+def test_edited_passages_are_found_whole(spark):
+    once, often, long = numbered("p", 55), numbered("q", 80), numbered("r", 60)
+    edit = lambda own, places: [f"new{w}" if i in places else w for i, w in enumerate(own)]
+    got = shared(spark, once + often, numbered("a", 9) + edit(once, {20}), numbered("b", 9) + edit(often, range(7, 80, 8)),
+                 ["again"] * 70, long + ["again"] * 90)
+    assert [(r.doc_id, r.other_id, r.first_word, r.last_word) for r in sorted(got)] == [(1, 0, 9, 63), (2, 0, 9, 87), (4, 3, 60, 129)]
+
+
 def test_language_model_separates_and_marks_letterless_texts(spark, none):
     # Two made-up languages with their own syllables.
     talk = lambda parts, i: " ".join(random.Random(i).choices(parts, k=60))
