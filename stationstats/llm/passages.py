@@ -32,6 +32,8 @@ MIN_IDENTITY = 0.8
 # Words without a common seed after which a chain ends, and the cost of each such word.
 MAX_GAP = 60
 GAP_COST = 0.1
+# Stretches of words asked from a document begin and end at multiples of this.
+ROUND = 32
 # Edits that a chain's end is extended over: words left out here and there, least first.
 EDITS = sorted(((p, q) for p in range(9) for q in range(9) if p or q), key=lambda e: (max(e), e[0] != e[1]))
 
@@ -249,22 +251,30 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
         map_rows(matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id"), chain,
                  "doc_id long, other_id long, xs array<int>, ys array<int>")
         .withColumn("chain", F.monotonically_increasing_id()), "chains")
-    # Both ends of every chain ask their document for the words around it.
-    asked = chained.select(F.col("doc_id").alias("asked"), "chain", F.lit(0).alias("side"),
-                           F.col("xs")[0].alias("begin"), F.element_at("xs", -1).alias("end")).unionByName(
-        chained.select(F.col("other_id").alias("asked"), "chain", F.lit(1).alias("side"),
-                       F.col("ys")[0].alias("begin"), F.element_at("ys", -1).alias("end")))
+    # Every chain asks both documents for the words around it.  Places are rounded, so that requests for
+    # a passage which many documents share are equal, and its words are cut once.
+    def request(doc: str, places: str, side: int) -> DataFrame:
+        begin = F.greatest(F.lit(0), F.col(places)[0] - min_words)
+        end = F.element_at(places, -1) + SEED_WORDS + min_words
+        return chained.select(F.struct(
+            F.col(doc).alias("doc"), (begin - begin % ROUND).alias("begin"), (end + ROUND - end % ROUND).alias("end")).alias("place"),
+            "chain", F.lit(side).alias("side"))
+
+    asked = request("doc_id", "xs", 0).unionByName(request("other_id", "ys", 1))
+    places = asked.groupBy("place").agg(F.count("*").alias("n")).groupBy(F.col("place.doc").alias("asked")).agg(
+        F.collect_list("place.begin").alias("begins"), F.collect_list("place.end").alias("ends"), F.collect_list("n").alias("counts"))
 
     def cut_words(stream: Iterator[tuple]) -> Iterator[tuple]:
-        held, words = None, None
-        for key, text, chain_id, side, begin, end in stream:
-            if held != (key, text):
-                held, words = (key, text), word_hashes(text)
-            begin = max(0, begin - min_words)
-            yield chain_id, side, begin, words[begin:end + SEED_WORDS + min_words].tobytes()
-
-    slices = map_rows(source.join(asked, F.col("doc_id") == F.col("asked")).select(
-        "doc_id", "text", "chain", "side", "begin", "end"), cut_words, "chain long, side int, begin int, words binary")
+        for key, text, begins, ends, counts in stream:
+            words = word_hashes(text)
+            for begin, end, n in zip(begins, ends, counts):
+                yield key, begin, end, n, words[begin:end].tobytes()
+
+    stretches = materialize(
+        map_rows(source.join(places, F.col("doc_id") == F.col("asked")).select("doc_id", "text", "begins", "ends", "counts"),
+                 cut_words, "doc long, begin int, end int, n long, words binary")
+        .select(F.struct("doc", "begin", "end").alias("place"), "n", "words"), "stretches")
+    slices = join_groups(asked, stretches, "place", "n").select("chain", "side", F.col("place.begin").alias("begin"), "words")
     side = lambda s: F.min(F.when(F.col("side") == s, F.struct("begin", "words")))
     both = slices.groupBy("chain").agg(side(0).alias("here"), side(1).alias("there")).join(chained, "chain")
 
