@@ -121,19 +121,21 @@ class Model:
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", order: int = ORDER,
           per_language: int = TRAINING_TEXTS) -> Model:
-    """Count byte sequences by language over about ``per_language`` texts of each.
+    """Count byte sequences by language over about ``per_language`` distinct texts of each.
 
     Texts are drawn by a hash of their content, so the same table gives the same model.
+    Copies count once, and a language with no more distinct texts than that learns from all.
     Rows without text or language are left out.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    sizes = {r["lang"]: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return Model([], np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0), order)
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / sizes[k]))])
     number = F.create_map(*[F.lit(x) for k, lang in enumerate(languages) for x in (lang, k)])
-    drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    drawn = rows.filter(F.pmod("hash", F.lit(1 << 40)) < share[F.col("lang")] * (1 << 40)).dropDuplicates(["lang", "hash"])
 
     def count(stream: Iterator[tuple]) -> Iterator[tuple]:
         texts: dict[int, list[bytes]] = {}

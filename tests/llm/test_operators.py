@@ -243,6 +243,16 @@ def test_language_model_separates_and_marks_letterless_texts(spark, none):
     assert language.train(none.withColumn("lang", F.lit("a"))).predict(["a"]) == [("und", 0.0)]
 
 
+def test_copies_count_once_in_language_training(spark):
+    # Made-up texts: 20 distinct ones, each 50 times.
+    rows = [(f"mora {i % 20}", "aa") for i in range(1000)]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    once = language.train(table.distinct(), per_language=20)
+    copied = language.train(table, per_language=20)
+    assert len(copied.levels[-1][0]) == len(once.levels[-1][0]) > 0
+    assert all(np.array_equal(a, b) for x, y in zip(copied.levels, once.levels) for a, b in zip(x, y))
+
+
 def test_code_lengths_follow_escapes():
     data = language.sequences([b"\n\nab", b"\n\nac"], 2)
     model = language.Model(["one"], np.zeros(4, int), data, np.ones(4), 2)
