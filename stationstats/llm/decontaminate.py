@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import _parse_datatype_string
 
-from .frames import LOWER_ASCII, ship_package, text_udf, utf8
+from .frames import LOWER_ASCII, ship_package, utf8
 
 WINDOW_WORDS = 13
 # A document is contaminated when hits make up a share of its words of 1 in this or more.
@@ -25,6 +29,9 @@ SHARE = 20
 # scanned for block by block.
 BLOCK_WORDS = 250_000
 
+RETURNS = ("n_words long, n_hit long, items array<string>, spans array<struct<begin: long, end: long>>, "
+           "contaminated boolean")
+
 # Words are runs of digits, ASCII letters and all other characters beyond ASCII.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in LOWER_ASCII)
@@ -88,6 +95,27 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def compare(texts: list[bytes], blocks: list[Broadcast], window: int) -> list[dict]:
+    """The comparison of each text with all blocks, block by block, so that each automaton is built once."""
+    own = [words(t) for t in texts]
+    found: list[list[tuple[int, int, set[str]]]] = [[] for _ in texts]
+    for block in blocks:
+        matcher = _matcher(block, window)
+        for hits, w in zip(found, own):
+            hits += matcher.scan(w)
+    out = []
+    for text, w, hits in zip(texts, own, found):
+        ranges = merged([(a, b) for a, b, _ in hits])
+        spans = []
+        if ranges:
+            places = [m.span() for m in _WORD.finditer(text.decode())]
+            spans = [{"begin": places[a][0], "end": places[b - 1][1]} for a, b in ranges]
+        n_hit = sum(b - a for a, b in ranges)
+        out.append({"n_words": len(w), "n_hit": n_hit, "items": sorted(set().union(*(k for *_, k in hits))),
+                    "spans": spans, "contaminated": n_hit > 0 and SHARE * n_hit >= len(w)})
+    return out
+
+
 def overlap(benchmark: DataFrame, text: str | Column, window: int = WINDOW_WORDS, id_col: str = "item_id",
             text_col: str = "text") -> Column:
     """A column that compares a text with the benchmark.
@@ -96,25 +124,22 @@ def overlap(benchmark: DataFrame, text: str | Column, window: int = WINDOW_WORDS
     items with occurring windows, sorted as strings), spans (character ranges of the
     hits) and contaminated.  Items of fewer words than a window count as one window,
     items without words as none.  A null text has no words.
+
+    The benchmark passes through the driver and is held by every executor, so it must fit
+    in the memory of each.  Beyond ``BLOCK_WORDS`` words, every batch of texts builds the
+    automaton of each block once.
     """
     ship_package(benchmark.sparkSession)
     context = benchmark.sparkSession.sparkContext
     blocks = [context.broadcast(b) for b in item_blocks(benchmark, id_col, text_col)]
 
-    def make():
-        def compare(data: bytes) -> dict:
-            own = words(data)
-            found = [hit for b in blocks for hit in _matcher(b, window).scan(own)]
-            ranges = merged([(a, b) for a, b, _ in found])
-            spans = []
-            if ranges:
-                places = [m.span() for m in _WORD.finditer(data.decode())]
-                spans = [{"begin": places[a][0], "end": places[b - 1][1]} for a, b in ranges]
-            n_hit = sum(b - a for a, b in ranges)
-            return {"n_words": len(own), "n_hit": n_hit, "items": sorted(set().union(*(k for *_, k in found))),
-                    "spans": spans, "contaminated": n_hit > 0 and SHARE * n_hit >= len(own)}
-
-        return compare
-
-    return text_udf(make, "n_words long, n_hit long, items array<string>, "
-                    "spans array<struct<begin: long, end: long>>, contaminated boolean")(utf8(text))
+    target = to_arrow_type(_parse_datatype_string(RETURNS))
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            # With one block, few texts at a time are held as words; with more, the whole batch is.
+            step = 64 if len(blocks) < 2 else max(1, len(batch))
+            texts = batch.to_pylist()
+            yield pa.array([r for i in range(0, len(texts), step) for r in compare(texts[i:i + step], blocks, window)], type=target)
+
+    return F.arrow_udf(run, RETURNS)(utf8(text))

@@ -186,6 +186,19 @@ def test_repeated_passages_are_found_with_edits(docs, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_each_benchmark_block_is_prepared_once_for_many_texts(monkeypatch):
+    class Block:
+        def __init__(self, items):
+            self.value = items
+
+    built, matcher = [], decontaminate.Matcher
+    monkeypatch.setattr(decontaminate, "Matcher", lambda items, window: built.append(items) or matcher(items, window))
+    blocks = [Block([("a", [b"one", b"two"])]), Block([("b", [b"two", b"three"])])]
+    got = decontaminate.compare([b"One two three", b"two", b"one, two"], blocks, 2)
+    assert [(r["n_hit"], r["items"]) for r in got] == [(3, ["a", "b"]), (0, []), (2, ["a"])]
+    assert len(built) == 2
+
+
 def numbered(name, n):
     """Made-up words that occur nowhere else."""
     return [f"{name}{i}" for i in range(n)]
