@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, fresh_path
 from ..sources.tables import read_table
-from . import decontaminate, exact, language, packing, passages, quality, sharding, simhash, token_files
+from . import decontaminate, exact, language, lexical, licenses, packing, passages, quality, sharding, simhash, token_files
 
 SHARDS = 24
 
@@ -80,3 +80,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    return lexical.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names or carries a notice of."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"))
