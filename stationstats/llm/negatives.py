@@ -224,13 +224,13 @@ def hard_negatives(rows: DataFrame, anchor: Column, positives: int = 5, negative
     usable = rows.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"),
                          vector.alias("vector"), F.coalesce(anchor, F.lit(False)).alias("anchor")).filter(
         F.col("id").isNotNull() & F.col("label").isNotNull() & (F.size("vector") > 0) & finite)
-    length = usable.select(F.mode(F.size("vector"), True)).first()[0] or 0
+    length = usable.select(F.mode(F.size("vector"), True)).first()[0] or 1
     stored = materialize(usable.filter(F.size("vector") == length).groupBy("id").agg(
         F.min(F.struct("label", "vector", "anchor")).alias("r")).select("id", "r.*"), "vectors")
 
     n_rows, n_anchors = stored.agg(F.count("*"), F.count_if("anchor")).first()
-    sample = [r["vector"] for r in stored.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).select("vector").collect()]
-    fitted = whole(np.array(sample, np.float32).reshape(len(sample), length))
+    sample = [r["vector"] for r in stored.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).select("vector").collect()] or [[0.0] * length]
+    fitted = whole(np.array(sample, np.float32))
     books = tuple(fit_centres(part) for part in (fitted[:, :length // 2], fitted[:, length // 2:]))
     blocks, groups = max(1, math.ceil(n_rows / BLOCK_ROWS)), max(1, math.ceil(n_anchors / GROUP_ROWS))
     index = materialize(build_blocks(stored, books, blocks), "vector_blocks")
