@@ -47,8 +47,9 @@ def parse_body(body: str | None) -> list[list[dict]] | None:
     """The records of a body, each as (key, value) entries with keys in lower case.
 
     A body is one array of objects, or one object taken as one record, and nothing
-    else; anything beside that gives None.  Text values are unquoted, null stays null,
-    and all others keep their JSON text.
+    else; anything beside that gives None.  So does text with half a surrogate pair
+    (``"\\ud800"``), which no encoding can hold.  Text values are unquoted, null stays
+    null, and all others keep their JSON text.
     """
     try:
         value = json.loads(body or "", object_pairs_hook=_Object, parse_int=_Number, parse_float=_Number,
@@ -59,7 +60,14 @@ def parse_body(body: str | None) -> list[list[dict]] | None:
     if not isinstance(records, list) or not all(isinstance(r, _Object) for r in records):
         return None
     plain = lambda v: v if v is None or type(v) is str else _as_json(v)
-    return [[{"key": k.lower(), "value": plain(v)} for k, v in r] for r in records]
+    parsed = [[{"key": k.lower(), "value": plain(v)} for k, v in r] for r in records]
+    try:
+        for record in parsed if "\\u" in body else ():
+            for entry in record:
+                (entry["key"] + (entry["value"] or "")).encode()
+    except UnicodeEncodeError:
+        return None
+    return parsed
 
 
 def body_records(body: Column) -> Column:

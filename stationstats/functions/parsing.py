@@ -48,8 +48,11 @@ def canonical_state(text: Column, aliases: dict[str, str] = STATE_ALIASES) -> Co
 
 
 def parse_number(text: Column) -> Column:
-    """Text with a decimal point or comma to a finite double, or null."""
-    return _finite(F.translate(text, ",", ".").try_cast("double"))
+    """Text with a decimal point or comma to a finite double, or null.
+
+    Type suffixes and hexadecimal numbers (``12d``, ``0x1p3``), which the cast would take, give null.
+    """
+    return _finite(F.translate(text, ",dDfFxXpP", "." + "_" * 8).try_cast("double"))
 
 
 def parse_int(text: Column) -> Column:
@@ -115,6 +118,12 @@ def tenths_text(tenths: Column) -> Column:
                            (a % 10).cast("string")))
 
 
+def wind_dir_text(degrees: Column) -> Column:
+    """Degrees to tens of degrees in at least two digits (44 gives '04', 999 gives '100')."""
+    tens = half_up_int_text(degrees / 10.0)
+    return F.when(F.length(tens) < 2, F.lpad(tens, 2, "0")).otherwise(tens)
+
+
 def half_up_int_text(x: Column) -> Column:
     """``floor(x + 0.5)`` as integer text ('55.5' gives '56')."""
     return F.floor(_finite(x) + 0.5).cast("string")

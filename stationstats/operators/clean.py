@@ -27,6 +27,7 @@ from ..functions.parsing import (
     parse_wind_dir,
     strip_dms_extra,
     tenths_text,
+    wind_dir_text,
 )
 from ..sources.tables import RAW_DAILY_FIELDS, RAW_STATION_FIELDS
 
@@ -137,7 +138,7 @@ def harmonize_observations(sec_daily: DataFrame, sec_stations: DataFrame) -> Dat
         "nombre": F.upper(F.col("_nombre")),
         "provincia": F.upper(F.col("_prov")),
         "altitud": half_up_int_text(F.col("_alt")),
-        "dir": F.lpad(half_up_int_text(F.col("dirvientovelmax") / 10.0), 2, "0"),
+        "dir": wind_dir_text(F.col("dirvientovelmax")),
     }
     for raw, src in SECONDARY_DECIMALS.items():
         mapping[raw] = tenths_text(half_up_tenths(F.col(src)))

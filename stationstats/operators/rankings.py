@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..model import CONDITION_PRESETS, Measure, Period, Preset
 from .clean import CARD_COLUMNS
 from .filters import in_period, ranges_condition
-from .series import station_summary, with_station
+from .series import per_station, station_summary, with_station
 
 
 def rank_top(df: DataFrame, order: Sequence[Column], n: int,
@@ -84,17 +84,18 @@ def top_stations_by_conditions(obs: DataFrame, stations: DataFrame,
                                presets: Sequence[Preset] = CONDITION_PRESETS,
                                period: Period | None = None, n: int = 10, highest: bool = True) -> DataFrame:
     """Per preset, the stations with the most (or fewest) distinct matching dates, with cards."""
-    days = condition_days(obs, presets, period)
-    per_station = days.groupBy("preset", "station_id").agg(F.countDistinct("date").alias("days_with_conds"))
+    # One row per station, province and preset, with its dates, meets the station list.
+    dates = condition_days(obs, presets, period).groupBy("preset", "station_id", "state").agg(F.collect_set("date").alias("dates"))
+    days = F.size(F.array_distinct(F.flatten(F.collect_list("dates")))).cast("long").alias("days_with_conds")
     cards = stations.select(*CARD_COLUMNS).dropDuplicates()
-    ranked = with_station(per_station, cards)
+    ranked = with_station(per_station(dates, stations, ["preset"], [days]), cards)
     return rank_top(ranked, [_direction(F.col("days_with_conds"), highest), F.col("station_id").asc(),
                              F.col("state").asc_nulls_first()], n, within=["preset"])
 
 
 def condition_days(obs: DataFrame, presets: Sequence[Preset] = CONDITION_PRESETS,
                    period: Period | None = None) -> DataFrame:
-    """One row per matching observation row and preset: ``preset, station_id, date``.
+    """One row per matching observation row and preset: ``preset, station_id, state, date``.
 
     The presets are evaluated in one pass; each row is repeated once per preset it
     meets, which is bounded by the number of presets.
@@ -103,7 +104,7 @@ def condition_days(obs: DataFrame, presets: Sequence[Preset] = CONDITION_PRESETS
     matched = F.filter(
         F.array(*[F.when(ranges_condition(p.ranges), F.lit(p.name)) for p in presets]),
         lambda x: x.isNotNull())
-    return sel.select(F.explode(matched).alias("preset"), "station_id", "date")
+    return sel.select(F.explode(matched).alias("preset"), "station_id", "state", "date")
 
 
 def condition_days_by_station_year(obs: DataFrame, presets: Sequence[Preset] = CONDITION_PRESETS,
@@ -130,8 +131,9 @@ def top_trend_changes(changes: DataFrame, stations: DataFrame, n: int = 5, highe
     named ``global_{label}_yearly_avg`` when ``label`` is given.
     """
     base = f"global_{label}_yearly_avg" if label else "baseline"
+    own = [c for c in ("own_state",) if c in changes.columns]
     rounded = changes.select(
-        *within, *carry, "station_id", F.round("inc", 1).alias("inc"), F.round("inc_perc", 1).alias("inc_perc"),
+        *within, *carry, "station_id", *own, F.round("inc", 1).alias("inc"), F.round("inc_perc", 1).alias("inc_perc"),
         F.round("baseline", 1).alias(base))
     cards = stations.select(*CARD_COLUMNS).dropDuplicates()
     ranked = with_station(rounded, cards)

@@ -108,49 +108,50 @@ def station_summary(obs: DataFrame, stations: DataFrame, measure: Measure,
                     period: Period | None = None, states: Sequence[str] | None = None) -> DataFrame:
     """One value per station over a period, rounded to one place, with its card.
 
-    The optional ``states`` filter applies to the observation's own state.  The
-    aggregate is computed before the join (J1), so only one row per station meets
-    the station table, and unlisted stations drop out.  Returns the card columns,
-    ``lat_dec``, ``long_dec`` and ``{label}_{agg}``.
+    The optional ``states`` filter applies to the observation's own state.  Only one row
+    per station and province meets the station table, and unlisted stations drop out.
+    Returns the card columns, ``lat_dec``, ``long_dec`` and ``{label}_{agg}``.
     """
     sel = in_period(obs, period)
     if states is not None:
         sel = sel.filter(F.col("state").isin(list(states)))
-    agg = sel.groupBy("station_id").agg(*_measure_aggs(measure))
-    value = rounded_aggregate(measure.agg, F.col(f"{measure.label}__s"), F.col(f"{measure.label}__n"),
-                              F.col(f"{measure.label}__lo"), F.col(f"{measure.label}__hi"))
-    agg = agg.select("station_id", value.alias(f"{measure.label}_{measure.agg}")).filter(
-        F.col(f"{measure.label}_{measure.agg}").isNotNull())
+    sums = sel.groupBy("station_id", "state").agg(*_measure_aggs(measure)).toDF("station_id", "state", "tenth_sum", "n", "lo", "hi")
+    name = f"{measure.label}_{measure.agg}"
+    value = rounded_aggregate(measure.agg, *[F.col(c) for c in ("tenth_sum", "n", "lo", "hi")])
+    merged = per_station(sums, stations, totals=merged_sums()).select("station_id", "own_state", value.alias(name))
     cards = stations.select(*CARD_COLUMNS, "lat_dec", "long_dec").dropDuplicates()
-    return with_station(agg, cards)
+    return with_station(merged.filter(F.col(name).isNotNull()), cards)
 
 
-def separate_stations(obs: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both tables with ids that tell stations of one code apart.
+def merged_sums() -> list[Column]:
+    """Totals of partial sums of tenths, counts and extremes."""
+    return [F.sum("tenth_sum").alias("tenth_sum"), F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")]
 
-    A code that has cards in several provinces stands for a station in each, so there the
-    province becomes part of ``station_id``; :func:`plain_station_ids` takes it off again.
-    Codes of one province keep their id, however an observation spells its province.
-    """
-    recurring = stations.groupBy("station_id").agg(F.count_distinct(F.coalesce("state", F.lit(""))).alias("_n")) \
-        .filter("_n > 1")
-
-    def tagged(df: DataFrame) -> DataFrame:
-        full = F.concat_ws("@", "station_id", F.coalesce("state", F.lit("")))
-        return df.join(recurring, "station_id", "left").withColumn(
-            "station_id", F.when(F.col("_n").isNotNull(), full).otherwise(F.col("station_id"))).select(df.columns)
-
-    return tagged(obs), tagged(stations)
 
+def per_station(parts: DataFrame, stations: DataFrame, keys: Sequence[str] = (),
+                totals: Sequence[Column] = ()) -> DataFrame:
+    """Merge partial results of ``station_id, state`` into one row per station and ``keys``.
 
-def plain_station_ids(df: DataFrame) -> DataFrame:
-    """Give stations told apart by :func:`separate_stations` their code back."""
-    return df.withColumn("station_id", F.substring_index("station_id", "@", 1))
+    A code that has cards in several provinces stands for a station in each; there
+    ``own_state`` is the province (empty for none), and :func:`with_station` joins only
+    that province's card.  For all other codes ``own_state`` is null, and their results
+    merge however an observation spells its province.
+    """
+    shared = (stations.groupBy("station_id").agg(F.count_distinct(F.coalesce("state", F.lit(""))).alias("_provinces"))
+              .filter("_provinces > 1"))
+    own = F.when(F.col("_provinces").isNotNull(), F.coalesce("state", F.lit("")))
+    return parts.join(shared, "station_id", "left").groupBy("station_id", own.alias("own_state"), *keys).agg(*totals)
 
 
 def with_station(df: DataFrame, stations: DataFrame) -> DataFrame:
-    """Inner equi-join on ``station_id``: results of stations not listed drop out."""
-    return stations.join(df, "station_id", "inner")
+    """Inner equi-join on ``station_id``: results of stations not listed drop out.
+
+    Results of :func:`per_station` carry ``own_state`` and meet only their own card.
+    """
+    if "own_state" not in df.columns:
+        return stations.join(df, "station_id", "inner")
+    own = F.col("own_state").isNull() | (F.col("own_state") == F.coalesce("state", F.lit("")))
+    return stations.join(df.withColumnRenamed("station_id", "_id"), (F.col("station_id") == F.col("_id")) & own).drop("_id", "own_state")
 
 
 def measure_value(measures: Sequence[Measure] = MEASURES, key: str = "measure") -> Column:
@@ -194,5 +195,5 @@ def roster_yearly(obs: DataFrame, roster: DataFrame, measures: Sequence[Measure]
 
 __all__ = [
     "climograph", "yearly_aggregates", "yearly_series", "yearly_series_wide", "station_summary",
-    "separate_stations", "plain_station_ids", "with_station", "measure_value", "select_roster", "roster_yearly", "TEMP", "PREC",
+    "merged_sums", "per_station", "with_station", "measure_value", "select_roster", "roster_yearly", "TEMP", "PREC",
 ]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..model import CONDITION_PRESETS, CONDITIONS_PERIOD, FULL_RECORD
 from ..operators import rankings
-from ..operators.series import plain_station_ids, separate_stations
 from ..sources.sinks import publish
 from .common import observations, stations
 from .sql import preset_sql, with_clean, with_separate_stations
@@ -29,8 +28,8 @@ def condition_days_by_station_year(spark: SparkSession, data_dir: str) -> DataFr
 
 def top_stations_by_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each preset, the ten stations with the most distinct matching dates in 2014-2024, with cards."""
-    obs, cards = separate_stations(observations(spark, data_dir), stations(spark, data_dir))
-    return plain_station_ids(rankings.top_stations_by_conditions(obs, cards, CONDITION_PRESETS, CONDITIONS_PERIOD, n=10))
+    return rankings.top_stations_by_conditions(observations(spark, data_dir), stations(spark, data_dir), CONDITION_PRESETS,
+                                               CONDITIONS_PERIOD, n=10)
 
 
 _COUNTS = "\nUNION ALL\n".join(

@@ -14,7 +14,7 @@ from ..operators.filters import period_condition, station_info as station_info_o
 from ..operators.rankings import rank_top, top_stations as top_stations_op
 from ..operators.rankings import top_trend_changes as top_trend_changes_op
 from ..operators.series import station_summary as station_summary_op
-from ..operators.series import plain_station_ids, separate_stations, with_station, yearly_aggregates
+from ..operators.series import merged_sums, per_station, with_station, with_values, yearly_aggregates
 from ..sources.sinks import publish
 from .common import observations, stations
 from .sql import rounded_mean, tenths, with_clean, with_separate_stations, yearly_long
@@ -25,14 +25,14 @@ RANKING_PERIODS = (("year", Period.year(STUDY_YEAR)), ("decade", DECADE), ("full
 
 def top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten warmest stations of 2024 by mean daily temperature, with cards."""
-    obs, cards = separate_stations(observations(spark, data_dir), stations(spark, data_dir))
-    return plain_station_ids(top_stations_op(obs, cards, TEMP, Period.year(STUDY_YEAR), n=10, highest=True))
+    return top_stations_op(observations(spark, data_dir), stations(spark, data_dir), TEMP, Period.year(STUDY_YEAR), n=10,
+                           highest=True)
 
 
 def ranking_table(obs: DataFrame, clean_stations: DataFrame, n: int = 10) -> DataFrame:
     """Top and bottom ``n`` stations for every measure and ranking period in one plan.
 
-    One grouped aggregate per station computes every (measure, period) tenth sum and
+    One grouped aggregate per station and province computes every (measure, period) tenth sum and
     count with conditional aggregates, ``stack`` unpivots the small result, the cards
     are joined after aggregation, and a window per (measure, period, direction)
     numbers the rows.  Returns ``measure, period, direction, top``, the card and
@@ -48,15 +48,17 @@ def ranking_table(obs: DataFrame, clean_stations: DataFrame, n: int = 10) -> Dat
             aggs += [F.sum(F.when(inside, t)).alias(f"{key}__s"), F.count(F.when(inside, t)).alias(f"{key}__n")]
             names.append((m, pname, key))
     lo, hi = FULL_RECORD.start, FULL_RECORD.end
-    wide = obs.filter(F.col("date").between(F.lit(lo), F.lit(hi))).groupBy("station_id").agg(*aggs)
+    wide = obs.filter(F.col("date").between(F.lit(lo), F.lit(hi))).groupBy("station_id", "state").agg(*aggs)
     parts = ", ".join(f"'{m.label}', '{p}', `{k}__s`, `{k}__n`" for m, p, k in names)
-    long = wide.select("station_id", F.expr(f"stack({len(names)}, {parts}) AS (measure, period, s, n)"))
+    long = per_station(
+        wide.select("station_id", "state", F.expr(f"stack({len(names)}, {parts}) AS (measure, period, s, n)")).filter("n > 0"),
+        clean_stations, ["measure", "period"], [F.sum("s").alias("s"), F.sum("n").alias("n")])
     value = None
     for m in MEASURES:
         cond = F.col("measure") == m.label
         v = rounded_aggregate(m.agg, F.col("s"), F.col("n"))
         value = F.when(cond, v) if value is None else value.when(cond, v)
-    long = long.select("station_id", "measure", "period", value.alias("value")).filter(F.col("value").isNotNull())
+    long = long.select("station_id", "own_state", "measure", "period", value.alias("value")).filter(F.col("value").isNotNull())
     carded = with_station(long, clean_stations.select(*CARD_COLUMNS).dropDuplicates())
     order_tail = [F.col("station_id").asc(), F.col("state").asc_nulls_first()]
     high = rank_top(carded, [F.col("value").desc(), *order_tail], n, within=["measure", "period"])
@@ -68,26 +70,24 @@ def ranking_table(obs: DataFrame, clean_stations: DataFrame, n: int = 10) -> Dat
 def ranking_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top and bottom ten stations for six measures over 2024, 2014-2024 and 1973-2024;
     one result folder per measure."""
-    obs, cards = separate_stations(observations(spark, data_dir), stations(spark, data_dir))
-    return publish(plain_station_ids(ranking_table(obs, cards)), "ranking_study", partition_by=["measure"])
+    return publish(ranking_table(observations(spark, data_dir), stations(spark, data_dir)), "ranking_study",
+                   partition_by=["measure"])
 
 
 def top_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest and five smallest fitted 1973-2024 changes per measure, over all stations."""
-    obs, clean = separate_stations(observations(spark, data_dir), stations(spark, data_dir))
-    yearly = yearly_aggregates(obs, MEASURES, FULL_RECORD)
-    changes = trends.trend_change(trends.station_trends(yearly), trends.yearly_baseline(yearly),
-                                  FIRST_YEAR, LAST_YEAR)
+    clean = stations(spark, data_dir)
+    parts = yearly_aggregates(observations(spark, data_dir), MEASURES, FULL_RECORD, by=("station_id", "state"))
+    yearly = with_values(per_station(parts, clean, ["measure", "year"], merged_sums()), MEASURES)
+    changes = trends.yearly_trend_change(yearly, FIRST_YEAR, LAST_YEAR, keys=("station_id", "own_state", "measure"))
     high = top_trend_changes_op(changes, clean, n=5, highest=True).withColumn("direction", F.lit("highest"))
     low = top_trend_changes_op(changes, clean, n=5, highest=False).withColumn("direction", F.lit("lowest"))
-    return plain_station_ids(high.unionByName(low)).select("measure", "direction", "top", *CARD_COLUMNS, "inc",
-                                                           "inc_perc", "baseline")
+    return high.unionByName(low).select("measure", "direction", "top", *CARD_COLUMNS, "inc", "inc_perc", "baseline")
 
 
 def station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 2024 temperature of every listed station with its card and decimal coordinates."""
-    obs, cards = separate_stations(observations(spark, data_dir), stations(spark, data_dir))
-    return plain_station_ids(station_summary_op(obs, cards, TEMP, Period.year(STUDY_YEAR)))
+    return station_summary_op(observations(spark, data_dir), stations(spark, data_dir), TEMP, Period.year(STUDY_YEAR))
 
 
 def station_info(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ..model import CANARY_GRID, CANARY_STATES, DEFAULT_VARIOGRAM, GRIDS, MAINLA
     THINNING_RADIUS, Period
 from ..operators import spatial
 from ..operators.filters import in_period
-from ..operators.series import plain_station_ids, separate_stations
+from ..operators.series import per_station, with_station
 from ..sources.sinks import materialize, publish
 from ..sources.tables import read_table
 from .common import observations, stations
@@ -37,32 +37,40 @@ def region_of_state(state):
 
 
 def surface_points(obs: DataFrame, clean_stations: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
-    """Station values of one year per measure and region: ``surface, measure, region, station_id, lon, lat, value``.
+    """Station values of one year per measure and region: ``surface, measure, region, station_id, state, lon, lat, value``.
 
-    One grouped aggregate per station and region (the region comes from the
-    observation's province) computes all six measures; values are rounded to one
-    place as in the station summary, and stations are placed by their decimal
-    coordinates.
+    One grouped aggregate per station and province computes all six measures; the region
+    comes from the observation's province.  Values are rounded to one place as in the
+    station summary, and stations are placed by the decimal coordinates of their card,
+    whose province is ``state``.
     """
-    sel = in_period(obs, Period.year(year)).withColumn("region", region_of_state(F.col("state")))
+    sel = in_period(obs, Period.year(year))
     aggs = []
     for m in MEASURES:
         t = to_tenths(F.col(m.column))
         aggs += [F.sum(t).alias(f"{m.label}__s"), F.count(t).alias(f"{m.label}__n")]
-    wide = sel.groupBy("station_id", "region").agg(*aggs)
+    wide = sel.groupBy("station_id", "state").agg(*aggs)
     parts = ", ".join(f"'{m.label}', `{m.label}__s`, `{m.label}__n`" for m in MEASURES)
-    long = wide.select("station_id", "region", F.expr(f"stack({len(MEASURES)}, {parts}) AS (measure, s, n)"))
+    long = per_station(
+        wide.select("station_id", "state", region_of_state(F.col("state")).alias("region"),
+                    F.expr(f"stack({len(MEASURES)}, {parts}) AS (measure, s, n)")).filter("n > 0"),
+        clean_stations, ["region", "measure"], [F.sum("s").alias("s"), F.sum("n").alias("n")])
     value = None
     for m in MEASURES:
         cond = F.col("measure") == m.label
         v = rounded_aggregate(m.agg, F.col("s"), F.col("n"))
         value = F.when(cond, v) if value is None else value.when(cond, v)
-    long = long.select("station_id", "region", "measure", value.alias("value")).filter(F.col("value").isNotNull())
-    coords = (clean_stations.select("station_id", F.col("long_dec").alias("lon"), F.col("lat_dec").alias("lat"))
+    long = long.select("station_id", "own_state", "region", "measure", value.alias("value")).filter(F.col("value").isNotNull())
+    coords = (clean_stations.select("station_id", "state", F.col("long_dec").alias("lon"), F.col("lat_dec").alias("lat"))
               .filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).dropDuplicates())
-    return (long.join(coords, "station_id", "inner")
-            .select(F.concat_ws("/", "measure", "region").alias("surface"), "measure", "region", "station_id",
-                    "lon", "lat", "value"))
+    return with_station(long, coords).select(F.concat_ws("/", "measure", "region").alias("surface"), "measure", "region",
+                                             "station_id", "state", "lon", "lat", "value")
+
+
+def kept_points(obs: DataFrame, clean_stations: DataFrame) -> DataFrame:
+    """The study year's points that stay after thinning, stored because several steps of a study read them."""
+    return materialize(spatial.thin_points(surface_points(obs, clean_stations), THINNING_RADIUS, order=("station_id", "state")),
+                       "surface_points")
 
 
 def _surfaces(points: DataFrame) -> DataFrame:
@@ -75,8 +83,7 @@ def surface_table(obs: DataFrame, clean_stations: DataFrame, boundaries: DataFra
     Returns ``surface, measure, region, ix, iy, lon, lat, value, level``.
     """
     spark = obs.sparkSession
-    points = materialize(spatial.thin_points(surface_points(*separate_stations(obs, clean_stations)), THINNING_RADIUS,
-                                             order=("station_id",)), "surface_points")
+    points = kept_points(obs, clean_stations)
     surfaces = _surfaces(points)
     # The land cells feed both the tiles and the tile list, and the estimates feed both
     # the per-surface extremes and the levels, so each is written once.
@@ -107,8 +114,7 @@ def surface_tiled_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thinned_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2024 station values of each surface that survive thinning."""
-    obs, cards = separate_stations(observations(spark, data_dir), stations(spark, data_dir))
-    return plain_station_ids(spatial.thin_points(surface_points(obs, cards)))
+    return kept_points(observations(spark, data_dir), stations(spark, data_dir)).drop("state")
 
 
 # Each station's containing polygon, by counting edge crossings east of it.
@@ -186,13 +192,14 @@ def _surface_points_sql() -> str:
 
 
 # The 2024 station values of each surface that survive thinning: every point nominates
-# the first point (by station id, longitude, latitude) within the radius.
+# the first point (by station id, province, longitude, latitude) within the radius.
 THINNED_POINTS_SQL = with_separate_stations(f""", v AS ({_surface_points_sql()}),
 coords AS (SELECT DISTINCT station_id, long_dec AS lon, lat_dec AS lat FROM stations
            WHERE long_dec IS NOT NULL AND lat_dec IS NOT NULL),
 pts AS (SELECT v.measure || '/' || v.region AS surface, v.measure, v.region, v.station_id, c.lon, c.lat, v.value
         FROM v JOIN coords c ON v.station_id = c.station_id),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY surface ORDER BY station_id, lon, lat) AS r FROM pts),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY surface ORDER BY split_part(station_id, '@', 1), split_part(station_id, '@', 2),
+                                     lon, lat) AS r FROM pts),
 nominees AS (SELECT a.surface, min(b.r) AS r FROM ranked a JOIN ranked b ON a.surface = b.surface
              AND sqrt((a.lon - b.lon) * (a.lon - b.lon) + (a.lat - b.lat) * (a.lat - b.lat)) <= {THINNING_RADIUS!r}
              GROUP BY a.surface, a.r)

@@ -58,6 +58,10 @@ def half_up_int_text(x: str) -> str:
     return f"CAST(CAST(floor({finite(x)} + 0.5::DOUBLE) AS BIGINT) AS VARCHAR)"
 
 
+def at_least_two_digits(t: str) -> str:
+    return f"(CASE WHEN length({t}) < 2 THEN lpad({t}, 2, '0') ELSE {t} END)"
+
+
 def strip_dms(t: str) -> str:
     return f"regexp_replace({t}, '[0-9]{{3}}([NSEW])$', '\\1')"
 
@@ -69,7 +73,7 @@ SELECT CAST(d.state_code AS INTEGER) AS state_code, d.fecha, d.station_code AS i
        {tenths_text('d.tempmedia')} AS tmed, {tenths_text('d.precipitacion')} AS prec,
        {tenths_text('d.tempmin')} AS tmin, d.hormintempmin AS horatmin,
        {tenths_text('d.tempmax')} AS tmax, d.hormintempmax AS horatmax,
-       lpad({half_up_int_text('d.dirvientovelmax / 10.0::DOUBLE')}, 2, '0') AS dir,
+       {at_least_two_digits(half_up_int_text('d.dirvientovelmax / 10.0::DOUBLE'))} AS dir,
        {tenths_text('d.velviento')} AS velmedia, {tenths_text('d.velvientomax')} AS racha,
        d.horminvelmax AS horaracha, CAST(NULL AS VARCHAR) AS sol,
        CAST(NULL AS VARCHAR) AS presmax, CAST(NULL AS VARCHAR) AS horapresmax,

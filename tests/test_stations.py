@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationstats.model import MEASURES, TEMP, Period
-from stationstats.operators import rankings, series
+from stationstats.operators import rankings
 from stationstats.plans.rankings import ranking_table
 from stationstats.plans.spatial import surface_points
 
@@ -25,11 +25,11 @@ def network(spark):
         [(i, "N", s, "360000N", "050000W", 5, lat, -5.0) for i, s, lat in (("1", "CADIZ", 36.0), ("1", "CORDOBA", 38.0), ("2", "JAEN", 37.5))],
         "station_id string, station_name string, state string, lat_dms string, long_dms string, altitude int, "
         "lat_dec double, long_dec double")
-    return series.separate_stations(obs, cards)
+    return obs, cards
 
 
 def test_each_station_has_its_own_value_and_rank(network):
-    top = series.plain_station_ids(rankings.top_stations(*network, TEMP, Period.year(2024)))
+    top = rankings.top_stations(*network, TEMP, Period.year(2024))
     assert [(r.station_id, r.state, r.temp_avg, r.top) for r in top.orderBy("top").collect()] == [
         ("1", "CORDOBA", 30.0, 1), ("2", "JAEN", 20.0, 2), ("1", "CADIZ", 11.0, 3)]
     study = ranking_table(*network).filter("measure = 'temp' AND period = 'year' AND direction = 'lowest'")
