@@ -31,6 +31,11 @@ def exact_mean(tenth_sum: Column, n: Column) -> Column:
     return F.when(n > 0, tenth_sum / (n * 10.0))
 
 
+def rounded_place(x: Column) -> Column:
+    """A computed number rounded to one place; within 1e-6 of a half it rounds away from zero."""
+    return F.signum(x) * F.floor(F.abs(x) * 10.0 + 0.5 + 1e-5) / 10.0 + 0.0
+
+
 def tenths_value(tenth_sum: Column) -> Column:
     """A sum of tenths as a double."""
     return tenth_sum / 10.0

@@ -233,7 +233,9 @@ def thin_points(points: DataFrame, radius: float = THINNING_RADIUS, order: Seque
                .agg(F.min(F.struct(*[F.col(f"b_{k}").alias(k) for k in keys])).alias("n"))
                .select("surface", *[F.col(f"n.{k}").alias(k) for k in keys])
                .dropDuplicates())
-    return points.join(nominee, ["surface", *keys], "left_semi").select(*points.columns)
+    # A key may be null, as a province can be.
+    same = [F.col(f"points.{k}").eqNullSafe(F.col(f"kept.{k}")) for k in ("surface", *keys)]
+    return points.alias("points").join(nominee.alias("kept"), same, "left_semi").select(*points.columns)
 
 
 # ---------------------------------------------------------------------------
@@ -302,6 +304,40 @@ def kriging_weights(points: DataFrame, variogram: Variogram = DEFAULT_VARIOGRAM)
     return clean.groupBy("surface").applyInPandas(solve, WEIGHT_SCHEMA)
 
 
+def left_out_estimates(xy: np.ndarray, z: np.ndarray, sill: float, rng: float, nugget: float) -> np.ndarray:
+    """The kriged estimate at each point from all others, from one inverse instead of a solve per point.
+
+    Leaving point i out changes the solution so that its error is the i-th weight over
+    the i-th entry of the inverse's diagonal.
+    """
+    n = len(z)
+    a = np.ones((n + 1, n + 1))
+    a[:n, :n] = variogram_values(np.hypot(xy[:, None, 0] - xy[None, :, 0], xy[:, None, 1] - xy[None, :, 1]), sill, rng, nugget)
+    a[n, n] = 0.0
+    inverse = np.linalg.inv(a)
+    # Taking the mean off first keeps large values from costing digits; it is added back by the constraint.
+    mean = z.mean()
+    return z - (inverse[:n, :n] @ (z - mean)) / np.diag(inverse)[:n]
+
+
+def cross_validate(points: DataFrame, variogram: Variogram = DEFAULT_VARIOGRAM) -> DataFrame:
+    """Each point's estimate from all other points of its surface: the columns of ``points`` and ``estimate``.
+
+    Surfaces of a single point give no row.  One group holds one surface's points.  After
+    thinning these are bounded by the area over the square of the thinning radius, not by
+    the size of the network.
+    """
+    sill, rng, nugget = _params(variogram)
+
+    def estimate(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) < 2:
+            return pdf.iloc[:0].assign(estimate=np.zeros(0))
+        return pdf.assign(estimate=left_out_estimates(pdf[["lon", "lat"]].to_numpy(float), pdf["value"].to_numpy(float), sill, rng, nugget))
+
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in points.dtypes)
+    return points.groupBy("surface").applyInPandas(estimate, f"{schema}, estimate double")
+
+
 SURFACE_SCHEMA = "surface string, region string, ix int, iy int, lon double, lat double, value double"
 
 
@@ -432,32 +468,35 @@ def neighbourhood_weights(points: DataFrame, surfaces: DataFrame, tiles: DataFra
     at = _blocks(placed.select("surface", "lon", "lat", "value", "px", "py"), depth, tile)
 
     crowded = (_around(at.groupBy(*block).agg(F.count("*").alias("n"))).groupBy(*block).agg(F.sum("n").alias("n"))
-               .filter((F.col("n") > most) & (F.col("level") < depth)).select(*block, F.lit(1).alias("crowded")))
+               .filter(F.col("n") > most).select(*block, F.lit(1).alias("crowded")))
     # The blocks around a block lie within those around its parent, so crowded levels come first.
     up = F.pow(F.lit(2), F.lit(depth) - F.col("level"))
     chain = (tiles.join(known, "region").withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(depth))))
              .withColumn("bx", F.floor(F.col("tx") / up).cast("int")).withColumn("by", F.floor(F.col("ty") / up).cast("int")))
     leaf_of = (chain.join(crowded, block, "left").groupBy("region", "tx", "ty", "surface")
-               .agg(F.count("crowded").cast("int").alias("level"))
+               .agg(F.count(F.when(F.col("level") < depth, F.col("crowded"))).cast("int").alias("level"),
+                    F.count(F.when(F.col("level") == depth, F.col("crowded"))).cast("int").alias("dense"))
                .withColumn("bx", F.floor(F.col("tx") / up).cast("int")).withColumn("by", F.floor(F.col("ty") / up).cast("int")))
 
-    # All points of a block, and one for each part of it: a half of its side, or an eighth of a tile's.
+    # All points of a block, and one for each part of it: a half of its side, or an eighth of a tile's
+    # where more than ``most`` lie around even a tile.
     def one_per(part: float, rows: DataFrame) -> DataFrame:
         cut = F.col("side") / part
         return (rows.groupBy(*block, F.floor(F.col("px") / cut), F.floor(F.col("py") / cut))
                 .agg(F.min(F.struct("lon", "lat", "value")).alias("p")).select(*block, "p.*"))
 
-    own = at.filter(F.col("level") < depth).select(*block, "lon", "lat", "value").unionByName(
-        one_per(8, at.filter(F.col("level") == depth)))
-    stock = own.withColumn("own", F.lit(True)).unionByName(one_per(2, at).withColumn("own", F.lit(False)))
-    leaf = F.struct("level", "bx", "by")
+    stock = (at.select(*block, "lon", "lat", "value").withColumn("part", F.lit("all"))
+             .unionByName(one_per(8, at.filter(F.col("level") == depth)).withColumn("part", F.lit("eighths")))
+             .unionByName(one_per(2, at).withColumn("part", F.lit("halves"))))
+    leaf = F.struct("level", "bx", "by", "dense")
     rise = F.pow(F.lit(2), F.col("leaf.level") - F.col("level"))
     wanted = _around(leaf_of.select("surface", leaf.alias("leaf")).distinct()
                      .withColumn("level", F.explode(F.sequence(F.lit(0), F.col("leaf.level"))))
                      .withColumn("bx", F.floor(F.col("leaf.bx") / rise).cast("int"))
                      .withColumn("by", F.floor(F.col("leaf.by") / rise).cast("int"))
-                     .withColumn("own", F.col("level") == F.col("leaf.level")))
-    chosen = wanted.join(stock, [*block, "own"]).select("surface", "leaf.*", "lon", "lat", "value").distinct()
+                     .withColumn("part", F.when(F.col("level") < F.col("leaf.level"), "halves")
+                                 .when(F.col("leaf.dense") > 0, "eighths").otherwise("all")))
+    chosen = wanted.join(stock, [*block, "part"]).select("surface", "leaf.*", "lon", "lat", "value").drop("dense").distinct()
 
     def solve(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         xy = pdf[["lon", "lat"]].to_numpy(dtype=float)
@@ -486,7 +525,8 @@ def tiled_krige(points: DataFrame, surfaces: DataFrame, cells: DataFrame,
     The grid is halved into blocks until a block and the eight around it hold at most
     ``most`` points, or it is one tile.  Each block is fitted once, with those points and,
     from farther away, one point for each part of the larger blocks around it, so far
-    regions count with fewer points.  A solve therefore has a fixed largest size however
+    regions count with fewer points.  Only where more than ``most`` points lie around a
+    single tile are they thinned too.  A solve therefore has a fixed largest size however
     large the network is, and a network of up to ``most`` points is fitted exactly.
     """
     depth = max(0, int(np.ceil(np.log2(max(max(g.nx, g.ny) for g in grids) / tile))))
@@ -496,6 +536,102 @@ def tiled_krige(points: DataFrame, surfaces: DataFrame, cells: DataFrame,
     return _evaluate_tiles(tiled, weights, variogram)
 
 
+# ---------------------------------------------------------------------------
+# Nearest sites
+# ---------------------------------------------------------------------------
+
+# Distances that differ by less than this tie.
+TIE = 1e-9
+# Side of the cells that sites are gathered in, in degrees.
+SITE_CELL = 0.25
+
+
+def cells_in_reach(tiles: np.ndarray, cells: np.ndarray, side: float) -> list[np.ndarray]:
+    """For each tile (west, south, east, north), the numbers of the cells that can hold the nearest site of one of its nodes.
+
+    Every cell holds a site, so a node is never farther from its nearest site than from the
+    far corner of any cell.
+    """
+    low, high = cells * side, (cells + 1) * side
+    out = []
+    for west, south, east, north in tiles:
+        near = np.hypot(np.maximum(0, np.maximum(low[:, 0] - east, west - high[:, 0])), np.maximum(0, np.maximum(low[:, 1] - north, south - high[:, 1])))
+        far = np.hypot(np.maximum(high[:, 0] - west, east - low[:, 0]), np.maximum(high[:, 1] - south, north - low[:, 1]))
+        out.append(np.flatnonzero(near <= far.min() + 2 * TIE))
+    return out
+
+
+def nearest_of(nodes: np.ndarray, sites: np.ndarray, block: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each node's nearest site and its distance; of tied sites the first.
+
+    Nodes come in blocks of neighbours, and a block is compared only with sites that can
+    be nearest to one of it.
+    """
+    found, distance = np.zeros(len(nodes), int), np.zeros(len(nodes))
+    for at in range(0, len(nodes), block):
+        own = nodes[at:at + block]
+        middle = (own.min(0) + own.max(0)) / 2
+        reach = np.hypot(*(own - middle).T).max()
+        there = np.hypot(*(sites - middle).T)
+        near = np.flatnonzero(there <= there.min() + 2 * reach + 2 * TIE)
+        d = np.hypot(own[:, None, 0] - sites[None, near, 0], own[:, None, 1] - sites[None, near, 1])
+        first = (d < d.min(1, keepdims=True) + TIE).argmax(1)
+        found[at:at + block], distance[at:at + block] = near[first], d[np.arange(len(own)), first]
+    return found, distance
+
+
+def nearest_sites(sites: DataFrame, keys: Sequence[str], grids: Sequence[Grid] = GRIDS, tile: int = TILE_NODES) -> DataFrame:
+    """Every node of the full grids with its nearest site: ``region, ix, iy, lon, lat, keys..., distance``.
+
+    ``sites`` has ``lon, lat`` and string ``keys``, which decide ties, lowest first.  Without
+    any site the keys and the distance are null.  Sites are gathered in cells of
+    ``SITE_CELL`` degrees; each tile meets the sites of those cells only that can matter to
+    it.  The list of occupied cells passes through the driver and has at most about a
+    million rows, however many sites there are.
+    """
+    spark = sites.sparkSession
+    cell = sites.select(*keys, "lon", "lat").dropna(subset=["lon", "lat"]).withColumn(
+        "cx", F.floor(F.col("lon") / SITE_CELL)).withColumn("cy", F.floor(F.col("lat") / SITE_CELL))
+    occupied = np.array([tuple(r) for r in cell.select("cx", "cy").distinct().collect()], dtype=np.int64).reshape(-1, 2)
+    if not len(occupied):
+        nodes = make_grid(spark, grids[0])
+        for grid in grids[1:]:
+            nodes = nodes.unionByName(make_grid(spark, grid))
+        return nodes.select("*", *[F.lit(None).cast("string").alias(k) for k in keys], F.lit(None).cast("double").alias("distance"))
+
+    tiles = [(g.region, tx, ty) for g in grids for tx in range(-(-g.nx // tile)) for ty in range(-(-g.ny // tile))]
+    known = {g.region: (g.lon0, g.lon1, g.lat0, g.lat1, g.nx, g.ny) for g in grids}
+
+    def axis(start: float, end: float, n: int, t: int) -> tuple[np.ndarray, np.ndarray]:
+        i = np.arange(t * tile, min(n, (t + 1) * tile))
+        return i, start + i * (end - start) / (n - 1)
+
+    spans = []
+    for region, tx, ty in tiles:
+        lon0, lon1, lat0, lat1, nx, ny = known[region]
+        x, y = axis(lon0, lon1, nx, tx)[1], axis(lat0, lat1, ny, ty)[1]
+        spans.append((x[0], y[0], x[-1], y[-1]))
+    reach = pd.DataFrame([(*t, *occupied[c]) for t, near in zip(tiles, cells_in_reach(np.array(spans), occupied, SITE_CELL)) for c in near.tolist()],
+                         columns=["region", "tx", "ty", "cx", "cy"])
+
+    def place(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        region, tx, ty = key
+        lon0, lon1, lat0, lat1, nx, ny = known[region]
+        (ix, lon), (iy, lat) = axis(lon0, lon1, nx, tx), axis(lat0, lat1, ny, ty)
+        pdf = pdf.sort_values(list(keys), na_position="first", ignore_index=True)
+        nodes = np.column_stack([np.tile(lon, len(lat)), np.repeat(lat, len(lon))])
+        site, distance = nearest_of(nodes, pdf[["lon", "lat"]].to_numpy(float))
+        out = pd.DataFrame({"region": region, "ix": np.tile(ix, len(iy)), "iy": np.repeat(iy, len(ix)), "lon": nodes[:, 0], "lat": nodes[:, 1]})
+        for k in keys:
+            out[k] = pdf[k].to_numpy(object)[site]
+        return out.assign(distance=distance)
+
+    kinds = ", ".join(f"{k} string" for k in keys)
+    pairs = spark.createDataFrame(reach, "region string, tx int, ty int, cx long, cy long")
+    return cell.join(pairs, ["cx", "cy"]).groupBy("region", "tx", "ty").applyInPandas(
+        place, f"region string, ix int, iy int, lon double, lat double, {kinds}, distance double")
+
+
 # ---------------------------------------------------------------------------
 # Normalisation
 # ---------------------------------------------------------------------------
@@ -519,5 +655,5 @@ __all__ = [
     "grids_frame", "make_grid", "polygon_edges", "ring_intervals", "interval_nodes", "mask_to_polygons",
     "land_cells", "points_in_polygons", "thin_points", "variogram_values", "solve_weights", "predict",
     "kriging_weights", "krige_cells", "krige", "neighbourhood_weights",
-    "tiled_krige", "normalize_surface",
+    "tiled_krige", "cross_validate", "nearest_sites", "normalize_surface",
 ]

@@ -9,22 +9,25 @@ grouped by the roster keys, so the number of jobs does not grow with the roster.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, fields
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.rounding import rounded_mean, to_tenths
-from ..model import FIRST_YEAR, FULL_RECORD, LAST_YEAR, MEASURES
+from ..functions.rounding import rounded_mean, rounded_place, to_tenths
+from ..model import FIRST_YEAR, FULL_RECORD, LAST_YEAR, MEASURES, STUDY_YEAR
 from ..operators import trends
-from ..operators.clean import CARD_COLUMNS, union_sources
-from ..operators.filters import complete_cases
-from ..operators.rankings import top_trend_changes
+from ..operators.clean import CARD_COLUMNS, station_cards, union_sources
+from ..operators.filters import complete_cases, in_period
+from ..operators.rankings import rank_top
 from ..operators.series import measure_value, roster_yearly, select_roster, yearly_aggregates
-from ..sources.sinks import materialize, publish
+from ..session import fresh_path, output_root
+from ..sources.sinks import materialize, publish, read_result, write_result
 from ..sources.tables import read_table
 from .common import observations, stations
 from .sql import roster_yearly as roster_yearly_sql
 from .sql import rounded_mean as rounded_mean_sql
-from .sql import tenths, with_clean
+from .sql import tenths, with_clean, yearly_long
 
 
 def _roster(spark: SparkSession, data_dir: str, role: str | None = None,
@@ -44,6 +47,20 @@ def roster_station_cards(roster: DataFrame, clean_stations: DataFrame) -> DataFr
             .select("measure", "roster_state", "role", *CARD_COLUMNS))
 
 
+def entry_cards(roster: DataFrame, clean_stations: DataFrame) -> DataFrame:
+    """One card per roster entry: ``measure, roster_state, role`` and the card.
+
+    A code that several cards share takes the card of the entry's own province.  Entries
+    without such a card are left out.
+    """
+    own = F.col("state").eqNullSafe(F.col("roster_state"))
+    keys = ["measure", "roster_state", "role"]
+    # An entry has as many cards as its code has stations.
+    found = roster_station_cards(roster, clean_stations).distinct().groupBy(*keys).agg(
+        F.count("*").alias("n"), F.min(F.struct((~own).alias("other"), *CARD_COLUMNS)).alias("card"))
+    return found.filter("n = 1 OR NOT card.other").select(*keys, "card.*").drop("other")
+
+
 def roster_daily(obs: DataFrame, roster: DataFrame) -> DataFrame:
     """Daily value of each roster entry's measure within its period, rounded to one place."""
     tagged = select_roster(obs, roster.withColumnRenamed("state", "roster_state"))
@@ -84,14 +101,15 @@ def evolution_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(fit, "evolution_trends", partition_by=["measure", "roster_state"])
 
 
-def evolution_changes(obs: DataFrame, roster: DataFrame, clean_stations: DataFrame, n: int = 5,
-                      fit: DataFrame | None = None) -> DataFrame:
+def ranked_changes(obs: DataFrame, roster: DataFrame, clean_stations: DataFrame, n: int = 5,
+                   fit: DataFrame | None = None) -> DataFrame:
     """The largest and smallest fitted changes per measure among the long-record roster stations.
 
     Each entry is fitted on its own roster period, but the change always spans the
-    full record and the baseline is the station's mean over the full record.
-    Returns ``measure, direction, top, roster_state`` and the card with
-    ``inc, inc_perc, baseline`` rounded to one place.
+    full record and the baseline is the station's mean over the full record.  Each entry
+    has one card (see :func:`entry_cards`) and so takes one rank.  Returns ``measure,
+    direction, top, roster_state`` and the card with ``inc, inc_perc, baseline`` rounded
+    to one place.
     """
     keys = ("measure", "roster_state", "station_id")
     if fit is None:
@@ -105,14 +123,61 @@ def evolution_changes(obs: DataFrame, roster: DataFrame, clean_stations: DataFra
                .select(*keys, inc.alias("inc"),
                        F.when(F.col("baseline") != 0, inc * 100.0 / F.col("baseline")).alias("inc_perc"),
                        "baseline"))
-    out = []
-    for direction, highest in (("highest", True), ("lowest", False)):
-        ranked = top_trend_changes(changes, clean_stations, n=n, highest=highest, within=("measure",),
-                                   carry=("roster_state",))
-        out.append(ranked.withColumn("direction", F.lit(direction)))
-    both = out[0].unionByName(out[1])
-    return both.select("measure", "direction", "top", "roster_state", *CARD_COLUMNS, "inc", "inc_perc",
-                       "baseline")
+    rounded = changes.select(*keys, *[rounded_place(F.col(c)).alias(c) for c in ("inc", "inc_perc", "baseline")])
+    cards = entry_cards(roster.filter(F.col("role") == "global"), clean_stations).drop("role")
+    carded = rounded.join(cards, list(keys))
+    ties = [F.col("station_id").asc(), F.col("roster_state").asc()]
+    high, low = (rank_top(carded, [order, *ties], n, within=["measure"]) for order in (F.col("inc").desc(), F.col("inc").asc()))
+    both = high.withColumn("direction", F.lit("highest")).unionByName(low.withColumn("direction", F.lit("lowest")))
+    return both.select("measure", "direction", "top", "roster_state", *CARD_COLUMNS, "inc", "inc_perc", "baseline")
+
+
+@dataclass(frozen=True)
+class EvolutionPaths:
+    """Where the parts of the evolution study are written."""
+
+    cards: str
+    daily: str
+    yearly: str
+    trends: str
+    changes: str
+
+    @staticmethod
+    def under(root: str) -> "EvolutionPaths":
+        """One folder per part under ``root``."""
+        return EvolutionPaths(*[f"{root.rstrip('/')}/{f.name}" for f in fields(EvolutionPaths)])
+
+
+def write_evolution(spark: SparkSession, data_dir: str, paths: EvolutionPaths) -> None:
+    """Write all parts of the evolution study under ``paths``, each partitioned by measure.
+
+    The parts are the entries' cards, the recent stations' days, the long-record stations'
+    years, their trends and the ranked changes.  None of the folders may exist yet.
+    """
+    obs, roster, clean = observations(spark, data_dir), _roster(spark, data_dir), stations(spark, data_dir)
+    keys = ("measure", "roster_state", "station_id")
+    long_record = roster.filter(F.col("role") == "global")
+
+    def write(df: DataFrame, path: str) -> DataFrame:
+        return read_result(df, write_result(df, path, ["measure"], compact=False))
+
+    write(entry_cards(roster, clean), paths.cards)
+    write(roster_daily(obs, roster.filter(F.col("role") == "latest")), paths.daily)
+    # Later parts read the written ones.
+    yearly = write(roster_yearly(obs, long_record, MEASURES).select(*keys, "year", "value", "value_exact"), paths.yearly)
+    fit = write(trends.station_trends(yearly, keys=keys), paths.trends)
+    write(ranked_changes(obs, long_record, clean, fit=fit), paths.changes)
+
+
+def evolution_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked fitted changes of the long-record roster stations, after writing all parts of the study.
+
+    The parts lie in ``cards``, ``daily``, ``yearly``, ``trends`` and ``changes`` beside the
+    returned table's files; :func:`write_evolution` takes other paths.
+    """
+    paths = EvolutionPaths.under(fresh_path(output_root(spark), "evolution"))
+    write_evolution(spark, data_dir, paths)
+    return spark.read.parquet(paths.changes).select("measure", "direction", "top", "roster_state", *CARD_COLUMNS, "inc", "inc_perc", "baseline")
 
 
 def evolution_parts(obs: DataFrame, roster: DataFrame, clean_stations: DataFrame) -> DataFrame:
@@ -128,11 +193,11 @@ def evolution_parts(obs: DataFrame, roster: DataFrame, clean_stations: DataFrame
     yearly = materialize(roster_yearly(obs, long_record, MEASURES), "evolution_yearly")
     fit = materialize(trends.station_trends(yearly, keys=keys), "evolution_trends")
     parts = {
-        "card": roster_station_cards(roster, clean_stations),
+        "card": entry_cards(roster, clean_stations),
         "daily": roster_daily(obs, roster.filter(F.col("role") == "latest")),
         "yearly": yearly.select(*keys, "year", "value"),
         "trend": fit.select(*keys, "beta_1", "beta_0"),
-        "change": evolution_changes(obs, long_record, clean_stations, fit=fit),
+        "change": ranked_changes(obs, long_record, clean_stations, fit=fit),
     }
     tagged = [df.withColumn("part", F.lit(part)) for part, df in parts.items()]
     return union_sources(*tagged).select(
@@ -197,7 +262,7 @@ def paired_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     obs = observations(spark, data_dir)
     roster = _roster(spark, data_dir, measure="press")
-    cards = roster_station_cards(roster, stations(spark, data_dir)).drop("measure")
+    cards = entry_cards(roster, stations(spark, data_dir)).drop("measure")
     daily = paired_daily_series(obs, roster.filter(F.col("role") == "latest")).select(
         F.lit("daily").alias("series"), F.lit("latest").alias("role"), "roster_state", "station_id", "date",
         F.year("date").alias("year"), F.col("prec_daily_sum").alias("prec"),
@@ -211,6 +276,37 @@ def paired_study(spark: SparkSession, data_dir: str) -> DataFrame:
                    "paired_study", partition_by=["roster_state"], compact=False)
 
 
+def select_stations(obs: DataFrame, clean_stations: DataFrame) -> DataFrame:
+    """The station with the most days per measure, province and role: ``measure, state, role, station_id, start_date, end_date, days``.
+
+    'global' looks at the full record and 'latest' at the study year.  The roster studies
+    look stations up by their code alone, so codes that several cards share are no
+    candidates; neither are stations without a province.  Copies of a day count once, and
+    equal counts go to the smallest code.
+    """
+    cards = station_cards(clean_stations).groupBy("station_id").agg(F.count("*").alias("n"), F.max("state").alias("state")).filter(
+        "n = 1 AND state IS NOT NULL").drop("n")
+    days = in_period(obs, FULL_RECORD).groupBy("station_id", "date").agg(
+        *[F.bool_or(F.col(m.column).isNotNull()).alias(m.label) for m in MEASURES])
+    roles = {"global": F.lit(True), "latest": F.year("date") == STUDY_YEAR}
+    choices = [(m.label, role, F.when(inside & F.col(m.label), F.col("date"))) for m in MEASURES for role, inside in roles.items()]
+    spans = days.groupBy("station_id").agg(*[F.struct(F.min(d).alias("start_date"), F.max(d).alias("end_date"), F.count(d).alias("days"))
+                                             .alias(f"{label}__{role}") for label, role, d in choices])
+    entries = F.array(*[F.struct(F.lit(label).alias("measure"), F.lit(role).alias("role"), F.col(f"{label}__{role}").alias("span"))
+                        for label, role, _ in choices])
+    found = (spans.select("station_id", F.explode(entries).alias("e")).select("station_id", "e.measure", "e.role", "e.span.*")
+             .filter("days > 0").join(cards, "station_id"))
+    best = rank_top(found, [F.col("days").desc(), F.col("station_id").asc()], 1, within=["measure", "state", "role"])
+    return best.select("measure", "state", "role", "station_id", "start_date", "end_date", "days")
+
+
+def roster_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A roster chosen from the records; also written in the layout that the roster studies read."""
+    chosen = materialize(select_stations(observations(spark, data_dir), stations(spark, data_dir)), "roster_selection")
+    publish(chosen.drop("days"), "province_roster")
+    return chosen
+
+
 # Cards of every roster entry's station.
 EVOLUTION_STATION_CARDS_SQL = with_clean("""
 SELECT r.measure, r.state AS roster_state, r.role, s.station_id, s.station_name, s.state, s.lat_dms, s.long_dms,
@@ -255,3 +351,37 @@ SELECT roster_state, station_id, CAST(year(date) AS INTEGER) AS year,
        {rounded_mean_sql(f"sum({tenths('press_max')})", 'count(*)')} AS press_yearly_avg
 FROM ({_PAIRED.format(role='global')})
 GROUP BY roster_state, station_id, year(date)""")
+
+
+def _place(x: str) -> str:
+    return f"(sign({x}) * floor(abs({x}) * 10 + 0.5 + 1e-5) / 10.0::DOUBLE + 0.0::DOUBLE)"
+
+
+# Ranked fitted changes of the long-record stations, each entry with one card.
+EVOLUTION_CHANGES_SQL = with_clean(f""", ry AS ({roster_yearly_sql('global')}), yearly AS ({yearly_long()}),
+fit AS (SELECT measure, roster_state, station_id, 51 * regr_slope(value_exact, year) AS inc FROM ry GROUP BY ALL HAVING count(*) >= 2),
+base AS (SELECT station_id, measure, CAST(avg(CAST(value_exact AS DECIMAL(30,12))) AS DOUBLE) AS baseline
+         FROM yearly WHERE year BETWEEN 1973 AND 2024 GROUP BY ALL),
+cards AS (SELECT DISTINCT station_id, station_name, state, lat_dms, long_dms, altitude FROM stations),
+entries AS (SELECT f.measure, f.roster_state, c.*, {_place('f.inc')} AS inc,
+                   CASE WHEN b.baseline <> 0 THEN {_place('(100 * f.inc / b.baseline)')} END AS inc_perc, {_place('b.baseline')} AS baseline
+            FROM fit f JOIN base b ON f.station_id = b.station_id AND f.measure = b.measure JOIN cards c ON c.station_id = f.station_id
+            WHERE c.state = f.roster_state OR (SELECT count(*) FROM cards d WHERE d.station_id = c.station_id) = 1)
+SELECT measure, direction, top, roster_state, station_id, station_name, state, lat_dms, long_dms, altitude, inc, inc_perc, baseline FROM (
+  SELECT 'highest' AS direction, *, row_number() OVER (PARTITION BY measure ORDER BY inc DESC, station_id, roster_state) AS top FROM entries
+  UNION ALL
+  SELECT 'lowest' AS direction, *, row_number() OVER (PARTITION BY measure ORDER BY inc, station_id, roster_state) AS top FROM entries)
+WHERE top <= 5""")
+
+_REPORTED = "\nUNION\n".join(f"SELECT station_id, '{m.label}' AS measure, date FROM obs WHERE {m.column} IS NOT NULL" for m in MEASURES)
+
+# The station with the most days per measure, province and role.
+ROSTER_SELECTION_SQL = with_clean(f""", cards AS (SELECT DISTINCT station_id, station_name, state, lat_dms, long_dms, altitude FROM stations),
+single AS (SELECT station_id, any_value(state) AS state FROM cards GROUP BY station_id HAVING count(*) = 1 AND any_value(state) IS NOT NULL),
+days AS ({_REPORTED}),
+roles AS (SELECT *, 'global' AS role FROM days WHERE year(date) BETWEEN 1973 AND 2024
+          UNION ALL SELECT *, 'latest' FROM days WHERE year(date) = 2024),
+spans AS (SELECT measure, state, role, station_id, min(date) AS start_date, max(date) AS end_date, count(*) AS days
+          FROM roles JOIN single USING (station_id) GROUP BY ALL)
+SELECT * EXCLUDE (r) FROM (SELECT *, row_number() OVER (PARTITION BY measure, state, role ORDER BY days DESC, station_id) AS r FROM spans)
+WHERE r = 1""")

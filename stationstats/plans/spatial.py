@@ -105,6 +105,20 @@ def surface_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(table, "surface_study", partition_by=["measure", "region"], compact=False)
 
 
+def surface_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point of the 2024 surfaces with the value that all other points of its surface predict there."""
+    points = kept_points(observations(spark, data_dir), stations(spark, data_dir))
+    return spatial.cross_validate(points).select("measure", "region", "station_id", "state", "value", "estimate")
+
+
+def map_grid_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of the full map grids with the nearest station that reported in 2024, to show where surfaces rest on little."""
+    clean = stations(spark, data_dir)
+    reported = in_period(observations(spark, data_dir), Period.year(STUDY_YEAR)).select("station_id", "state").distinct()
+    cards = clean.select("station_id", "state", F.col("long_dec").alias("lon"), F.col("lat_dec").alias("lat"))
+    return spatial.nearest_sites(with_station(per_station(reported, clean, totals=[F.count("*").alias("n")]), cards), ["station_id", "state"])
+
+
 def surface_tiled_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same surfaces for networks too large for one solve, fitted per block of the grid (approximate)."""
     table = surface_table(observations(spark, data_dir), stations(spark, data_dir),
@@ -117,6 +131,22 @@ def thinned_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_points(observations(spark, data_dir), stations(spark, data_dir)).drop("state")
 
 
+# The nearest station of every node, by comparing it with all of them.
+MAP_GRID_SUPPORT_SQL = with_separate_stations(f""", sites AS (
+  SELECT DISTINCT station_id, state, long_dec AS lon, lat_dec AS lat FROM stations WHERE long_dec IS NOT NULL AND lat_dec IS NOT NULL
+    AND station_id IN (SELECT station_id FROM obs WHERE year(date) = {STUDY_YEAR})),
+ranked AS (SELECT *, row_number() OVER (ORDER BY split_part(station_id, '@', 1), state NULLS FIRST) AS r FROM sites),
+nodes AS ({" UNION ALL ".join(
+    f"SELECT '{g.region}' AS region, CAST(x.i AS INTEGER) AS ix, CAST(y.i AS INTEGER) AS iy, "
+    f"{g.lon0!r} + x.i * ({g.lon1!r}::DOUBLE - {g.lon0!r}) / {g.nx - 1} AS lon, {g.lat0!r} + y.i * ({g.lat1!r}::DOUBLE - {g.lat0!r}) / {g.ny - 1} AS lat "
+    f"FROM range({g.nx}) x(i), range({g.ny}) y(i)" for g in GRIDS)}),
+near AS (SELECT region, ix, iy, any_value(n.lon) AS lon, any_value(n.lat) AS lat,
+                arg_min(r, CAST(round(sqrt((n.lon - s.lon) ** 2 + (n.lat - s.lat) ** 2) * 1e9) AS BIGINT) * 1000000 + r) AS r
+         FROM nodes n, ranked s GROUP BY region, ix, iy)
+SELECT region, ix, iy, near.lon, near.lat, station_id, state, sqrt((near.lon - s.lon) ** 2 + (near.lat - s.lat) ** 2) AS distance
+FROM near JOIN ranked s ON near.r = s.r""")
+
+
 # Each station's containing polygon, by counting edge crossings east of it.
 STATIONS_IN_BOUNDARIES_SQL = f"""
 WITH stations AS ({CLEAN_STATIONS_SELECT}),
