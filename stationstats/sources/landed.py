@@ -135,16 +135,16 @@ def landed_rejects(files: DataFrame, field_specs: DataFrame) -> DataFrame:
             .select("file_id", "path", F.col("record_index").cast("int").alias("record_index"), "reason"))
 
 
-def checked_records(files: DataFrame, fields: Sequence[str], required: Sequence[str]) -> DataFrame:
+def checked_records(files: DataFrame, fields: Sequence[str], required: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """All records of files sharing one metadata, accepted and rejected.
 
-    Returns ``file_id, path, record_index, reason`` and one text column per field;
+    Returns ``file_id, path, record_index, reason``, the file columns in ``keep`` and one text column per field;
     :func:`accepted` and :func:`rejected` split them.
     """
     allowed = F.array(*[F.lit(f) for f in fields]) if fields else F.array().cast("array<string>")
     req = F.array(*[F.lit(f) for f in required]) if required else F.array().cast("array<string>")
     return check_records(explode_records(files), allowed, req).select(
-        "file_id", "path", F.col("record_index").cast("int").alias("record_index"), "reason",
+        "file_id", "path", F.col("record_index").cast("int").alias("record_index"), "reason", *keep,
         *[entry_value(F.col("entries"), f).alias(f) for f in fields])
 
 
