@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..model import STUDY_YEAR
 from ..operators.clean import CARD_COLUMNS
@@ -45,10 +46,14 @@ def climograph_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card and 2024 climograph of each climate-roster station in one table.
 
     One row per roster station and month, with the card and roster tags repeated;
-    a roster station without 2024 data keeps one row with null month values.
+    a roster station without 2024 data keeps one row with null month values.  A code that
+    several cards share has the first of them, by province.
     """
     roster = read_table(spark, data_dir, "climate_roster")
-    cards = roster_cards(roster, stations(spark, data_dir), ["climate_group", "climate", "location"])
+    tags = ["climate_group", "climate", "location"]
+    first = F.min(F.struct("state", *[c for c in CARD_COLUMNS if c != "state"])).alias("card")
+    cards = roster_cards(roster, stations(spark, data_dir), tags).groupBy(*tags, "station_id").agg(first).select(
+        *tags, *[F.col(f"card.{c}") for c in CARD_COLUMNS])
     months = climograph(observations(spark, data_dir), STUDY_YEAR, ids=roster)
     joined = cards.join(months, "station_id", "left")
     return publish(joined.select(*cards.columns, "month", "temp_monthly_avg", "prec_monthly_sum"),

@@ -253,16 +253,14 @@ def paired_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(yearly, "paired_yearly", partition_by=["roster_state"])
 
 
-def paired_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precipitation and pressure side by side per province, with the cards of both stations.
+def paired_table(obs: DataFrame, roster: DataFrame, clean_stations: DataFrame) -> DataFrame:
+    """Precipitation and pressure side by side per province, with the card of each entry's station.
 
-    One table: ``series`` is 'daily' (recent station, one row per day) or 'yearly'
+    ``roster`` holds the pressure entries.  One table: ``series`` is 'daily' (recent station, one row per day) or 'yearly'
     (long-record station, one row per year, ``date`` null), followed by the station
     card and the two values.
     """
-    obs = observations(spark, data_dir)
-    roster = _roster(spark, data_dir, measure="press")
-    cards = entry_cards(roster, stations(spark, data_dir)).drop("measure")
+    cards = entry_cards(roster, clean_stations).drop("measure")
     daily = paired_daily_series(obs, roster.filter(F.col("role") == "latest")).select(
         F.lit("daily").alias("series"), F.lit("latest").alias("role"), "roster_state", "station_id", "date",
         F.year("date").alias("year"), F.col("prec_daily_sum").alias("prec"),
@@ -272,8 +270,13 @@ def paired_study(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("date").alias("date"), "year", F.col("prec_yearly_sum").alias("prec"),
         F.col("press_yearly_avg").alias("press"))
     both = daily.unionByName(yearly).join(cards, ["roster_state", "role", "station_id"], "left")
-    return publish(both.select("series", "roster_state", "role", *CARD_COLUMNS, "date", "year", "prec", "press"),
-                   "paired_study", partition_by=["roster_state"], compact=False)
+    return both.select("series", "roster_state", "role", *CARD_COLUMNS, "date", "year", "prec", "press")
+
+
+def paired_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paired series of every province, one folder each; see :func:`paired_table`."""
+    table = paired_table(observations(spark, data_dir), _roster(spark, data_dir, measure="press"), stations(spark, data_dir))
+    return publish(table, "paired_study", partition_by=["roster_state"], compact=False)
 
 
 def select_stations(obs: DataFrame, clean_stations: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck_frame
-from stationstats.plans import cleaning, climate, conditions, ingest, landed, network, rankings, roster, spatial, trends
+from stationstats.plans import (
+    cleaning, climate, conditions, ingest, landed, network, normals, rankings, records, roster, spatial, trends)
 
 CASES = [
     (cleaning.harmonize_secondary_daily, cleaning.HARMONIZE_SECONDARY_DAILY_SQL),
@@ -48,6 +49,15 @@ CASES = [
     (conditions.top_stations_by_conditions, conditions.TOP_STATIONS_BY_CONDITIONS_SQL),
     (rankings.top_trend_changes, rankings.TOP_TREND_CHANGES_SQL),
     (spatial.thinned_points, spatial.THINNED_POINTS_SQL),
+    (records.station_registry, records.STATION_REGISTRY_SQL),
+    (records.record_quality, records.RECORD_QUALITY_SQL),
+    (records.condition_spells, records.CONDITION_SPELLS_SQL),
+    (normals.monthly_anomalies, normals.MONTHLY_ANOMALIES_SQL),
+    (normals.national_anomalies, normals.NATIONAL_ANOMALIES_SQL),
+    (normals.rain_return_levels, normals.RAIN_RETURN_LEVELS_SQL),
+    (normals.climate_classes, normals.CLIMATE_CLASSES_SQL),
+    (roster.evolution_changes, roster.EVOLUTION_CHANGES_SQL),
+    (roster.roster_selection, roster.ROSTER_SELECTION_SQL),
 ]
 
 

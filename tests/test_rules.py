@@ -34,6 +34,8 @@ def test_rule_b_aliases(spark):
 
 def test_rule_c_integers(spark):
     assert _one(spark, ["667", "12.7", "x", "", None], P.parse_int) == [667, 12, None, None, None]
+    # Numbers with a type suffix and hexadecimal ones are no numbers here.
+    assert _one(spark, ["12d", "5f", "0x1p3", "7D", "1,5F"], P.parse_int) == [None] * 5
 
 
 def test_rule_d_decimals(spark):
@@ -67,8 +69,7 @@ def test_rule_i_secondary_decimals(spark):
 
 def test_rule_j_secondary_integers(spark):
     assert _one(spark, [55.5, 502.6], P.half_up_int_text, "double") == ["56", "503"]
-    assert _one(spark, [44.0, 355.0], lambda c: F.lpad(P.half_up_int_text(c / 10.0), 2, "0"), "double") == \
-        ["04", "36"]
+    assert _one(spark, [44.0, 355.0, 999.0, None], P.wind_dir_text, "double") == ["04", "36", "100", None]
 
 
 def test_rules_k_l_m_harmonised_records(spark):

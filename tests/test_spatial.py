@@ -156,3 +156,44 @@ def test_points_in_polygons(spark):
     pts = spark.createDataFrame([(3.0, 3.0), (1.5, 1.5), (5.0, 5.0)], "lon double, lat double")
     got = {(r.lon, r.lat): r.polygon_id for r in spatial.points_in_polygons(pts, b).collect()}
     assert got == {(3.0, 3.0): "sq", (1.5, 1.5): None, (5.0, 5.0): None}
+
+
+def test_left_out_estimates_equal_refitted_ones(spark):
+    rng = np.random.default_rng(4)
+    xy, z = rng.uniform(0, 5, (30, 2)), 1000 + rng.normal(size=30)
+    rows = [("s", str(i), float(x), float(y), float(v)) for i, ((x, y), v) in enumerate(zip(xy, z))] + [("lone", "a", 0.0, 0.0, 1.0)]
+    points = spark.createDataFrame([*rows, ("two", "a", 0.0, 0.0, 1.0), ("two", "b", 1.0, 0.0, 5.0)],
+                                   "surface string, station_id string, lon double, lat double, value double")
+    found = {(r.surface, r.station_id): r.estimate for r in spatial.cross_validate(points).collect()}
+    assert found[("two", "a")] == pytest.approx(5.0) and found[("two", "b")] == pytest.approx(1.0) and ("lone", "a") not in found
+    for i in range(30):
+        rest = np.arange(30) != i
+        weights, mean = spatial.solve_weights(xy[rest], z[rest], 10.0, 2.0, 0.1)
+        assert found[("s", str(i))] == pytest.approx(spatial.predict(xy[[i]], xy[rest], weights, mean, 10.0, 2.0, 0.1)[0], abs=1e-6)
+
+
+def test_nearest_sites_equal_a_full_comparison(spark):
+    grids = [Grid("unit", 0.0, 5.0, 0.0, 5.0, 23, 17), Grid("far", 20.0, 21.0, 3.0, 4.0, 5, 5)]
+    rng = np.random.default_rng(8)
+    # Sites crowded in one corner, and two that tie everywhere.
+    xy = [*rng.uniform(0, 1, (40, 2)).tolist(), *rng.uniform(-3, 9, (5, 2)).tolist(), [4.0, 4.0], [4.0, 4.0]]
+    sites = spark.createDataFrame([(f"s{i:02}", x, y) for i, (x, y) in enumerate(xy)] + [("none", None, 1.0)], "id string, lon double, lat double")
+    found = spatial.nearest_sites(sites, ["id"], grids, tile=6).collect()
+    assert len(found) == len({(r.region, r.ix, r.iy) for r in found}) == 23 * 17 + 25
+    for r in found:
+        distance = [np.hypot(r.lon - x, r.lat - y) for x, y in xy]
+        first = next(i for i, d in enumerate(distance) if d < min(distance) + 1e-9)
+        assert (r.id, r.distance) == (f"s{first:02}", pytest.approx(distance[first]))
+    none = spatial.nearest_sites(sites.limit(0), ["id"], grids)
+    assert none.count() == 23 * 17 + 25 and none.filter("id IS NOT NULL OR distance IS NOT NULL").count() == 0
+
+
+def test_tiles_with_few_points_around_keep_them_all(spark):
+    """Two points share an eighth of a tile; while few lie around, both are fitted, at any depth of blocks."""
+    grid = Grid("unit", 0.0, 7.0, 0.0, 7.0, 8, 8)
+    pts = spark.createDataFrame([("s", str(i), x, y, v) for i, (x, y, v) in enumerate(
+        [(0.0, 0.0, 1.0), (0.1, 0.0, 9.0), (0.0, 0.1, 4.0), (7.0, 7.0, 2.0), (6.0, 7.0, 3.0), (7.0, 6.0, 5.0)])],
+        "surface string, station_id string, lon double, lat double, value double")
+    surfaces = spark.createDataFrame([("s", "unit")], "surface string, region string")
+    est = {(r.ix, r.iy): r.value for r in spatial.tiled_krige(pts, surfaces, spatial.make_grid(spark, grid), grids=[grid], tile=2, most=5).collect()}
+    assert est[(0, 0)] == pytest.approx(1.0, abs=1e-6) and est[(7, 7)] == pytest.approx(2.0, abs=1e-6)
