@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rounding import rounded_aggregate, to_tenths
 from ..model import CANARY_GRID, CANARY_STATES, DEFAULT_VARIOGRAM, GRIDS, MAINLAND_GRID, MEASURES, STUDY_YEAR, \
-    THINNING_RADIUS, Period
+    THINNING_RADIUS, Grid, Period
 from ..operators import spatial
 from ..operators.filters import in_period
 from ..operators.series import per_station, with_station
@@ -77,9 +79,15 @@ def _surfaces(points: DataFrame) -> DataFrame:
     return points.select("surface", "measure", "region").dropDuplicates()
 
 
-def surface_table(obs: DataFrame, clean_stations: DataFrame, boundaries: DataFrame, tiled: bool = False) -> DataFrame:
+# Most points that one solve of the surface study takes; larger networks are fitted per block of the grid.
+EXACT_POINTS = 2000
+
+
+def surface_table(obs: DataFrame, clean_stations: DataFrame, boundaries: DataFrame, most: int = EXACT_POINTS,
+                  grids: Sequence[Grid] = GRIDS) -> DataFrame:
     """Thinned, kriged, land-masked and normalised surfaces of every measure and region.
 
+    Surfaces of up to ``most`` points are fitted exactly, and no solve takes more.
     Returns ``surface, measure, region, ix, iy, lon, lat, value, level``.
     """
     spark = obs.sparkSession
@@ -87,11 +95,8 @@ def surface_table(obs: DataFrame, clean_stations: DataFrame, boundaries: DataFra
     surfaces = _surfaces(points)
     # The land cells feed both the tiles and the tile list, and the estimates feed both
     # the per-surface extremes and the levels, so each is written once.
-    cells = materialize(spatial.land_cells(spark, boundaries, GRIDS), "land_cells")
-    if tiled:
-        est = spatial.tiled_krige(points, surfaces, cells, DEFAULT_VARIOGRAM, GRIDS)
-    else:
-        est = spatial.krige(points, surfaces, cells, DEFAULT_VARIOGRAM, GRIDS)
+    cells = materialize(spatial.land_cells(spark, boundaries, grids), "land_cells")
+    est = spatial.tiled_krige(points, surfaces, cells, DEFAULT_VARIOGRAM, grids, most=most)
     levels = spatial.normalize_surface(materialize(est, "surface_estimates"))
     columns = ["surface", "measure", "region", "ix", "iy", "lon", "lat", "value", "level"]
     return (levels.join(F.broadcast(surfaces.select("surface", "measure")), "surface", "inner")
@@ -120,9 +125,9 @@ def map_grid_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surface_tiled_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same surfaces for networks too large for one solve, fitted per block of the grid (approximate)."""
+    """The same surfaces from smaller solves, of at most 500 points, for very large networks (approximate beyond that)."""
     table = surface_table(observations(spark, data_dir), stations(spark, data_dir),
-                          read_table(spark, data_dir, "boundaries"), tiled=True)
+                          read_table(spark, data_dir, "boundaries"), most=500)
     return publish(table, "surface_tiled_approx", partition_by=["measure", "region"], compact=False)
 
 

@@ -8,10 +8,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from stationstats.model import MEASURES, Preset, Range
+from stationstats.model import MEASURES, Grid, Preset, Range
 from stationstats.operators import normals, records
 from stationstats.operators.clean import OBSERVATION_SCHEMA
 from stationstats.plans import roster
+from stationstats.plans.spatial import surface_table
 from stationstats.sources.tables import read_table
 from stationstats.streaming.current import CurrentPaths, read_current, update_current
 
@@ -98,6 +99,19 @@ def test_selected_roster_serves_the_studies(spark, small_dir):
     assert roster.roster_daily(obs, chosen.filter("role = 'latest'")).count() == len(MEASURES)
 
 
+def test_surfaces_fit_their_stations_on_land(spark):
+    """A square island of 2 by 2 degrees, made up, with three stations on grid nodes."""
+    sites = [("A", 0.0, 1.0, 10.0), ("B", 1.0, 1.0, 20.0), ("C", 1.0, 0.0, 30.0)]
+    obs = observed(spark, [{"date": day("2024-01-01"), "station_id": i, "state": "JAEN", "temp": t} for i, _, _, t in sites])
+    cards = spark.createDataFrame([(i, "N", "JAEN", None, None, 5, y, x) for i, x, y, _ in sites], f"{CARD}, lat_dec double, long_dec double")
+    island = spark.createDataFrame([("i", 0, [-0.5, 1.5, 1.5, -0.5], [-0.5, -0.5, 1.5, 1.5])], "polygon_id string, ring int, lon array<double>, lat array<double>")
+    grid = Grid("mainland", -1.0, 2.0, -1.0, 2.0, 4, 4)
+    cells = {(r.lon, r.lat): r for r in surface_table(obs, cards, island, grids=[grid]).collect()}
+    assert set(cells) == {(x, y) for x in (0.0, 1.0) for y in (0.0, 1.0)}
+    assert all(cells[x, y].value == pytest.approx(t) for _, x, y, t in sites)
+    assert (cells[0.0, 1.0].level, cells[1.0, 0.0].level) == (0, 255)
+
+
 def test_current_days_do_not_depend_on_the_order_of_files(spark, small_dir, tmp_path):
     """Invented files: a revision read before the day it revises, a tie, a copy, and a body no encoding can hold."""
     specs = read_table(spark, small_dir, "field_specs")
