@@ -11,6 +11,7 @@ thousands of documents share gives one link for each of them, never all pairs.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -27,6 +28,11 @@ from .frames import LOWER_ASCII, join_groups, map_rows, utf8
 SEED_WORDS = 6
 # Longer seeds: their words, and of how many in a row one is kept.  A shared run of 50 words has one of each.
 LONG_SEEDS = ((20, 20), (40, 11))
+SIZES = (SEED_WORDS, *(k for k, _ in LONG_SEEDS))
+# Seeds packed at a time, and bytes of text whose seeds make up a block of hashes.
+BATCH_SEEDS, BLOCK_BYTES = 1 << 20, 1 << 25
+# A seed that more rows of a batch hold is linked within the batch.
+COMMON = 32
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 # Words without a common seed after which a chain ends, and the cost of each such word.
@@ -88,10 +94,70 @@ def count_repeats(at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def all_seeds(words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Position, length and hash of the seeds of every length."""
-    for k, (at, hashes) in ((SEED_WORDS, short_seeds(words)), *((k, long_seeds(words, k, n)) for k, n in LONG_SEEDS)):
-        yield from zip(at.tolist(), [k] * len(at), count_repeats(at, hashes).view(np.int64).tolist())
+def all_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds of every length: their places (position times the number of lengths, plus the length's number) and hashes."""
+    found = [(SEED_WORDS, short_seeds(words)), *((k, long_seeds(words, k, n)) for k, n in LONG_SEEDS)]
+    return (np.concatenate([at * len(SIZES) + SIZES.index(k) for k, (at, _) in found]).astype(np.uint32),
+            np.concatenate([count_repeats(at, hashes) for _, (at, hashes) in found]))
+
+
+def first_holders(docs: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the rows by seed, document and place; for each row there the row that begins its seed, and the seed's number of rows."""
+    order = np.lexsort((places, docs, seeds))
+    fresh = np.flatnonzero(np.diff(seeds[order], prepend=~seeds[order[:1]]))
+    counts = np.diff(fresh, append=len(order))
+    return order, np.repeat(fresh, counts), np.repeat(counts, counts)
+
+
+def pack_seeds(docs: np.ndarray, places: np.ndarray, seeds: np.ndarray, blocks: int) -> Iterator[tuple]:
+    """One row per block of hashes for a batch of seeds: block, linked, docs, places, seeds.
+
+    Of a seed that very many rows of the batch hold, only the first goes on; the others are
+    linked to it here, as pairs of documents and of places.  However common a seed is, a
+    block then gets few rows of it from each batch.
+    """
+    order, first, counts = first_holders(docs, places, seeds)
+    docs, places, seeds = docs[order], places[order], seeds[order]
+    rest = (counts > COMMON) & (np.arange(len(order)) != first)
+    linked = np.flatnonzero(rest & (docs > docs[first]))
+    if len(linked):
+        pairs = np.stack([linked, first[linked]])
+        yield int(seeds[linked[0]] % blocks), True, docs[pairs].tobytes(), places[pairs].tobytes(), b""
+    docs, places, seeds = docs[~rest], places[~rest], seeds[~rest]
+    # Hashes are in order, and each block has a range of them.
+    ends = np.searchsorted(seeds, np.array([-(-(i << 64) // blocks) for i in range(1, blocks)], np.uint64))
+    for block, (a, b) in enumerate(zip([0, *ends.tolist()], [*ends.tolist(), len(seeds)])):
+        if a < b:
+            low = seeds[a:b]
+            # The range tells the leading bits; 48 others keep chance matches rare, and passages are compared word by word later.
+            yield (block, False, docs[a:b].tobytes(), places[a:b].tobytes(),
+                   (low >> np.uint64(16)).astype(np.uint32).tobytes() + low.astype(np.uint16).tobytes())
+
+
+def match_block(rows: list[tuple]) -> Iterator[tuple[int, int, bytes]]:
+    """The matches of one block of seeds, each row with the first document that has its seed: doc_id, other_id, places."""
+    docs, places, seeds, linked = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)], [np.zeros(0, np.uint64)], []
+    for done, own, at, packed in rows:
+        own, at = np.frombuffer(own, np.int64), np.frombuffer(at, np.uint32)
+        if done:
+            linked.append((own.reshape(2, -1), at.reshape(2, -1)))
+            continue
+        docs.append(own)
+        places.append(at)
+        seeds.append(np.frombuffer(packed, np.uint32, len(at)).astype(np.uint64) << np.uint64(16)
+                     | np.frombuffer(packed, np.uint16, offset=4 * len(at)))
+    own, at = np.concatenate(docs), np.concatenate(places)
+    order, first, _ = first_holders(own, at, np.concatenate(seeds))
+    own, at = own[order], at[order]
+    later = np.flatnonzero(own > own[first])
+    pairs = np.stack([later, first[later]])
+    both = np.concatenate([own[pairs], *(d for d, _ in linked)], 1)
+    where = np.ascontiguousarray(np.concatenate([at[pairs], *(a for _, a in linked)], 1).T)
+    order = np.lexsort(both[::-1])
+    both, where = both[:, order], where[order]
+    fresh = np.flatnonzero((np.diff(both, prepend=-1) != 0).any(0)) if len(order) else order
+    for a, b in zip(fresh.tolist(), [*fresh[1:].tolist(), len(order)]):
+        yield int(both[0, a]), int(both[1, a]), where[a:b].tobytes()
 
 
 def short_matches(x: int, y: int, size: int, k: int = SEED_WORDS) -> Iterator[tuple[int, int]]:
@@ -102,28 +168,96 @@ def short_matches(x: int, y: int, size: int, k: int = SEED_WORDS) -> Iterator[tu
         yield from ((x + i, y + i) for i in range(-x % k, size - k + 1, k))
 
 
+class Reach:
+    """The best value among places added so far that lie in a stretch of ``width`` words.
+
+    Places are cut into strips of that width.  Any stretch is the end of one strip and the
+    beginning of the next, and each strip has a Fenwick tree of maxima from either side.
+    """
+
+    def __init__(self, width: int):
+        self.width = width
+        self.strips: dict[tuple[int, bool], list[tuple[float, int]]] = {}
+
+    def add(self, y: int, value: tuple[float, int]) -> None:
+        strip, at = divmod(y, self.width)
+        for begins, i in ((True, at + 1), (False, self.width - at)):
+            tree = self.strips.setdefault((strip, begins), [NOTHING] * (self.width + 1))
+            while i <= self.width:
+                if value > tree[i]:
+                    tree[i] = value
+                i += i & -i
+
+    def best(self, last: int) -> tuple[float, int]:
+        """The best value of the ``width`` places up to ``last``."""
+        strip, at = divmod(last, self.width)
+        found = NOTHING
+        for key, i in (((strip, True), at + 1), ((strip - 1, False), self.width - at - 1)):
+            tree = self.strips.get(key)
+            while tree and i > 0:
+                if tree[i] > found:
+                    found = tree[i]
+                i -= i & -i
+        return found
+
+
+NOTHING = (float("-inf"), -1)
+
+
+def link(pairs: list[tuple[int, int]], k: int, gap_cost: float, max_gap: int) -> tuple[list[float], list[int]]:
+    """The score of the best chain that ends at each match, and the match before it there (or -1).
+
+    ``pairs`` are sorted.  A match goes on a run of equal words if it lies on one.  Else it
+    follows a match that ends before it in both documents, at most ``max_gap`` words back.
+    Here, too, matches are taken in strips: those of the strip before are added from its
+    end while this strip's matches ask in reverse, those of the same strip as they come.
+    """
+    width, scores, before = max_gap - k + 1, [0.0] * len(pairs), [-1] * len(pairs)
+    run: dict[int, int] = {}
+    runs = []
+    for i, (x, y) in enumerate(pairs):
+        j = run.get(x - y, -1)
+        runs.append(j if j >= 0 and x - pairs[j][0] <= k else -1)
+        run[x - y] = i
+    # Less the cost of all words up to a match, values of different matches compare at any later place.
+    value = lambda j: (scores[j] + gap_cost * sum(pairs[j]), -j)
+    begin = 0
+    while begin < len(pairs):
+        strip = (pairs[begin][0] - k) // width
+        end = bisect_left(pairs, ((strip + 1) * width + k,), begin)
+        asking = [i for i in range(begin, end) if runs[i] < 0]
+        found = {}
+        if asking:
+            far, j = Reach(width), bisect_left(pairs, (strip * width,)) - 1
+            for i in reversed(asking):
+                while j >= 0 and pairs[j][0] >= pairs[i][0] - max_gap:
+                    far.add(pairs[j][1], value(j))
+                    j -= 1
+                found[i] = far.best(pairs[i][1] - k)
+            near, j = Reach(width), bisect_left(pairs, (strip * width,))
+        for i in range(begin, end):
+            x, y = pairs[i]
+            if runs[i] >= 0:
+                scores[i], before[i] = scores[runs[i]] + x - pairs[runs[i]][0], runs[i]
+                continue
+            while pairs[j][0] <= x - k:
+                near.add(pairs[j][1], value(j))
+                j += 1
+            best, j_best = max(found[i], near.best(y - k))
+            linked = k + best - gap_cost * (x + y - 2 * k)
+            scores[i], before[i] = (linked, -j_best) if linked > k else (float(k), -1)
+        begin = end
+    return scores, before
+
+
 def chains(pairs: list[tuple[int, int]], k: int = SEED_WORDS, gap_cost: float = GAP_COST,
            max_gap: int = MAX_GAP) -> Iterator[list[tuple[int, int]]]:
-    """Split matches (position here, position there) into chains that rise in both.
+    """Split matches (position here, position there) into chains that rise in both, best first.
 
-    A match extends the best chain that ends at most ``max_gap`` words before it in both
-    documents, less the cost of the words between, or starts a new one.  Chains come best first.
+    A chain scores its words less the cost of the words between its matches (see :func:`link`).
     """
     pairs = sorted(set(pairs))
-    before, scores, oldest = [-1] * len(pairs), [], 0
-    for i, (x, y) in enumerate(pairs):
-        while x - pairs[oldest][0] > max_gap:
-            oldest += 1
-        score = float(k)
-        for j in range(i - 1, oldest - 1, -1):
-            dx, dy = x - pairs[j][0], y - pairs[j][1]
-            if dx > 0 and 0 < dy <= max_gap:
-                linked = scores[j] + min(k, dx, dy) - gap_cost * (max(0, dx - k) + max(0, dy - k))
-                if linked > score:
-                    before[i], score = j, linked
-                if dx == dy <= k:  # the same run of equal words goes on
-                    break
-        scores.append(score)
+    scores, before = link(pairs, k, gap_cost, max_gap)
     used = [False] * len(pairs)
     for i in sorted(range(len(pairs)), key=lambda i: -scores[i]):
         chain = []
@@ -227,25 +361,40 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text")).filter("doc_id IS NOT NULL")
 
+    size = source.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_BYTES)
+
     def cut(stream: Iterator[tuple]) -> Iterator[tuple]:
+        held: list[tuple] = []
+        n = 0
         for key, text in stream:
-            yield from ((key, *seed) for seed in all_seeds(word_hashes(text)))
-
-    found = materialize(map_rows(source, cut, "doc_id long, at int, size int, seed long"), "seeds")
-    firsts = materialize(
-        found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_id"),
-                                  F.count("*").alias("n"))
-        .filter("last_id > first.doc_id").select("seed", "n", F.col("first.doc_id").alias("other_id"),
-                                                 F.col("first.at").alias("other_at")), "seed_groups")
-    matches = join_groups(found, firsts, "seed", "n").filter("doc_id > other_id").select(
-        "doc_id", "other_id", "at", "other_at", "size")
+            places, seeds = all_seeds(word_hashes(text))
+            held.append((np.full(len(seeds), key), places, seeds))
+            n += len(seeds)
+            if n >= BATCH_SEEDS:
+                yield from pack_seeds(*map(np.concatenate, zip(*held)), blocks)
+                held, n = [], 0
+        if n:
+            yield from pack_seeds(*map(np.concatenate, zip(*held)), blocks)
+
+    def match(stream: Iterator[tuple]) -> Iterator[tuple]:
+        for _, rows in groupby(stream, key=itemgetter(0)):
+            yield from match_block([r[1:] for r in rows])
+
+    # Seeds cross the network once, packed, and only those that documents share come out as rows.
+    packed = map_rows(source, cut, "block int, linked boolean, docs binary, places binary, seeds binary", batch_rows=64)
+    matches = map_rows(packed.repartition("block").sortWithinPartitions("block"), match, "doc_id long, other_id long, places binary")
 
     def chain(stream: Iterator[tuple]) -> Iterator[tuple]:
         for (key, other), group in groupby(stream, key=itemgetter(0, 1)):
-            for own in chains([pair for r in group for pair in short_matches(*r[2:])]):
-                # One short phrase alone is no sign of a passage.
-                if len(own) > 1:
-                    yield key, other, *map(list, zip(*bends(own)))
+            places = np.frombuffer(b"".join(r[2] for r in group), np.uint32).reshape(-1, 2)
+            at, length = np.divmod(places.astype(np.int64), len(SIZES))
+            # One short phrase alone is no sign of a passage.
+            if len(at) > 1 or length[0, 0]:
+                pairs = [pair for (x, y), n in zip(at.tolist(), length[:, 0].tolist()) for pair in short_matches(x, y, SIZES[n])]
+                for own in chains(pairs):
+                    if len(own) > 1:
+                        yield key, other, *map(list, zip(*bends(own)))
 
     chained = materialize(
         map_rows(matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id"), chain,

@@ -316,3 +316,21 @@ def test_templates_fold_and_stay_in_their_sandbox():
     for source in ("{{ ().__class__ }}", "{{ open('f') }}", "{% while 1 %}", "{% if a %}", "{{ a b }}", "{{ 'a' | nothing }}"):
         with pytest.raises(templates.TemplateError):
             list(templates.compile_template(source)([]))
+
+
+@pytest.mark.parametrize("k,max_gap", [(6, 60), (6, 20), (3, 7)])
+def test_chain_scores_equal_a_full_comparison(k, max_gap):
+    """Made-up matches: scattered ones, and runs of equal words that shift now and then."""
+    for seed in range(60):
+        r = random.Random(seed)
+        size = r.choice([30, 100, 400])
+        pairs = sorted({(r.randrange(size), r.randrange(size)) for _ in range(r.choice([1, 40, 120]))}
+                       | {(i + r.choice([0, 0, 3]), i) for i in range(0, size, 5)})
+        expected = []
+        for i, (x, y) in enumerate(pairs):
+            steps = [(j, x - u, y - v) for j, (u, v) in enumerate(pairs[:i])]
+            run = [expected[j] + dx for j, dx, dy in steps if dx == dy and 0 < dx <= k]
+            linked = [expected[j] + k - 0.1 * (dx + dy - 2 * k) for j, dx, dy in steps if k <= dx <= max_gap and k <= dy <= max_gap]
+            expected.append(run[-1] if run else max([float(k), *linked]))
+        scores, before = passages.link(pairs, k, 0.1, max_gap)
+        assert scores == pytest.approx(expected) and all(j < i for i, j in enumerate(before))
