@@ -30,7 +30,7 @@ SEED_WORDS = 6
 LONG_SEEDS = ((20, 20), (40, 11))
 SIZES = (SEED_WORDS, *(k for k, _ in LONG_SEEDS))
 # Seeds packed at a time, and bytes of text whose seeds make up a block of hashes.
-BATCH_SEEDS, BLOCK_BYTES = 1 << 20, 1 << 25
+BATCH_SEEDS, BLOCK_BYTES = 1 << 18, 1 << 23
 # A seed that more rows of a batch hold is linked within the batch.
 COMMON = 32
 MIN_WORDS = 50
