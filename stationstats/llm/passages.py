@@ -134,8 +134,8 @@ def pack_seeds(docs: np.ndarray, places: np.ndarray, seeds: np.ndarray, blocks:
                    (low >> np.uint64(16)).astype(np.uint32).tobytes() + low.astype(np.uint16).tobytes())
 
 
-def match_block(rows: list[tuple]) -> Iterator[tuple[int, int, bytes]]:
-    """The matches of one block of seeds, each row with the first document that has its seed: doc_id, other_id, places."""
+def match_block(rows: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
+    """The matches of one block of seeds, each row with the first document that has its seed: doc_id, other_id, place, other_place."""
     docs, places, seeds, linked = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)], [np.zeros(0, np.uint64)], []
     for done, own, at, packed in rows:
         own, at = np.frombuffer(own, np.int64), np.frombuffer(at, np.uint32)
@@ -152,12 +152,9 @@ def match_block(rows: list[tuple]) -> Iterator[tuple[int, int, bytes]]:
     later = np.flatnonzero(own > own[first])
     pairs = np.stack([later, first[later]])
     both = np.concatenate([own[pairs], *(d for d, _ in linked)], 1)
-    where = np.ascontiguousarray(np.concatenate([at[pairs], *(a for _, a in linked)], 1).T)
-    order = np.lexsort(both[::-1])
-    both, where = both[:, order], where[order]
-    fresh = np.flatnonzero((np.diff(both, prepend=-1) != 0).any(0)) if len(order) else order
-    for a, b in zip(fresh.tolist(), [*fresh[1:].tolist(), len(order)]):
-        yield int(both[0, a]), int(both[1, a]), where[a:b].tobytes()
+    where = np.concatenate([at[pairs], *(a for _, a in linked)], 1)
+    for i in range(0, both.shape[1], 1 << 16):
+        yield from zip(*[c[i:i + (1 << 16)].tolist() for c in (*both, *where)])
 
 
 def short_matches(x: int, y: int, size: int, k: int = SEED_WORDS) -> Iterator[tuple[int, int]]:
@@ -383,12 +380,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
 
     # Seeds cross the network once, packed, and only those that documents share come out as rows.
     packed = map_rows(source, cut, "block int, linked boolean, docs binary, places binary, seeds binary", batch_rows=64)
-    matches = map_rows(packed.repartition("block").sortWithinPartitions("block"), match, "doc_id long, other_id long, places binary")
+    matches = map_rows(packed.repartition("block").sortWithinPartitions("block"), match, "doc_id long, other_id long, place long, other_place long")
 
     def chain(stream: Iterator[tuple]) -> Iterator[tuple]:
         for (key, other), group in groupby(stream, key=itemgetter(0, 1)):
-            places = np.frombuffer(b"".join(r[2] for r in group), np.uint32).reshape(-1, 2)
-            at, length = np.divmod(places.astype(np.int64), len(SIZES))
+            at, length = np.divmod(np.array([r[2:] for r in group]), len(SIZES))
             # One short phrase alone is no sign of a passage.
             if len(at) > 1 or length[0, 0]:
                 pairs = [pair for (x, y), n in zip(at.tolist(), length[:, 0].tolist()) for pair in short_matches(x, y, SIZES[n])]
