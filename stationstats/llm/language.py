@@ -10,7 +10,6 @@ code for the whole text wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +23,6 @@ ORDER = 4
 # Training texts per language, on average; bounds the model and the counts gathered for it.
 TRAINING_TEXTS = 1500
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _BLOCK = 1 << 19
 
 
@@ -94,7 +92,7 @@ class Model:
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The language and its share of belief (0 to 1) for each text."""
         bits = np.zeros((len(texts), len(self.languages)))
-        usable = [i for i, t in enumerate(texts) if t and self.languages and _LETTER.search(t)]
+        usable = [i for i, t in enumerate(texts) if t and self.languages and any(map(str.isalpha, t))]
         held, owners, size = [], [], 0
 
         def settle() -> None:

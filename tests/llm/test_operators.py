@@ -249,9 +249,9 @@ def test_language_model_separates_and_marks_letterless_texts(spark, none):
     talk = lambda parts, i: " ".join(random.Random(i).choices(parts, k=60))
     rows = [(talk(["mora", "tiku", "sane"], i), "aa") for i in range(40)] + [(talk(["brugh", "schlom", "ent"], i), "bb") for i in range(40)]
     model = language.train(spark.createDataFrame([*rows, (None, "aa"), ("zz", None)], "text string, lang string"))
-    asked = spark.createDataFrame([("tiku mora",), ("SCHLOM ent",), (None,), ("",), ("12 ?!",), ("sane " * 200000,)], "text string")
+    asked = spark.createDataFrame([("tiku mora",), ("SCHLOM ent",), (None,), ("",), ("12 ?!",), ("½ ² ① 7",), ("sane " * 200000,)], "text string")
     got = [r[0] for r in asked.coalesce(1).select(language.language(model, asked)).collect()]
-    assert [r.lang for r in got] == ["aa", "bb", "und", "und", "und", "aa"]
+    assert [r.lang for r in got] == ["aa", "bb", "und", "und", "und", "und", "aa"]
     assert all(0 <= r.score <= 1 for r in got)
     assert language.train(none.withColumn("lang", F.lit("a"))).predict(["a"]) == [("und", 0.0)]
 
