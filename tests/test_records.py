@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from stationstats.model import MEASURES, Grid, Preset, Range
 from stationstats.operators import normals, records
