@@ -42,7 +42,7 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
 
 
-def item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> list[list[tuple[str, list[bytes]]]]:
+def item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> list[list[tuple[str | None, list[bytes]]]]:
     """The benchmark's items as words, in blocks of about ``BLOCK_WORDS``."""
     blocks, size = [[]], 0
     for key, text in benchmark.select(F.col(id_col).cast("string"), utf8(text_col)).toLocalIterator():
@@ -111,7 +111,7 @@ def compare(texts: list[bytes], blocks: list[Broadcast], window: int) -> list[di
             places = [m.span() for m in _WORD.finditer(text.decode())]
             spans = [{"begin": places[a][0], "end": places[b - 1][1]} for a, b in ranges]
         n_hit = sum(b - a for a, b in ranges)
-        out.append({"n_words": len(w), "n_hit": n_hit, "items": sorted(set().union(*(k for *_, k in hits))),
+        out.append({"n_words": len(w), "n_hit": n_hit, "items": sorted(set().union(*(k for *_, k in hits)) - {None}),
                     "spans": spans, "contaminated": n_hit > 0 and SHARE * n_hit >= len(w)})
     return out
 
@@ -123,7 +123,8 @@ def overlap(benchmark: DataFrame, text: str | Column, window: int = WINDOW_WORDS
     It holds n_words, n_hit (words inside any occurrence of a window), items (ids of the
     items with occurring windows, sorted as strings), spans (character ranges of the
     hits) and contaminated.  Items of fewer words than a window count as one window,
-    items without words as none.  A null text has no words.
+    items without words as none.  A null text has no words.  The words of an item without
+    an id count as hit, but ``items`` cannot name it.
 
     The benchmark passes through the driver and is held by every executor, so it must fit
     in the memory of each.  Beyond ``BLOCK_WORDS`` words, every batch of texts builds the

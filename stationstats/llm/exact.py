@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, fresh_path
 from ..sources.sinks import materialize
-from .frames import LOWER_ASCII, join_groups, map_rows, text_udf, utf8
+from .frames import LOWER_ASCII, free_name, join_groups, map_rows, text_udf, utf8
 
 
 def digest(text: bytes) -> str:
@@ -37,7 +37,9 @@ class DigestIndex:
 
     ``path`` is a folder all executors share.  Opening the same path with the same
     number of buckets, also from a later session, continues the index.  A merge with
-    the index runs one task a bucket, so size them for the rows it will hold.
+    the index runs one task a bucket, so size them for the rows it will hold.  Use it in
+    a ``with`` block, or call ``close``: that takes the table out of the session's
+    catalog and leaves the folder as it is.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int):
@@ -45,6 +47,16 @@ class DigestIndex:
         spark.sql(f"CREATE TABLE {self.table} (digest STRING, keep_id BIGINT) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
 
+    def __enter__(self) -> DigestIndex:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Forget the table's name; its files stay for the next index on that path."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def rows(self) -> DataFrame:
         """The index: digest and keep_id."""
         return self.spark.table(self.table)
@@ -54,24 +66,24 @@ class DigestIndex:
 
         Returns doc_id, keep_id, group_size, kept and text_sha256, one row per input
         row.  Of equal new texts the row with the largest id stays; a text that the
-        index held before keeps its earlier id, and no new row of it stays.
-        ``group_size`` counts the rows of ``docs`` with that text, plus that earlier
-        one.  Null ids lose to all others.  Of rows repeated with id and text every
-        copy is marked alike; ``keep_rows`` then leaves one.
+        index held before keeps its earlier id, and no row with another id stays.
+        ``group_size`` counts the rows of ``docs`` with that text.
+
+        Ids name the same row in every call, so a job that stops after this call and
+        runs again gets the same result.  Null ids lose to all others.  A row without
+        an id cannot be told from its repeat, and stays where the index holds its text
+        without an id.  Of rows repeated with id and text every copy is marked alike;
+        ``keep_rows`` then leaves one.
         """
         digests = materialize(text_digests(docs, id_col, text_col), "digests")
-        groups = digests.groupBy("digest").agg(F.max("doc_id").alias("last_id"), F.count("*").alias("n"))
+        groups = materialize(digests.groupBy("digest").agg(F.max("doc_id").alias("last_id"), F.count("*").alias("n")), "digest_groups")
         new = groups.join(self.rows().hint("merge"), "digest", "left_anti")
-        marked = materialize(
-            groups.join(new.select("digest", F.lit(True).alias("new")), "digest", "left"), "digest_groups")
-        (marked.filter("new").select("digest", F.col("last_id").alias("keep_id"))
+        (new.select("digest", F.col("last_id").alias("keep_id"))
             .repartition(self.buckets, "digest").sortWithinPartitions("digest")
             .write.insertInto(self.table))
-        known = marked.join(self.rows().hint("merge"), "digest").select(
-            "digest", "keep_id", "n", F.coalesce("new", F.lit(False)).alias("new"))
+        known = groups.join(self.rows().hint("merge"), "digest").select("digest", "keep_id", "n")
         return join_groups(digests, materialize(known, "digest_groups"), "digest", "n").select(
-            "doc_id", "keep_id", (F.col("n") + F.when(F.col("new"), 0).otherwise(1)).alias("group_size"),
-            (F.col("new") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+            "doc_id", "keep_id", F.col("n").alias("group_size"), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
             F.col("digest").alias("text_sha256"))
 
 
@@ -79,7 +91,8 @@ def find_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``DigestIndex.add`` of one table to a new, empty index."""
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return DigestIndex(spark, fresh_path(checkpoint_root(spark), "digest_index"), buckets).add(docs, id_col, text_col)
+    with DigestIndex(spark, fresh_path(checkpoint_root(spark), "digest_index"), buckets) as index:
+        return index.add(docs, id_col, text_col)
 
 
 def keep_rows(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -91,11 +104,12 @@ def keep_rows(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_co
     """
     ids = materialize(found.groupBy("doc_id").agg(
         F.count("*").alias("n"), F.max("kept").alias("kept")).filter("n > 1 OR NOT kept"), "dropped_ids")
-    marked = ids.select(F.col("doc_id").alias("_id"), F.col("n").alias("_n"))
-    single = docs.join(marked, docs[id_col].eqNullSafe(marked["_id"]), "left_anti")
-    repeated = docs.join(marked.filter("_n > 1"), docs[id_col].eqNullSafe(F.col("_id")), "left_semi")
-    digests = repeated.withColumn("_text_digest", text_udf(lambda: digest, "string")(utf8(text_col)))
-    stays = found.filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest")).distinct()
+    single = docs.join(ids, docs[id_col].eqNullSafe(ids["doc_id"]), "left_anti")
+    several = ids.filter("n > 1").select(F.col("doc_id").alias("several_id"))
+    name = free_name(docs, "text_digest")
+    repeated = docs.join(several, docs[id_col].eqNullSafe(several["several_id"]), "left_semi").withColumn(
+        name, text_udf(lambda: digest, "string")(utf8(text_col)))
+    stays = found.filter("kept").select("doc_id", "text_sha256").distinct()
     return single.unionByName(
-        digests.join(stays, digests[id_col].eqNullSafe(stays["_id"]) & (digests["_text_digest"] == stays["_digest"]), "left_semi")
-        .dropDuplicates([id_col, "_text_digest"]).drop("_text_digest"))
+        repeated.join(stays, repeated[id_col].eqNullSafe(stays["doc_id"]) & (repeated[name] == stays["text_sha256"]), "left_semi")
+        .dropDuplicates([id_col, name]).drop(name))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..sources.sinks import materialize
 from .components import components
-from .frames import LOWER_ASCII, join_groups, map_rows, text_udf, utf8
+from .frames import LOWER_ASCII, free_name, join_groups, map_rows, text_udf, utf8
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -122,11 +122,12 @@ def keep_first(docs: DataFrame, found: DataFrame, shingle_words: int = SHINGLE_W
     fingerprint, which is computed again for such rows alone.
     """
     goes = ~F.col("doc_id").eqNullSafe(F.col("component_id"))
-    ids = materialize(found.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(goes).alias("goes")).filter("goes"),
-                      "dropped_ids").select(F.col("doc_id").alias("_id"), F.col("n").alias("_n"))
-    stays = docs.join(ids, docs[id_col].eqNullSafe(ids["_id"]), "left_anti")
-    repeated = docs.join(ids.filter("_n > 1"), docs[id_col].eqNullSafe(F.col("_id")), "left_semi").withColumn(
-        "_print", text_udf(lambda: partial(fingerprint, shingle_words=shingle_words), "long")(utf8(text_col)))
-    gone = found.filter(goes).select(F.col("doc_id").alias("_id"), F.col("fingerprint").alias("_gone")).distinct()
+    ids = materialize(found.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(goes).alias("goes")).filter("goes"), "dropped_ids")
+    stays = docs.join(ids, docs[id_col].eqNullSafe(ids["doc_id"]), "left_anti")
+    several = ids.filter("n > 1").select(F.col("doc_id").alias("several_id"))
+    name = free_name(docs, "text_print")
+    repeated = docs.join(several, docs[id_col].eqNullSafe(several["several_id"]), "left_semi").withColumn(
+        name, text_udf(lambda: partial(fingerprint, shingle_words=shingle_words), "long")(utf8(text_col)))
+    gone = found.filter(goes).select("doc_id", "fingerprint").distinct()
     return stays.unionByName(repeated.join(
-        gone, repeated[id_col].eqNullSafe(gone["_id"]) & (repeated["_print"] == gone["_gone"]), "left_anti").drop("_print"))
+        gone, repeated[id_col].eqNullSafe(gone["doc_id"]) & (repeated[name] == gone["fingerprint"]), "left_anti").drop(name))

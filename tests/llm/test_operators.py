@@ -3,11 +3,13 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from stationstats.llm import (chat, decontaminate, exact, language, packing, passages, quality, sharding, simhash,
@@ -15,7 +17,8 @@ from stationstats.llm import (chat, decontaminate, exact, language, packing, pas
 
 # Made-up words; every text below is invented for these tests.
 WORDS = ["lore", "mipsu", "dolo", "sita", "Amet", "conse", "tetur", "adi", "pisci", "élit"]
-CLASHING = ["n", "n_hit", "digest", "keep_id", "part", "fingerprint", "seed", "label", "score", "packer", "root"]
+CLASHING = ["n", "n_hit", "digest", "keep_id", "part", "fingerprint", "seed", "label", "score", "packer", "root",
+            "_id", "_n", "_print", "_text_digest", "text_digest", "Text_Print", "several_id", "goes", "kept", "_part", "_at", "_start"]
 
 
 def prose(seed, n):
@@ -60,12 +63,31 @@ def test_equal_texts_keep_their_last_row(docs, none):
 
 def test_digest_index_remembers_earlier_texts(spark, tmp_path):
     frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
-    first = exact.DigestIndex(spark, str(tmp_path / "index"), 2)
-    assert sorted(r.doc_id for r in first.add(frame([(1, "a"), (2, "b"), (3, "A")])).filter("kept").collect()) == [2, 3]
-    again = exact.DigestIndex(spark, str(tmp_path / "index"), 2)
-    got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in again.add(frame([(8, "a"), (9, "c")])).collect()}
-    assert got == {8: (3, 2, False), 9: (9, 1, True)}
-    assert again.rows().count() == 3
+    tables = len(spark.catalog.listTables())
+    marks = lambda found: {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found.collect()}
+    with exact.DigestIndex(spark, str(tmp_path / "index"), 2) as first:
+        assert marks(first.add(frame([(1, "a"), (2, "b"), (3, "A")]))) == {1: (3, 2, False), 2: (2, 1, True), 3: (3, 2, True)}
+    with exact.DigestIndex(spark, str(tmp_path / "index"), 2) as again:
+        later = frame([(8, "a"), (9, "c"), (None, "d")])
+        expected = {8: (3, 1, False), 9: (9, 1, True), None: (None, 1, True)}
+        assert marks(again.add(later)) == expected
+        # A job that stopped before it stored that result runs again and keeps the same rows.
+        assert marks(again.add(later)) == expected
+        assert again.rows().count() == 4
+    assert len(spark.catalog.listTables()) == tables
+
+
+def brute_print(text):
+    """A fingerprint bit by bit, from the words of the lower-cased text."""
+    words = [w for w in re.split("[ \t-\r]+", lower(text)) if w]
+    shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_equal_a_bitwise_count(docs):
+    got = sorted(((r.doc_id or 0), r.fingerprint % 2**64) for r in simhash.fingerprints(docs).collect())
+    assert got == sorted(((k or 0), brute_print(t)) for k, t in ROWS)
 
 
 def test_fingerprints_link_close_texts(docs, none):
@@ -110,6 +132,29 @@ def test_benchmark_overlap_marks_words_and_items(spark, docs, none):
     assert empty.count() == 0
 
 
+def test_overlap_equals_a_comparison_of_all_windows(spark):
+    """Each window of each item against each place of each text, with repeated and missing item ids."""
+    rng = random.Random(5)
+    items = [("a", prose(20, 30)), ("b", prose(21, 5)), (None, prose(22, 40)), ("b", prose(23, 13)), ("c", ""), ("d", prose(20, 14))]
+    texts = [" -- ".join([prose(rng.random(), rng.randint(0, 30)), items[rng.randrange(6)][1], items[rng.randrange(6)][1],
+                          prose(rng.random(), rng.randint(0, 90))]) for _ in range(60)] + ["", None]
+    cut = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for key, o in docs.select("doc_id", decontaminate.overlap(benchmark, "text")).collect():
+        words, hit, named = cut(texts[key]), set(), set()
+        for item, text in items:
+            own = cut(text)
+            for i in range(max(1, len(own) - 12) if own else 0):
+                window = own[i:i + 13]
+                for at in range(len(words) - len(window) + 1):
+                    if words[at:at + len(window)] == window:
+                        hit |= set(range(at, at + len(window)))
+                        named.add(item)
+        assert (o.n_words, o.n_hit, o["items"]) == (len(words), len(hit), sorted(named - {None}))
+        assert o.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
+
+
 def test_shards_are_even_and_computable(docs, none):
     got = sharding.assign_shards(docs, 4, seed=5).collect()
     slots = defaultdict(list)

@@ -47,7 +47,8 @@ def test_pipeline_keeps_clean_documents_once(spark, folder):
 def test_near_copies_are_judged_by_text_where_an_id_repeats(spark):
     rows = [(3, prose(3)), (5, prose(3) + " end"), (5, prose(5)), (None, prose(3) + " fin"), (None, prose(6)),
             (8, None), (9, ""), (7, prose(7)), (7, prose(8))]
-    docs = spark.createDataFrame([(k, t, "aa") for k, t in rows], SCHEMA).withColumn("fingerprint", F.lit("other"))
+    docs = spark.createDataFrame([(k, t, "aa") for k, t in rows], SCHEMA).withColumns(
+        {c: F.lit("other") for c in ("fingerprint", "_id", "_n", "_print", "text_print", "n", "goes")})
     kept = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert kept.columns == docs.columns
     assert {(r.doc_id, r.text) for r in kept.collect()} == {
