@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.distributions import gamma_cdf, normal_quantile
 from ..functions.rounding import to_tenths
-from ..model import MEASURES, Measure, Period
+from ..model import MEASURES, PREC, Measure, Period
 from .filters import in_period
 
 NORMAL_YEARS = (1991, 2020)
@@ -22,6 +23,8 @@ NOISE = 1e-6
 MONTH_DAYS = (31, 28.25, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
 RETURN_YEARS = (10, 50, 100)
 EULER = 0.5772156649
+# Totals above zero that a drought index needs to be fitted to, and how far it may reach.
+LEAST_TOTALS, INDEX_LIMIT = 10, 3.0
 
 
 def month_sums(obs: DataFrame, measures: Sequence[Measure] = MEASURES, by: Sequence[str] = ("station_id", "state"),
@@ -96,6 +99,32 @@ def return_levels(obs: DataFrame, column: str = "prec", return_years: Sequence[i
                     (F.col("mean") - EULER * scale - scale * F.ln(-F.ln(1 - 1 / once))).alias("level"), "highest", "years"))
 
 
+def drought_index(obs: DataFrame) -> DataFrame:
+    """Standardised precipitation of every three months: ``station_id, state, year, month, total, spi``.
+
+    ``total`` covers the row's month and the two before it, and rows exist where all three
+    have a sum.  A gamma distribution is fitted to the station's totals above zero of the
+    same calendar month, next to the share of zeros; the index is the standard normal
+    quantile of the total's probability.  It is null where too few totals are above zero
+    or these hardly vary.
+    """
+    sums = month_sums(obs, (PREC,)).withColumn("at", F.col("year") * 12 + F.col("month"))
+    # One row a month and station, so neither window ever holds more than a station's months.
+    recent = Window.partitionBy("station_id", "state").orderBy("at").rangeBetween(-2, 0)
+    totals = (sums.withColumn("held", F.count("*").over(recent)).withColumn("total", F.sum("s").over(recent) / 10.0)
+              .filter("held = 3").select("station_id", "state", "year", "month", "total"))
+    same = Window.partitionBy("station_id", "state", "month")
+    wet = F.when(F.col("total") > 0, F.col("total"))
+    fit = (totals.withColumn("zeros", F.avg(F.when(F.col("total") > 0, 0.0).otherwise(1.0)).over(same)).withColumn("n", F.count(wet).over(same))
+           .withColumn("mean", F.avg(wet).over(same)).withColumn("a", F.ln("mean") - F.avg(F.ln(wet)).over(same))
+           .withColumn("shape", F.when((F.col("n") >= LEAST_TOTALS) & (F.col("a") >= 1e-9), (1 + F.sqrt(1 + 4 * F.col("a") / 3)) / (4 * F.col("a")))))
+    below = F.col("zeros") + (1 - F.col("zeros")) * gamma_cdf(F.col("shape"), F.col("total") * F.col("shape") / F.col("mean"))
+    # The running maximum keeps rounding from ever giving a larger total a smaller index.
+    rising = same.orderBy("total").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return fit.withColumn("index", normal_quantile(below, INDEX_LIMIT)).select(
+        "station_id", "state", "year", "month", "total", F.max("index").over(rising).alias("spi"))
+
+
 def climate_classes(obs: DataFrame) -> DataFrame:
     """The Köppen class of every station from its own record: ``station_id, state, climate, temp_avg, prec_total``.
 

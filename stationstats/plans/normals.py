@@ -37,6 +37,11 @@ def rain_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return normals.return_levels(observations(spark, data_dir))
 
 
+def drought_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised precipitation index of every station and month, over three months."""
+    return normals.drought_index(observations(spark, data_dir))
+
+
 def climate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Köppen class of every station from its own record."""
     return normals.climate_classes(observations(spark, data_dir))
