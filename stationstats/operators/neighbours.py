@@ -1,4 +1,4 @@
-"""Stations against the stations around them: missing days filled, and jumps in their level found.
+"""Stations against the stations around them: missing days filled, jumps in their level found, providers compared.
 
 A ``site`` is a listed station with coordinates, as a struct of its code and its card's
 province.  All steps work on one value per site and date, so copies and revised records
@@ -7,13 +7,15 @@ weigh nothing more.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rounding import to_tenths
 from ..model import MEASURES, Measure
+from ..sources.sinks import materialize
 from .series import per_station, with_station
 
 NEIGHBOURS = 10
@@ -24,6 +26,10 @@ TIE = 1e-9
 SMALLEST_CELL, LEVELS = 1 / 64, 17
 # Years of common days that a neighbour needs to be compared with.
 LEAST_YEARS = 10
+# Nearest stations first searched for common days; each further search takes this many times more.
+FIRST_SEARCH, WIDER = 4, 8
+# Biases nearer to 0 than this are sums of rounding errors.
+NO_BIAS = 1e-6
 
 
 def sites(stations: DataFrame) -> DataFrame:
@@ -42,36 +48,52 @@ def day_values(obs: DataFrame, stations: DataFrame, measures: Sequence[Measure]
     taken = with_station(seen.withColumnRenamed("state", "seen_state"), sites(stations)).select(
         F.col("station_id").alias("code"), "seen_state", F.struct("station_id", "state").alias("site"))
     tagged = obs.join(taken, (F.col("station_id") == F.col("code")) & F.col("state").eqNullSafe(F.col("seen_state")))
-    sums = [a for m in measures for a in (F.sum(to_tenths(F.col(m.column))).alias(f"{m.label}__s"), F.count(m.column).alias(f"{m.label}__n"))]
-    parts = ", ".join(f"'{m.label}', `{m.label}__s`, `{m.label}__n`" for m in measures)
-    return (tagged.groupBy("site", "date").agg(*sums).select("site", "date", F.expr(f"stack({len(measures)}, {parts}) AS (measure, s, n)"))
+    return daily_means(tagged, {m.label: m.column for m in measures})
+
+
+def daily_means(tagged: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The mean per site and date of each named column's values: ``measure, site, date, value``."""
+    sums = [a for label, c in columns.items() for a in (F.sum(to_tenths(F.col(c))).alias(f"{label}__s"), F.count(c).alias(f"{label}__n"))]
+    parts = ", ".join(f"'{label}', `{label}__s`, `{label}__n`" for label in columns)
+    return (tagged.groupBy("site", "date").agg(*sums).select("site", "date", F.expr(f"stack({len(columns)}, {parts}) AS (measure, s, n)"))
             .filter("n > 0").select("measure", "site", "date", (F.col("s") / (F.col("n") * 10.0)).alias("value")))
 
 
 def nearest_neighbours(days: DataFrame, stations: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """The ``k`` nearest other sites that have values of the measure: ``measure, site, neighbour``.
+    """The ``k`` nearest other sites that have values of the measure: ``measure, site, neighbour``."""
+    placed = sites(stations).select(F.struct("station_id", "state").alias("site"), "lon", "lat")
+    reporting = days.select("measure", "site").distinct().join(placed, "site")
+    return nearest(reporting, reporting, k).select("measure", "site", "neighbour")
 
-    Of tied ones the lowest code, then province, comes first.  Each site looks around
-    at the finest level at which its own cell holds more than ``k`` sites.  These lie
+
+def nearest(wanted: DataFrame, others: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of ``others`` to each wanted site: ``measure, site, neighbour, distance, place``.
+
+    Both tables hold ``measure, site, lon, lat``; a site is never its own neighbour.  Of
+    tied ones the lowest code, then province, comes first.  Each site looks around at the
+    finest level at which its own cell holds more than ``k`` of the others.  These lie
     within one and a half sides, so two rings of cells hold all that can be nearest.
     """
-    placed = sites(stations).select(F.struct("station_id", "state").alias("site"), "lon", "lat")
-    reporting = days.select("measure", "site").distinct().join(placed, "site")
     side = F.lit(SMALLEST_CELL) * F.pow(F.lit(2.0), "level")
     half = SMALLEST_CELL * 2 ** (LEVELS - 2)
-    cells = (reporting.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
-             .withColumn("cx", F.floor((F.col("lon") + half) / side)).withColumn("cy", F.floor((F.col("lat") + half) / side)))
+
+    def in_cells(t: DataFrame) -> DataFrame:
+        return (t.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
+                .withColumn("cx", F.floor((F.col("lon") + half) / side)).withColumn("cy", F.floor((F.col("lat") + half) / side)))
+
     cell = ["measure", "level", "cx", "cy"]
-    crowded = cells.groupBy(*cell).agg(F.count("*").alias("n")).filter((F.col("n") > k) | (F.col("level") == LEVELS - 1))
+    held = in_cells(others)
+    crowded = held.groupBy(*cell).agg(F.count("*").alias("n")).filter((F.col("n") > k) | (F.col("level") == LEVELS - 1))
     ring = F.explode(F.sequence(F.lit(-2), F.lit(2)))
-    around = (cells.join(crowded, cell).groupBy("measure", "site").agg(F.min(F.struct("level", "cx", "cy", "lon", "lat")).alias("c"))
+    around = (in_cells(wanted).join(crowded, cell).groupBy("measure", "site").agg(F.min(F.struct("level", "cx", "cy", "lon", "lat")).alias("c"))
               .select("measure", "site", "c.*").withColumn("dx", ring).withColumn("dy", ring)
               .select("measure", "level", (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"), "site",
                       F.col("lon").alias("x"), F.col("lat").alias("y")))
-    pairs = around.join(cells.withColumnRenamed("site", "neighbour"), cell).filter(F.col("site") != F.col("neighbour"))
-    distance = F.round(F.hypot(F.col("lon") - F.col("x"), F.col("lat") - F.col("y")) / TIE)
-    order = Window.partitionBy("measure", "site").orderBy(distance, "neighbour")
-    return pairs.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k).select("measure", "site", "neighbour")
+    pairs = (around.join(held.withColumnRenamed("site", "neighbour"), cell).filter(F.col("site") != F.col("neighbour"))
+             .withColumn("distance", F.hypot(F.col("lon") - F.col("x"), F.col("lat") - F.col("y"))))
+    order = Window.partitionBy("measure", "site").orderBy(F.round(F.col("distance") / TIE), "neighbour")
+    return pairs.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k).select(
+        "measure", "site", "neighbour", "distance", "place")
 
 
 def complete_days(days: DataFrame, near: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
@@ -139,3 +161,45 @@ def level_breaks(differences: DataFrame, least_years: int = LEAST_YEARS) -> Data
     return (tested.withColumn("statistic", F.max("t").over(site)).filter(F.col("t") > F.col("statistic") - TIE)
             .groupBy("measure", "site", "statistic", "years").agg(F.min(F.struct("year", "shift")).alias("first"))
             .select("measure", "site", "statistic", F.col("first.year").alias("last_year"), "first.shift", "years"))
+
+
+def nearest_with_common_days(days: DataFrame, other_days: DataFrame, places: DataFrame, other_places: DataFrame) -> DataFrame:
+    """Each site's nearest of the others that has a value on one of its dates: ``measure, site, neighbour, distance``.
+
+    ``days`` hold ``measure, site, date, value`` and ``places`` hold ``site, lon, lat``.
+    Few nearest sites are tried first, and more for those without a match.  Only sites
+    that share a date with any other at all are searched for, so every search ends.
+    """
+    dates = other_days.select("measure", "date").distinct()
+    wanted = materialize(days.join(dates, ["measure", "date"], "left_semi").select("measure", "site").distinct().join(places, "site"), "wanted_sites")
+    others = materialize(other_days.select("measure", "site").distinct().join(other_places, "site"), "other_sites")
+    year = ["measure", "site", F.year("date").alias("year")]
+    own, theirs = [materialize(d.groupBy(*year).agg(F.collect_list(F.dayofyear("date")).alias(name)), "days_of_years")
+                   for d, name in ((days, "own"), (other_days, "theirs"))]
+    theirs = theirs.withColumnRenamed("site", "neighbour")
+    found, tried, k = [], 0, FIRST_SEARCH
+    while not found or not wanted.isEmpty():
+        pairs = nearest(wanted, others, k).filter(F.col("place") > tried)
+        common = pairs.join(own, ["measure", "site"]).join(theirs, ["measure", "neighbour", "year"]).filter(F.arrays_overlap("own", "theirs"))
+        found.append(materialize(common.groupBy("measure", "site").agg(F.min(F.struct("place", "neighbour", "distance")).alias("first"))
+                                 .select("measure", "site", "first.neighbour", "first.distance"), "nearest_with_common_days"))
+        wanted = materialize(wanted.join(found[-1], ["measure", "site"], "left_anti"), "wanted_sites")
+        tried, k = k, k * WIDER
+    return reduce(DataFrame.unionByName, found)
+
+
+def agreement(days: DataFrame, other_days: DataFrame, pairs: DataFrame) -> DataFrame:
+    """How far the two sites of each pair agree over their common days.
+
+    Returns ``measure, site, neighbour, distance, days, bias, rmse, correlation``.  The bias
+    is the site minus its neighbour.  Without variation on either side, the correlation is null.
+    """
+    a, b = F.col("value"), F.col("other")
+    theirs = other_days.select("measure", F.col("site").alias("neighbour"), "date", F.col("value").alias("other"))
+    bias = F.avg(a - b)
+    correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    constant = (F.min(a) == F.max(a)) | (F.min(b) == F.max(b))
+    return (days.join(pairs, ["measure", "site"]).join(theirs, ["measure", "neighbour", "date"])
+            .groupBy("measure", "site", "neighbour", "distance")
+            .agg(F.count("*").alias("days"), F.when(F.abs(bias) < NO_BIAS, 0.0).otherwise(bias).alias("bias"),
+                 F.sqrt(F.avg((a - b) * (a - b))).alias("rmse"), F.when(~constant, correlation).alias("correlation")))

@@ -1,16 +1,22 @@
-"""Jobs that set stations against their neighbours: completed daily records and breaks in a station's level."""
+"""Jobs that set stations against their neighbours: completed records, breaks in a station's level, agreement of the providers."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..model import MEASURES, PREC, TEMP, Measure
 from ..operators import neighbours
+from ..operators.clean import clean_observations, clean_stations, harmonize_observations, harmonize_stations
 from ..sources.sinks import materialize
+from ..sources.tables import read_table
 from .common import observations, stations
-from .sql import tenths, with_separate_stations
+from .sql import CLEAN_OBSERVATIONS_SELECT, HARMONIZED_DAILY_SELECT, RAW_DAILY_COLUMNS, dms, strip_dms, tenths, with_separate_stations
+
+# Clean columns that both providers measure.
+SHARED_COLUMNS = ("temp", "temp_min", "temp_max", "prec", "wind_vel", "rel_hum")
 
 
 def _days_and_neighbours(spark: SparkSession, data_dir: str, measures: Sequence[Measure]) -> tuple[DataFrame, DataFrame]:
@@ -33,6 +39,41 @@ def station_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "site.station_id", "site.state", "measure", "statistic", "last_year", "shift", "years")
 
 
+def _provider(daily: DataFrame, listed: DataFrame, code: str | None) -> tuple[DataFrame, DataFrame]:
+    """Places and stored day values of one provider's stations, from its raw tables.
+
+    A site is a station code with the province code in column ``code``, if the provider
+    has one.  A station listed at several places takes the westernmost.
+    """
+    # Typing passes province names on, so the province code travels in their place.
+    province = F.col(code).cast("string") if code else F.lit(None).cast("string")
+    site = F.struct("station_id", "state").alias("site")
+    places = (clean_stations(listed.withColumn("provincia", province)).dropna(subset=["long_dec", "lat_dec"])
+              .groupBy(site).agg(F.min(F.struct("long_dec", "lat_dec")).alias("p"))
+              .select("site", F.col("p.long_dec").alias("lon"), F.col("p.lat_dec").alias("lat")))
+    typed = clean_observations(daily.withColumn("provincia", province)).filter("date IS NOT NULL").select(site, "date", *SHARED_COLUMNS)
+    days = neighbours.daily_means(typed, {c: c for c in SHARED_COLUMNS}).join(places, "site", "left_semi")
+    return materialize(places, "places"), materialize(days, "day_values")
+
+
+def provider_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every secondary station against the nearest primary one with common days, per measure.
+
+    Shows whether the records of both providers may be pooled.  A station that shares no
+    day with any primary one has 0 days and no figures.
+    """
+    obs_daily, sec_daily, obs_stations, sec_stations = [
+        read_table(spark, data_dir, t) for t in ("obs_daily", "sec_daily", "obs_stations", "sec_stations")]
+    places, days = _provider(harmonize_observations(sec_daily, sec_stations), harmonize_stations(sec_stations), "state_code")
+    primary_places, primary_days = _provider(obs_daily, obs_stations, None)
+    pairs = neighbours.nearest_with_common_days(days, primary_days, places, primary_places)
+    measured = neighbours.agreement(days, primary_days, pairs)
+    every = places.select("site", F.explode(F.array(*map(F.lit, SHARED_COLUMNS))).alias("measure"))
+    return every.join(measured, ["measure", "site"], "left").select(
+        F.col("site.state").cast("int").alias("state_code"), F.col("site.station_id").alias("station_code"), "measure",
+        F.col("neighbour.station_id").alias("primary_id"), "distance", F.coalesce("days", F.lit(0)).alias("days"), "bias", "rmse", "correlation")
+
+
 def _near(measures: Sequence[Measure]) -> str:
     """Day values and the ten nearest stations of each, by comparing all of them."""
     days = " UNION ALL ".join(
@@ -84,3 +125,33 @@ best AS (SELECT *, max(t) OVER (PARTITION BY measure, station_id) AS top FROM sp
 SELECT b.station_id, c.state, measure, top AS statistic, CAST(y AS INTEGER) AS last_year, shift, years
 FROM best b JOIN cards c ON b.station_id = c.station_id WHERE t > top - 1e-9
 QUALIFY row_number() OVER (PARTITION BY measure, b.station_id ORDER BY y) = 1""")
+
+
+def _provider_days(raw: str) -> str:
+    """Day values of one provider's raw records, by the text in their province field and the station code."""
+    typed = CLEAN_OBSERVATIONS_SELECT[:CLEAN_OBSERVATIONS_SELECT.rindex("FROM (SELECT")] + f"FROM ({raw})"
+    return "\nUNION ALL ".join(f"SELECT '{c}' AS measure, state, station_id, date, sum({tenths(c)}) / (10.0::DOUBLE * count({c})) AS value "
+                               f"FROM ({typed}) WHERE date IS NOT NULL AND {c} IS NOT NULL GROUP BY ALL" for c in SHARED_COLUMNS)
+
+
+_BY_PROVINCE_CODE = RAW_DAILY_COLUMNS.replace("provincia,", "CAST(state_code AS VARCHAR) AS provincia,")
+
+# Each secondary station against all primary ones, the nearest with common days kept.
+PROVIDER_AGREEMENT_SQL = f"""
+WITH second AS ({_provider_days(f"SELECT {_BY_PROVINCE_CODE} FROM ({HARMONIZED_DAILY_SELECT})")}),
+first AS ({_provider_days(f"SELECT {RAW_DAILY_COLUMNS} FROM obs_daily").replace("measure, state,", "measure,")}),
+second_at AS (SELECT provincia_id AS state_code, codigoestacion AS code, min((x, y)) AS p
+              FROM (SELECT *, {dms(strip_dms('longitud'))} AS x, {dms(strip_dms('latitud'))} AS y FROM sec_stations)
+              WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL),
+first_at AS (SELECT indicativo AS id, min((x, y)) AS p FROM (SELECT *, {dms('longitud')} AS x, {dms('latitud')} AS y FROM obs_stations)
+             WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL),
+pairs AS (SELECT s.measure, a.state_code, a.code, b.id, sqrt((a.p[1] - b.p[1]) ** 2 + (a.p[2] - b.p[2]) ** 2) AS distance, count(*) AS days,
+                 avg(s.value - f.value) AS bias, sqrt(avg((s.value - f.value) ** 2)) AS rmse,
+                 CASE WHEN min(s.value) < max(s.value) AND min(f.value) < max(f.value) THEN corr(s.value, f.value) END AS correlation
+          FROM second s JOIN second_at a ON s.state = CAST(a.state_code AS VARCHAR) AND s.station_id = a.code
+          JOIN first f ON f.measure = s.measure AND f.date = s.date JOIN first_at b ON f.station_id = b.id GROUP BY ALL),
+best AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY measure, state_code, code ORDER BY round(distance * 1e9), id) = 1)
+SELECT CAST(a.state_code AS INTEGER) AS state_code, a.code AS station_code, m.measure, p.id AS primary_id, distance, coalesce(days, 0) AS days,
+       CASE WHEN abs(bias) < 1e-6 THEN 0 ELSE bias END AS bias, rmse, correlation
+FROM second_at a CROSS JOIN (SELECT unnest([{", ".join(f"'{c}'" for c in SHARED_COLUMNS)}]) AS measure) m
+LEFT JOIN best p ON p.measure = m.measure AND p.state_code = a.state_code AND p.code = a.code"""

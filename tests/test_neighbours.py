@@ -88,6 +88,28 @@ def test_breaks_match_sql(spark, odd_dir):
     assert_same_rows(jobs.station_breaks(spark, odd_dir).toPandas(), duck_frame(odd_dir, jobs.STATION_BREAKS_SQL))
 
 
+def test_providers_match_sql(spark, odd_dir):
+    assert_same_rows(jobs.provider_agreement(spark, odd_dir).toPandas(), duck_frame(odd_dir, jobs.PROVIDER_AGREEMENT_SQL))
+
+
+def test_the_nearest_site_with_common_days_may_be_far(spark):
+    """Forty nearer sites report on other dates only; two far ones tie, and one site shares no date with any."""
+    site = "struct<station_id: string, state: string>"
+    near = [(f"N{i:02}", None) for i in range(40)]
+    at = lambda rows: spark.createDataFrame(rows, f"site {site}, lon double, lat double")
+    on = lambda rows: spark.createDataFrame([("temp", s, dt.date(2024, 1, d), v) for s, d, v in rows],
+                                            f"measure string, site {site}, date date, value double")
+    places = at([(("A", "4"), 0.0, 0.0), (("B", "4"), 0.0, 0.0)])
+    others = at([(s, i / 100, 0.0) for i, s in enumerate(near)] + [(("Z", None), 3.0, 4.0), (("Y", None), 4.0, 3.0)])
+    days = on([(("A", "4"), d, float(d)) for d in (1, 2, 3)] + [(("B", "4"), 9, 1.0)])
+    other_days = on([(s, 20, 1.0) for s in near] + [(("Z", None), 2, 0.0)] + [(("Y", None), d, d - 2.0) for d in (1, 3, 4)])
+    pairs = neighbours.nearest_with_common_days(days, other_days, places, others)
+    [found] = neighbours.agreement(days, other_days, pairs).collect()
+    assert (found.site.station_id, found.neighbour.station_id, found.distance, found.days) == ("A", "Y", 5.0, 2)
+    assert (found.bias, found.rmse, round(found.correlation, 9)) == (2.0, 2.0, 1.0)
+    assert neighbours.nearest_with_common_days(days, other_days.limit(0), places, others).count() == 0
+
+
 @pytest.mark.parametrize("shape", [0.3, 1.0, 2.5, 40.0, 5000.0])
 def test_gamma_probability_equals_integration(shape):
     """The density summed over fine steps of ln x, from far below to the wanted point."""
