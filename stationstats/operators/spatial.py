@@ -7,9 +7,10 @@ example measure and region), so all maps of a study are computed in one job.
   crosses and its crossing longitude on each, crossings are paired into inside
   intervals per ring and row, and the intervals are exploded into node ranges.
   Only land nodes are ever generated, and no node is compared with any edge.
-* Point-in-polygon tests for stations join points to the edges of their latitude
-  bucket and count crossings to the east.
-* Thinning joins each point to the points of the neighbouring radius-sized cells.
+* Point-in-polygon tests for stations find the rings around a point by cells, then
+  count the crossings to the east among the edges of those rings at its latitude.
+* Thinning compares each point with its cell's first point and with those points of
+  nearby cells that come before it, not with all points around.
 * Kriging uses the dual form of ordinary kriging: the system ``[G 1; 1' 0][w; mu]
   = [z; 0]`` is solved once per surface with NumPy inside ``applyInPandas``, and
   the estimate ``z(x) = mu - sum_i w_i (sill - gamma(|x - x_i|))`` only involves
@@ -181,18 +182,20 @@ def land_cells(spark: SparkSession, boundaries: DataFrame, grids: Sequence[Grid]
 def points_in_polygons(points: DataFrame, boundaries: DataFrame, bucket: float = 0.25) -> DataFrame:
     """The polygon containing each distinct ``(lon, lat)``: ``lon, lat, polygon_id`` (null at sea).
 
-    Edges are expanded to the latitude buckets they span and joined to the points of
-    the same bucket; a point is inside a ring when an odd number of that ring's edges
-    cross its latitude east of it.  Polygons are assumed not to overlap; if they do,
-    the lowest id wins.
+    Each ring covers, in every latitude bucket it spans, the longitude buckets from its
+    westernmost to its easternmost edge there.  A point meets only the rings that cover
+    its cell, and of these the edges of its latitude bucket; it is inside a ring when an
+    odd number of them cross its latitude east of it.  Polygons are assumed not to
+    overlap; if they do, the lowest id wins.
     """
     pts = points.select("lon", "lat").filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).dropDuplicates()
-    edges = polygon_edges(boundaries)
-    b_lo = F.floor(F.least("y1", "y2") / bucket).cast("long")
-    b_hi = F.floor(F.greatest("y1", "y2") / bucket).cast("long")
-    eb = edges.withColumn("b", F.explode(F.sequence(b_lo, b_hi)))
-    pb = pts.withColumn("b", F.floor(F.col("lat") / bucket).cast("long"))
-    hits = (pb.join(eb, "b", "inner")
+    at = lambda x: F.floor(x / bucket).cast("long")
+    row = ["polygon_id", "ring", "row"]
+    edges = polygon_edges(boundaries).withColumn("row", F.explode(F.sequence(at(F.least("y1", "y2")), at(F.greatest("y1", "y2")))))
+    covered = (edges.groupBy(*row).agg(F.min(F.least("x1", "x2")).alias("west"), F.max(F.greatest("x1", "x2")).alias("east"))
+               .select(*row, F.explode(F.sequence(at(F.col("west")), at(F.col("east")))).alias("column")))
+    hits = (pts.withColumn("row", at(F.col("lat"))).withColumn("column", at(F.col("lon")))
+            .join(covered, ["row", "column"]).join(edges, row)
             .filter(_crosses(F.col("lat")) & (_crossing_x(F.col("lat")) > F.col("lon")))
             .groupBy("lon", "lat", "polygon_id", "ring").agg(F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") % 2 == 1))
@@ -213,26 +216,25 @@ def thin_points(points: DataFrame, radius: float = THINNING_RADIUS, order: Seque
     then longitude and latitude) within ``radius`` of it, itself included, and the
     distinct nominees are kept.
 
-    Points are bucketed into cells of side ``radius``; each point meets only the
-    points of its own and the eight neighbouring cells.  As with a sequential pass,
-    two kept points can still lie within the radius of each other.
+    All points of one small cell lie within the radius of each other, so each can at
+    worst nominate the cell's first point.  From the cells around, only points that come
+    before that one matter; they are picked per cell before they meet its points.  As with
+    a sequential pass, two kept points can still lie within the radius of each other.
     """
     keys = [*order, "lon", "lat"]
-    cell = points.withColumn("cx", F.floor(F.col("lon") / radius).cast("long")).withColumn(
-        "cy", F.floor(F.col("lat") / radius).cast("long"))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    probe = (cell.select("surface", *[F.col(k).alias(f"a_{k}") for k in keys], "cx", "cy",
-                         F.explode(offsets).alias("o"))
-             .select("surface", *[f"a_{k}" for k in keys], (F.col("cx") + F.col("o.dx")).alias("cx"),
-                     (F.col("cy") + F.col("o.dy")).alias("cy")))
-    cand = cell.select("surface", *[F.col(k).alias(f"b_{k}") for k in keys], "cx", "cy")
-    near = (probe.join(cand, ["surface", "cx", "cy"], "inner")
-            .filter(F.hypot(F.col("a_lon") - F.col("b_lon"), F.col("a_lat") - F.col("b_lat")) <= radius))
-    nominee = (near.groupBy("surface", *[f"a_{k}" for k in keys])
-               .agg(F.min(F.struct(*[F.col(f"b_{k}").alias(k) for k in keys])).alias("n"))
-               .select("surface", *[F.col(f"n.{k}").alias(k) for k in keys])
-               .dropDuplicates())
+    # The diagonal of such a cell is just below the radius, which then spans at most two cells.
+    side = 0.7 * radius
+    cell = ["surface", "cx", "cy"]
+    placed = points.select("surface", F.struct(*keys).alias("p"), F.floor(F.col("lon") / side).cast("long").alias("cx"),
+                           F.floor(F.col("lat") / side).cast("long").alias("cy"))
+    first = placed.groupBy(*cell).agg(F.min("p").alias("first"))
+    steps = F.explode(F.sequence(F.lit(-2), F.lit(2)))
+    reached = placed.withColumn("dx", steps).withColumn("dy", steps).select(
+        "surface", F.col("p").alias("n"), (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"))
+    earlier = reached.join(first, cell).filter(F.col("n") <= F.col("first")).select(*cell, "n").distinct()
+    nominee = (placed.join(earlier, cell)
+               .filter(F.hypot(F.col("p.lon") - F.col("n.lon"), F.col("p.lat") - F.col("n.lat")) <= radius)
+               .groupBy("surface", "p").agg(F.min("n").alias("n")).select("surface", "n.*").distinct())
     # A key may be null, as a province can be.
     same = [F.col(f"points.{k}").eqNullSafe(F.col(f"kept.{k}")) for k in ("surface", *keys)]
     return points.alias("points").join(nominee.alias("kept"), same, "left_semi").select(*points.columns)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import numpy as np
 import pytest
 
@@ -24,6 +27,19 @@ def test_thinning_keeps_first_of_each_neighbourhood(spark):
     assert kept == ["a", "b"]
 
 
+def test_thinning_equals_a_full_comparison(spark):
+    """Crowded and lonely points in two surfaces, some repeated, some without a province."""
+    rng = random.Random(5)
+    pts = [(rng.choice("ab"), f"{rng.randrange(60):02}", rng.choice([None, "X", "Y"]), rng.gauss(0, 0.06), rng.gauss(0, 0.06)) for _ in range(400)]
+    pts += pts[:20]
+    before = lambda p: (p[1], p[2] or "", p[3], p[4])
+    expected = {(p[0], *min((q for q in pts if q[0] == p[0] and math.hypot(q[3] - p[3], q[4] - p[4]) <= 0.05), key=before)[1:]) for p in pts}
+    frame = spark.createDataFrame(pts, "surface string, station_id string, state string, lon double, lat double")
+    kept = [tuple(r) for r in spatial.thin_points(frame, 0.05, ["station_id", "state"]).collect()]
+    assert set(kept) == expected and len(kept) == sum(p in expected for p in pts)
+
+
+
 def test_kriging_reproduces_known_values(spark):
     grid = Grid("unit", 0.0, 5.0, 0.0, 5.0, 11, 11)
     pts = spark.createDataFrame([("s", "a", 0.0, 0.0, 10.0), ("s", "b", 1.0, 0.0, 20.0), ("s", "c", 0.0, 1.0, 30.0)],
