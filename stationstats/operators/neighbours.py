@@ -10,8 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.rounding import to_tenths
 from ..model import MEASURES, Measure
@@ -60,19 +64,21 @@ def daily_means(tagged: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def nearest_neighbours(days: DataFrame, stations: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """The ``k`` nearest other sites that have values of the measure: ``measure, site, neighbour``."""
+    """The ``k`` nearest other sites that have values of the measure: ``measure, site, neighbour, block``."""
     placed = sites(stations).select(F.struct("station_id", "state").alias("site"), "lon", "lat")
     reporting = days.select("measure", "site").distinct().join(placed, "site")
-    return nearest(reporting, reporting, k).select("measure", "site", "neighbour")
+    return nearest(reporting, reporting, k).select("measure", "site", "neighbour", "block")
 
 
 def nearest(wanted: DataFrame, others: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest of ``others`` to each wanted site: ``measure, site, neighbour, distance, place``.
+    """The ``k`` nearest of ``others`` to each wanted site: ``measure, site, neighbour, distance, place, block``.
 
     Both tables hold ``measure, site, lon, lat``; a site is never its own neighbour.  Of
     tied ones the lowest code, then province, comes first.  Each site looks around at the
     finest level at which its own cell holds more than ``k`` of the others.  These lie
     within one and a half sides, so two rings of cells hold all that can be nearest.
+    Sites of one ``block`` looked around at the same level from cells side by side, so
+    they share most of their neighbours.
     """
     side = F.lit(SMALLEST_CELL) * F.pow(F.lit(2.0), "level")
     half = SMALLEST_CELL * 2 ** (LEVELS - 2)
@@ -86,14 +92,15 @@ def nearest(wanted: DataFrame, others: DataFrame, k: int) -> DataFrame:
     crowded = held.groupBy(*cell).agg(F.count("*").alias("n")).filter((F.col("n") > k) | (F.col("level") == LEVELS - 1))
     ring = F.explode(F.sequence(F.lit(-2), F.lit(2)))
     around = (in_cells(wanted).join(crowded, cell).groupBy("measure", "site").agg(F.min(F.struct("level", "cx", "cy", "lon", "lat")).alias("c"))
-              .select("measure", "site", "c.*").withColumn("dx", ring).withColumn("dy", ring)
-              .select("measure", "level", (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"), "site",
+              .select("measure", "site", "c.*", F.struct("c.level", F.floor(F.col("c.cx") / 2).alias("x"), F.floor(F.col("c.cy") / 2).alias("y")).alias("block"))
+              .withColumn("dx", ring).withColumn("dy", ring)
+              .select("measure", "level", (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"), "site", "block",
                       F.col("lon").alias("x"), F.col("lat").alias("y")))
     pairs = (around.join(held.withColumnRenamed("site", "neighbour"), cell).filter(F.col("site") != F.col("neighbour"))
              .withColumn("distance", F.hypot(F.col("lon") - F.col("x"), F.col("lat") - F.col("y"))))
     order = Window.partitionBy("measure", "site").orderBy(F.round(F.col("distance") / TIE), "neighbour")
     return pairs.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k).select(
-        "measure", "site", "neighbour", "distance", "place")
+        "measure", "site", "neighbour", "distance", "place", "block")
 
 
 def complete_days(days: DataFrame, near: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
@@ -124,18 +131,36 @@ def complete_days(days: DataFrame, near: DataFrame, measures: Sequence[Measure]
 def yearly_differences(days: DataFrame, near: DataFrame) -> DataFrame:
     """Mean of site minus neighbour over their common days: ``measure, site, neighbour, year, difference``.
 
-    A year of a site travels as one array with a place for each day, so the exchange for
-    all neighbours moves one row a year instead of one a day.
+    A year of a site travels as one row, once to each block of sites that needs it.  A
+    task then holds one year of one block and compares whole years at a time.
     """
-    entries = F.map_from_entries(F.collect_list(F.struct(F.dayofyear("date"), "value")))
-    years = days.groupBy("measure", "site", F.year("date").alias("year")).agg(entries.alias("by_day")).select(
-        "measure", "site", "year", F.transform(F.sequence(F.lit(1), F.lit(366)), lambda d: F.try_element_at("by_day", d)).alias("own"))
-    others = years.select("measure", F.col("site").alias("neighbour"), "year", F.col("own").alias("other"))
-    common = F.filter(F.zip_with("own", "other", lambda a, b: a - b), lambda x: x.isNotNull())
-    return (near.join(years, ["measure", "site"]).join(others, ["measure", "neighbour", "year"])
-            .select("measure", "site", "neighbour", "year", common.alias("common")).filter(F.size("common") > 0)
-            .select("measure", "site", "neighbour", "year",
-                    (F.aggregate("common", F.lit(0.0), lambda s, x: s + x) / F.size("common")).alias("difference")))
+    # Dealt out by site, so the years are gathered and joined without another exchange.
+    held = F.collect_list(F.struct(F.dayofyear("date").alias("day"), "value")).alias("held")
+    years = (days.repartition("measure", "site").groupBy("measure", "site", F.year("date").alias("year")).agg(held)
+             .select("measure", "site", "year", "held.day", "held.value"))
+    lent = near.select("measure", "block", F.col("neighbour").alias("site"), F.lit(None).alias("neighbour"))
+    needed = (near.select("measure", "block", "site", "neighbour").unionByName(lent)
+              .groupBy("measure", "block", "site").agg(F.collect_list("neighbour").alias("neighbours")))
+
+    def compare(block: pa.Table) -> pa.Table:
+        rows = np.repeat(np.arange(block.num_rows), pc.list_value_length(block["day"]).to_numpy())
+        values = np.full((block.num_rows, 367), np.nan)
+        values[rows, pc.list_flatten(block["day"]).to_numpy()] = pc.list_flatten(block["value"]).to_numpy()
+        place = {tuple(s.values()): i for i, s in enumerate(block["site"].to_pylist())}
+        pairs = [(i, place[tuple(s.values())]) for i, around in enumerate(block["neighbours"].to_pylist())
+                 for s in around if tuple(s.values()) in place]
+        own, other = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
+        apart = values[own] - values[other]
+        common = np.count_nonzero(~np.isnan(apart), axis=1)
+        own, other, total, common = [x[common > 0] for x in (own, other, np.nansum(apart, axis=1), common)]
+        return pa.table({"measure": block["measure"].take(pa.array(own)), "site": block["site"].take(pa.array(own)),
+                         "neighbour": block["site"].take(pa.array(other)), "year": block["year"].take(pa.array(own)),
+                         "difference": pa.array(total / common)})
+
+    site = T.StructType([T.StructField("station_id", T.StringType()), T.StructField("state", T.StringType())])
+    schema = T.StructType([T.StructField("measure", T.StringType()), T.StructField("site", site), T.StructField("neighbour", site),
+                           T.StructField("year", T.IntegerType()), T.StructField("difference", T.DoubleType())])
+    return years.join(needed, ["measure", "site"]).groupBy("measure", "block", "year").applyInArrow(compare, schema)
 
 
 def level_breaks(differences: DataFrame, least_years: int = LEAST_YEARS) -> DataFrame:

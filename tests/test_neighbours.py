@@ -74,6 +74,30 @@ def test_a_moved_station_breaks_where_it_moved(spark):
     assert neighbours.level_breaks(differences.filter("year < 2009")).count() == 0
 
 
+def test_blocks_compare_whole_years_and_share_their_sites(spark):
+    """Forty sites close together and their ten nearest each, with days missing at random, against a plain restatement."""
+    rng = random.Random(5)
+    stations = spark.createDataFrame([(f"S{i:02}", None if i % 9 == 0 else "X", i % 8 / 100, i // 8 / 100) for i in range(40)], CARD)
+    rows = [{"date": dt.date(year, 12, d), "station_id": c.station_id, "state": c.state, "temp": rng.randint(0, 300) / 10}
+            for c in stations.collect() for year in (2023, 2024) for d in range(20, 32) if rng.random() < 0.3]
+    days = neighbours.day_values(observed(spark, rows), stations, [TEMP])
+    near = neighbours.nearest_neighbours(days, stations)
+    values = {}
+    for r in rows:
+        values.setdefault((r["station_id"], r["date"].year), {})[r["date"]] = r["temp"]
+    expected = {}
+    for a, b in [(r.site.station_id, r.neighbour.station_id) for r in near.collect()]:
+        for year in (2023, 2024):
+            own, other = values.get((a, year), {}), values.get((b, year), {})
+            if common := own.keys() & other.keys():
+                expected[a, b, year] = sum(own[d] - other[d] for d in common) / len(common)
+    found = neighbours.yearly_differences(days, near).collect()
+    assert len(found) == len(expected)
+    assert {(r.site.station_id, r.neighbour.station_id, r.year): r.difference for r in found} == pytest.approx(expected, abs=1e-9)
+    lent = near.select("block", "neighbour").distinct().count()
+    assert lent < near.count() / 3
+
+
 def test_completed_days_match_sql(spark, odd_dir):
     """Compared by difference: many estimates lie exactly between two rounded values."""
     key = ["station_id", "state", "measure", "date"]
