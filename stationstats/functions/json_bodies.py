@@ -70,12 +70,20 @@ def parse_body(body: str | None) -> list[list[dict]] | None:
     return parsed
 
 
+def parse_bodies(bodies: pa.Array) -> pa.Array:
+    """The result of :func:`parse_body` for each body.
+
+    Records take many times the memory of their text while they are Python objects, so
+    each body's are packed before the next body is parsed.
+    """
+    kind = pa.list_(pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())])))
+    return pa.concat_arrays([pa.array([], type=kind), *(pa.array([parse_body(b.as_py())], type=kind) for b in bodies)])
+
+
 def body_records(body: Column) -> Column:
     """A column with the result of :func:`parse_body`."""
-    kind = pa.list_(pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())])))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([parse_body(b) for b in batch.to_pylist()], type=kind)
+        yield from map(parse_bodies, batches)
 
     return F.arrow_udf(run, RECORDS_TYPE)(body)

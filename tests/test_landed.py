@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from landed_python import check, parse_body, values
@@ -144,3 +147,21 @@ def test_stream_takes_late_files_once_across_restarts(spark, tmp_path, small_dir
     refused = {(r.file_id, r.reason) for r in read_rejects(spark, paths).collect()}
     taken = sorted((r.file_id, r.indicativo) for r in read_ingested(spark, paths, specs).collect())
     assert taken == [(1, "A"), (3, "B")] and refused == {(2, "unparseable")}
+
+
+def test_bodies_are_packed_one_by_one():
+    """Many bodies take hardly more memory as Python objects than one of them."""
+    body = json.dumps([{f"field{i}": f"value {i} of {r}" for i in range(20)} for r in range(50)])
+
+    def peak(n):
+        bodies = pa.array([body] * n)
+        tracemalloc.start()
+        parsed = json_bodies.parse_bodies(bodies)
+        top = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(parsed) == n and parsed[n - 1].as_py() == json_bodies.parse_body(body)
+        return top
+
+    peak(1)
+    assert peak(60) < 3 * peak(1)
+    assert len(json_bodies.parse_bodies(pa.array([], pa.string()))) == 0
