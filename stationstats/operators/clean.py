@@ -245,15 +245,10 @@ def clean_stations(raw: DataFrame) -> DataFrame:
 
 def observations_from_sources(obs_daily: DataFrame, sec_daily: DataFrame,
                               sec_stations: DataFrame) -> DataFrame:
-    """Both providers' day records, harmonised, appended and typed.
-
-    Rows are gathered by the year in their date before they are parsed, so a later write
-    by year has few files; adaptive execution splits years too large for one task.
-    """
+    """Both providers' day records, harmonised, appended and typed by the tasks that read them."""
     raw = union_sources(obs_daily, harmonize_observations(sec_daily, sec_stations),
                         columns=RAW_DAILY_FIELDS)
-    by_year = raw.withColumn("_landed_year", F.substring("fecha", 1, 4)).hint("rebalance", "_landed_year")
-    return clean_observations(by_year)
+    return clean_observations(raw)
 
 
 def stations_from_sources(obs_stations: DataFrame, sec_stations: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from ..operators.clean import (
     harmonize_stations,
     stations_from_sources,
 )
-from ..session import small_methods
+from ..session import typed_writes
 from ..sources.sinks import publish
 from ..sources.tables import read_table
 from . import sql
@@ -45,7 +45,7 @@ def harmonize_secondary_stations(spark: SparkSession, data_dir: str) -> DataFram
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both providers' day records typed and written as Parquet partitioned by year."""
     obs = clean_observations_from_raw(spark, data_dir)
-    with small_methods(spark):
+    with typed_writes(spark):
         written = publish(obs.withColumn("year", F.year("date")), "clean_observations", partition_by=["year"],
                           compact=False)
     return written.select(*obs.columns)

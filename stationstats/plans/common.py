@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.clean import OBSERVATION_SCHEMA, observations_from_sources, stations_from_sources
-from ..session import fresh_path, output_root, small_methods
+from ..session import fresh_path, output_root, typed_writes
 from ..sources.tables import read_table, table_path
 
 OBSERVATION_INPUTS = ("obs_daily", "sec_daily", "sec_stations")
@@ -60,7 +60,7 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     if path is None:
         obs = clean_observations_from_raw(spark, data_dir).filter(F.col("date").isNotNull())
         path = fresh_path(output_root(spark), "clean_observation_table")
-        with small_methods(spark):
+        with typed_writes(spark):
             (obs.withColumn("year", F.year("date"))
                 .write.mode("errorifexists").option("maxRecordsPerFile", CLEAN_RECORDS_PER_FILE)
                 .partitionBy("year").parquet(path))

@@ -17,6 +17,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "stationstats.output.dir"
+# Files that a task writing by year holds open at once.
+OPEN_YEARS = 64
 
 # Settings the jobs are written for: ANSI semantics (the rules use try_*), UTC for
 # the few timestamp conversions, AQE for runtime coalescing and skew splitting.
@@ -42,20 +44,23 @@ def build_session(master: str | None = None, app_name: str = "stationstats",
 
 
 @contextmanager
-def small_methods(spark: SparkSession) -> Iterator[None]:
-    """Run the writes inside this block with generated methods that the JVM will compile.
+def typed_writes(spark: SparkSession) -> Iterator[None]:
+    """Run writes of typed records by year inside this block; the earlier settings return after.
 
     HotSpot never compiles a method above 8000 bytes of bytecode, and a select of many
     parsed columns exceeds that when fused into one.  With this limit, Spark generates
-    one smaller method per group of columns instead.  The earlier setting returns after.
+    one smaller method per group of columns instead.  A task keeps one file open per
+    year, so its rows need no sorting by year; only rows of years beyond that number do.
     """
-    key = "spark.sql.codegen.hugeMethodLimit"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "8000")
+    settings = {"spark.sql.codegen.hugeMethodLimit": "8000", "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_YEARS)}
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _is_local(spark: SparkSession) -> bool:

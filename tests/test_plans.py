@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stationstats.plans import conditions, network, rankings, trends
+from stationstats.plans import common, conditions, network, rankings, trends
 
 
 def _plan(df) -> str:
@@ -35,3 +35,8 @@ def test_top_trend_changes_ranks_each_measure(spark, small_dir):
         assert len(group) <= 5
         incs = [r.inc for r in sorted(group, key=lambda r: r.top)]
         assert incs == sorted(incs, reverse=(direction == "highest"))
+
+
+def test_day_records_are_typed_where_they_are_read(spark, small_dir):
+    """Raw day records are wide, so none of them is exchanged before the typed table is written."""
+    assert "rebalance" not in _plan(common.clean_observations_from_raw(spark, small_dir)).lower()
