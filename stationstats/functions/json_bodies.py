@@ -9,8 +9,11 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECORDS_TYPE = "array<array<struct<key: string, value: string>>>"
+# Bytes of text whose records are handed back at once, in one body or several.
+PIECE_BYTES = 1_000_000
 
 
 class _Number(str):
@@ -80,10 +85,19 @@ def parse_bodies(bodies: pa.Array) -> pa.Array:
     return pa.concat_arrays([pa.array([], type=kind), *(pa.array([parse_body(b.as_py())], type=kind) for b in bodies)])
 
 
-def body_records(body: Column) -> Column:
-    """A column with the result of :func:`parse_body`."""
+def parse_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The results of :func:`parse_bodies`, in pieces of few bodies.
+
+    A batch may hold as much text as a task reads, so its records are handed back piece
+    by piece and never held all at once.
+    """
+    for bodies in batches:
+        read = np.cumsum(pc.fill_null(pc.binary_length(bodies), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(read // PIECE_BYTES)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(bodies)]):
+            yield parse_bodies(bodies.slice(start, end - start))
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(parse_bodies, batches)
 
-    return F.arrow_udf(run, RECORDS_TYPE)(body)
+def body_records(body: Column) -> Column:
+    """A column with the result of :func:`parse_body`."""
+    return F.arrow_udf(parse_batches, RECORDS_TYPE)(body)

@@ -165,3 +165,21 @@ def test_bodies_are_packed_one_by_one():
     peak(1)
     assert peak(60) < 3 * peak(1)
     assert len(json_bodies.parse_bodies(pa.array([], pa.string()))) == 0
+
+
+def test_records_of_a_large_batch_are_handed_back_in_pieces():
+    """A batch of forty times the text takes hardly more memory, and every body keeps its place."""
+    body = json.dumps([{f"field{i}": f"value {i} of {r}" for i in range(20)} for r in range(600)])
+
+    def peak(n):
+        bodies = pa.array([None, body, "broken"] * n)
+        expected = [json_bodies.parse_body(b) for b in (None, body, "broken")]
+        before, top, found = pa.total_allocated_bytes(), 0, 0
+        for piece in json_bodies.parse_batches(iter([bodies, bodies.slice(0, 0)])):
+            top = max(top, pa.total_allocated_bytes() - before)
+            assert piece.to_pylist() == [expected[(found + i) % 3] for i in range(len(piece))]
+            found += len(piece)
+        assert found == len(bodies)
+        return top
+
+    assert peak(40) < 8 * peak(1)
