@@ -29,12 +29,18 @@ LEAST_TOTALS, INDEX_LIMIT = 10, 3.0
 
 def month_sums(obs: DataFrame, measures: Sequence[Measure] = MEASURES, by: Sequence[str] = ("station_id", "state"),
                period: Period | None = None) -> DataFrame:
-    """Sum of tenths and number of values per station, month and measure: ``by..., year, month, measure, s, n``."""
+    """Sum of tenths and number of values per station, month and measure: ``by..., year, month, measure, s, n``.
+
+    Months are dealt out by the first column of ``by`` while all measures share a row, so
+    later steps per station need no exchange.  The number of partitions is fixed, since
+    these rows pack so well that partitions merged by size would outgrow memory.
+    """
     sums = [a for m in measures for a in (F.sum(to_tenths(F.col(m.column))).alias(f"{m.label}__s"),
                                           F.count(m.column).alias(f"{m.label}__n"))]
     wide = in_period(obs, period).groupBy(*by, F.year("date").alias("year"), F.month("date").alias("month")).agg(*sums)
     parts = ", ".join(f"'{m.label}', `{m.label}__s`, `{m.label}__n`" for m in measures)
-    return wide.select(*by, "year", "month", F.expr(f"stack({len(measures)}, {parts}) AS (measure, s, n)")).filter("n > 0")
+    partitions = int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return wide.repartition(partitions, by[0]).select(*by, "year", "month", F.expr(f"stack({len(measures)}, {parts}) AS (measure, s, n)")).filter("n > 0")
 
 
 def month_values(sums: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:

@@ -56,6 +56,14 @@ def test_months_against_their_normal(spark):
         ("temp", 1991, 21.0, 23.0, 2, -2.0), ("temp", 2020, 25.0, 23.0, 2, 2.0), ("temp", 2021, 30.0, 23.0, 2, 7.0)]
 
 
+def test_months_travel_before_their_measures_are_split(spark, capsys):
+    """No exchange deals rows out by measure, of which there are six times as many."""
+    obs = observed(spark, [{"date": day("2000-07-01"), "station_id": "A", "temp": 1.0}])
+    normals.month_anomalies(normals.month_values(normals.month_sums(obs))).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any("measure" in line for line in exchanges)
+
+
 @pytest.mark.parametrize("temps,rain,climate", [
     ([27.0] * 12, [5.0] * 12, "Af"), ([20.0] * 12, [0.0] * 12, "BWh"), ([-5.0] * 12, [1.0] * 12, "EF"),
     ([8, 9, 11, 13, 17, 21, 25, 25, 21, 17, 12, 9], [3, 3, 3, 2, 1, 0.5, 0.1, 0.2, 1, 3, 3, 3], "Csa"),
