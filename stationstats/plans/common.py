@@ -62,7 +62,7 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
         path = fresh_path(output_root(spark), "clean_observation_table")
         with typed_writes(spark):
             (obs.withColumn("year", F.year("date"))
-                .write.mode("errorifexists").option("maxRecordsPerFile", CLEAN_RECORDS_PER_FILE)
+                .write.mode("errorifexists").option("compression", "zstd").option("maxRecordsPerFile", CLEAN_RECORDS_PER_FILE)
                 .partitionBy("year").parquet(path))
         _CLEAN_TABLES[key] = path
     return spark.read.schema(_STORED_SCHEMA).parquet(path)

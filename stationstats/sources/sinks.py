@@ -26,7 +26,7 @@ def write_result(df: DataFrame, path: str, partition_by: Sequence[str] = (), com
     are written by the tasks that computed them, so no value is funnelled into one task.
     """
     writer_df = df.repartition(*partition_by) if (partition_by and compact) else df
-    writer = writer_df.write.mode("errorifexists")
+    writer = writer_df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

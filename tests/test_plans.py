@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from stationstats.plans import common, conditions, network, rankings, trends
+from stationstats.sources.sinks import write_result
 
 
 def _plan(df) -> str:
@@ -40,3 +41,9 @@ def test_top_trend_changes_ranks_each_measure(spark, small_dir):
 def test_day_records_are_typed_where_they_are_read(spark, small_dir):
     """Raw day records are wide, so none of them is exchanged before the typed table is written."""
     assert "rebalance" not in _plan(common.clean_observations_from_raw(spark, small_dir)).lower()
+
+
+def test_typed_tables_are_packed_tightly(spark, small_dir, tmp_path):
+    written = spark.read.parquet(write_result(spark.range(10), str(tmp_path / "result")))
+    for table in (written, common.observations(spark, small_dir)):
+        assert all(name.endswith(".zstd.parquet") for name in table.inputFiles())
