@@ -45,22 +45,26 @@ def sites(stations: DataFrame) -> DataFrame:
 def day_values(obs: DataFrame, stations: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
     """The mean of a date's values per measure and site: ``measure, site, date, value``.
 
-    The codes and provinces that occur are matched with the cards first, so every
-    observation meets one small table and is then aggregated once.
+    The codes and provinces that occur are matched with the cards first and stored, so every
+    observation meets one table known to be small and is then aggregated once.
     """
     seen = per_station(obs.select("station_id", "state").distinct(), stations, ["state"], [F.count("*").alias("n")])
-    taken = with_station(seen.withColumnRenamed("state", "seen_state"), sites(stations)).select(
-        F.col("station_id").alias("code"), "seen_state", F.struct("station_id", "state").alias("site"))
+    taken = materialize(with_station(seen.withColumnRenamed("state", "seen_state"), sites(stations)).select(
+        F.col("station_id").alias("code"), "seen_state", F.struct("station_id", "state").alias("site")), "observed_sites")
     tagged = obs.join(taken, (F.col("station_id") == F.col("code")) & F.col("state").eqNullSafe(F.col("seen_state")))
     return daily_means(tagged, {m.label: m.column for m in measures})
 
 
 def daily_means(tagged: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """The mean per site and date of each named column's values: ``measure, site, date, value``."""
-    sums = [a for label, c in columns.items() for a in (F.sum(to_tenths(F.col(c))).alias(f"{label}__s"), F.count(c).alias(f"{label}__n"))]
-    parts = ", ".join(f"'{label}', `{label}__s`, `{label}__n`" for label in columns)
-    return (tagged.groupBy("site", "date").agg(*sums).select("site", "date", F.expr(f"stack({len(columns)}, {parts}) AS (measure, s, n)"))
-            .filter("n > 0").select("measure", "site", "date", (F.col("s") / (F.col("n") * 10.0)).alias("value")))
+    """The mean per site and date of each named column's values: ``measure, site, date, value``.
+
+    They are stored, because several steps read them, with one row for all measures of a date.
+    """
+    means = [F.try_divide(F.sum(to_tenths(F.col(c))), F.count(c) * 10.0).alias(label) for label, c in columns.items()]
+    stored = materialize(tagged.groupBy("site", "date").agg(*means), "day_values")
+    parts = ", ".join(f"'{label}', `{label}`" for label in columns)
+    return (stored.select("site", "date", F.expr(f"stack({len(columns)}, {parts}) AS (measure, value)"))
+            .filter("value IS NOT NULL").select("measure", "site", "date", "value"))
 
 
 def nearest_neighbours(days: DataFrame, stations: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -194,18 +198,20 @@ def nearest_with_common_days(days: DataFrame, other_days: DataFrame, places: Dat
     ``days`` hold ``measure, site, date, value`` and ``places`` hold ``site, lon, lat``.
     Few nearest sites are tried first, and more for those without a match.  Only sites
     that share a date with any other at all are searched for, so every search ends.
+    The dates of a site are kept as bits, 64 days to a number.
     """
-    dates = other_days.select("measure", "date").distinct()
-    wanted = materialize(days.join(dates, ["measure", "date"], "left_semi").select("measure", "site").distinct().join(places, "site"), "wanted_sites")
-    others = materialize(other_days.select("measure", "site").distinct().join(other_places, "site"), "other_sites")
-    year = ["measure", "site", F.year("date").alias("year")]
-    own, theirs = [materialize(d.groupBy(*year).agg(F.collect_list(F.dayofyear("date")).alias(name)), "days_of_years")
+    span, day = F.expr("shiftright(unix_date(date), 6)").alias("span"), F.expr("bit_or(shiftleft(1L, unix_date(date) & 63))")
+    own, theirs = [materialize(d.groupBy("measure", "site", span).agg(day.alias(name)), "dates_held")
                    for d, name in ((days, "own"), (other_days, "theirs"))]
+    shared = F.col("own").bitwiseAND(F.col("theirs")) != 0
+    together = theirs.groupBy("measure", "span").agg(F.bit_or("theirs").alias("theirs"))
+    wanted = materialize(own.join(together, ["measure", "span"]).filter(shared).select("measure", "site").distinct().join(places, "site"), "wanted_sites")
+    others = materialize(theirs.select("measure", "site").distinct().join(other_places, "site"), "other_sites")
     theirs = theirs.withColumnRenamed("site", "neighbour")
     found, tried, k = [], 0, FIRST_SEARCH
     while not found or not wanted.isEmpty():
         pairs = nearest(wanted, others, k).filter(F.col("place") > tried)
-        common = pairs.join(own, ["measure", "site"]).join(theirs, ["measure", "neighbour", "year"]).filter(F.arrays_overlap("own", "theirs"))
+        common = pairs.join(own, ["measure", "site"]).join(theirs, ["measure", "neighbour", "span"]).filter(shared)
         found.append(materialize(common.groupBy("measure", "site").agg(F.min(F.struct("place", "neighbour", "distance")).alias("first"))
                                  .select("measure", "site", "first.neighbour", "first.distance"), "nearest_with_common_days"))
         wanted = materialize(wanted.join(found[-1], ["measure", "site"], "left_anti"), "wanted_sites")
@@ -218,13 +224,14 @@ def agreement(days: DataFrame, other_days: DataFrame, pairs: DataFrame) -> DataF
 
     Returns ``measure, site, neighbour, distance, days, bias, rmse, correlation``.  The bias
     is the site minus its neighbour.  Without variation on either side, the correlation is null.
+    The other days are first cut down to those of sites in a pair, which may be few of them.
     """
     a, b = F.col("value"), F.col("other")
-    theirs = other_days.select("measure", F.col("site").alias("neighbour"), "date", F.col("value").alias("other"))
+    theirs = other_days.select("measure", F.col("site").alias("neighbour"), "date", F.col("value").alias("other")).join(pairs, ["measure", "neighbour"])
     bias = F.avg(a - b)
     correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     constant = (F.min(a) == F.max(a)) | (F.min(b) == F.max(b))
-    return (days.join(pairs, ["measure", "site"]).join(theirs, ["measure", "neighbour", "date"])
+    return (days.join(theirs, ["measure", "site", "date"])
             .groupBy("measure", "site", "neighbour", "distance")
             .agg(F.count("*").alias("days"), F.when(F.abs(bias) < NO_BIAS, 0.0).otherwise(bias).alias("bias"),
                  F.sqrt(F.avg((a - b) * (a - b))).alias("rmse"), F.when(~constant, correlation).alias("correlation")))

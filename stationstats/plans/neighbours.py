@@ -20,9 +20,9 @@ SHARED_COLUMNS = ("temp", "temp_min", "temp_max", "prec", "wind_vel", "rel_hum")
 
 
 def _days_and_neighbours(spark: SparkSession, data_dir: str, measures: Sequence[Measure]) -> tuple[DataFrame, DataFrame]:
-    """Day values, stored because several steps read them, and each station's neighbours."""
+    """Day values and each station's neighbours, both stored because several steps read them."""
     clean = stations(spark, data_dir)
-    days = materialize(neighbours.day_values(observations(spark, data_dir), clean, measures), "day_values")
+    days = neighbours.day_values(observations(spark, data_dir), clean, measures)
     return days, materialize(neighbours.nearest_neighbours(days, clean), "neighbours")
 
 
@@ -48,12 +48,11 @@ def _provider(daily: DataFrame, listed: DataFrame, code: str | None) -> tuple[Da
     # Typing passes province names on, so the province code travels in their place.
     province = F.col(code).cast("string") if code else F.lit(None).cast("string")
     site = F.struct("station_id", "state").alias("site")
-    places = (clean_stations(listed.withColumn("provincia", province)).dropna(subset=["long_dec", "lat_dec"])
-              .groupBy(site).agg(F.min(F.struct("long_dec", "lat_dec")).alias("p"))
-              .select("site", F.col("p.long_dec").alias("lon"), F.col("p.lat_dec").alias("lat")))
+    places = materialize(clean_stations(listed.withColumn("provincia", province)).dropna(subset=["long_dec", "lat_dec"])
+                         .groupBy(site).agg(F.min(F.struct("long_dec", "lat_dec")).alias("p"))
+                         .select("site", F.col("p.long_dec").alias("lon"), F.col("p.lat_dec").alias("lat")), "places")
     typed = clean_observations(daily.withColumn("provincia", province)).filter("date IS NOT NULL").select(site, "date", *SHARED_COLUMNS)
-    days = neighbours.daily_means(typed, {c: c for c in SHARED_COLUMNS}).join(places, "site", "left_semi")
-    return materialize(places, "places"), materialize(days, "day_values")
+    return places, neighbours.daily_means(typed.join(places, "site", "left_semi"), {c: c for c in SHARED_COLUMNS})
 
 
 def provider_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

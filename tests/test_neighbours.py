@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from statistics import NormalDist
 
 import numpy as np
@@ -134,6 +135,16 @@ def test_the_nearest_site_with_common_days_may_be_far(spark):
     assert neighbours.nearest_with_common_days(days, other_days.limit(0), places, others).count() == 0
 
 
+def test_only_days_of_paired_sites_are_dealt_out(spark):
+    """The other days meet the pairs first, so the days of all other sites stay where they are."""
+    site = "struct<station_id: string, state: string>"
+    days = spark.createDataFrame([], f"measure string, site {site}, date date, value double")
+    pairs = spark.createDataFrame([], f"measure string, site {site}, neighbour {site}, distance double").hint("broadcast")
+    plan = neighbours.agreement(days, days, pairs)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert dealt and not any("neighbour" in keys and "date" in keys for keys in dealt)
+
+
 @pytest.mark.parametrize("shape", [0.3, 1.0, 2.5, 40.0, 5000.0])
 def test_gamma_probability_equals_integration(shape):
     """The density summed over fine steps of ln x, from far below to the wanted point."""
