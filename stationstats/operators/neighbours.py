@@ -107,6 +107,13 @@ def nearest(wanted: DataFrame, others: DataFrame, k: int) -> DataFrame:
         "measure", "site", "neighbour", "distance", "place", "block")
 
 
+def block_sites(near: DataFrame) -> DataFrame:
+    """The sites that each block needs: ``measure, block, site, neighbours``, without neighbours for those only lent to it."""
+    lent = near.select("measure", "block", F.col("neighbour").alias("site"), F.lit(None).alias("neighbour"))
+    return (near.select("measure", "block", "site", "neighbour").unionByName(lent)
+            .groupBy("measure", "block", "site").agg(F.collect_list("neighbour").alias("neighbours")))
+
+
 def complete_days(days: DataFrame, near: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
     """Every date from a site's first to its last value: ``measure, site, date, value, filled``.
 
@@ -114,22 +121,77 @@ def complete_days(days: DataFrame, near: DataFrame, measures: Sequence[Measure]
     mean of that calendar month: by their mean difference, or by the ratio of their sums
     for measures that are summed.  It stays null without such neighbours or where the
     site never had a value in that month.
+
+    A year of a site travels as one row, once to each block of sites that needs it.
     """
-    month = F.month("date").alias("month")
-    normals = days.groupBy("measure", "site", month).agg(F.avg("value").alias("normal"))
-    after = F.lead("date").over(Window.partitionBy("measure", "site").orderBy("date"))
-    gaps = days.withColumn("after", after).filter(F.date_diff("after", "date") > 1).select(
-        "measure", "site", F.explode(F.sequence(F.date_add("date", 1), F.date_sub("after", 1))).alias("date"))
-    known = days.withColumn("month", month).join(normals, ["measure", "site", "month"]).select(
-        "measure", F.col("site").alias("neighbour"), "date", "value", "normal")
-    around = (gaps.join(near, ["measure", "site"], "left").join(known, ["measure", "neighbour", "date"], "left")
-              .groupBy("measure", "site", "date").agg(F.avg(F.col("value") - F.col("normal")).alias("difference"),
-                                                      F.sum("value").alias("total"), F.sum("normal").alias("usual")))
-    ratio = F.when(F.col("usual") == 0, F.lit(0.0) * F.col("normal")).otherwise(F.col("normal") * F.col("total") / F.col("usual"))
-    summed = F.col("measure").isin([m.label for m in measures if m.agg == "sum"])
-    filled = around.withColumn("month", month).join(normals, ["measure", "site", "month"], "left").select(
-        "measure", "site", "date", F.when(summed, ratio).otherwise(F.col("normal") + F.col("difference")).alias("value"), F.lit(True).alias("filled"))
-    return days.withColumn("filled", F.lit(False)).unionByName(filled)
+    summed = [m.label for m in measures if m.agg == "sum"]
+
+    def lend(held: pa.Table, blocks: pa.Table) -> pa.Table:
+        """The years from a site's first to its last day, for each of its blocks, or for none if it has no neighbours."""
+        held = held.sort_by("date")
+        date, value = held["date"].to_numpy().astype("M8[D]"), held["value"].to_numpy()
+        month, year = date.astype("M8[M]").astype(int) % 12, date.astype("M8[Y]")
+        with np.errstate(invalid="ignore"):
+            normal = np.bincount(month, value, 12) / np.bincount(month, minlength=12)
+        since = year.astype(int)
+        start, end = (since[0], since[-1] + 1) if len(since) else (0, 0)
+        cuts = pa.array(np.searchsorted(since, np.arange(start, end + 1)), type=pa.int32())
+        day = pa.ListArray.from_arrays(cuts, pa.array((date - year.astype("M8[D]")).astype(np.int16)))
+        count = max(blocks.num_rows, 1)
+        each, first = np.tile(np.arange(end - start), count), np.zeros((end - start) * count, dtype=np.int64)
+        block = np.repeat(np.arange(count), end - start)
+        if not blocks.num_rows:
+            block = pa.nulls(len(block), pa.int64())
+        return pa.table({
+            "measure": held["measure"].take(first), "block": blocks["block"].take(block), "year": pa.array((each + start + 1970).astype(np.int32)),
+            "site": held["site"].take(first), "neighbours": blocks["neighbours"].take(block), "first": held["date"].take(first),
+            "last": held["date"].take(first + held.num_rows - 1), "normal": pa.array([normal]).take(pa.array(first)), "day": day.take(pa.array(each)),
+            "value": pa.ListArray.from_arrays(cuts, pa.array(value)).take(pa.array(each))})
+
+    def fill(block: pa.Table) -> pa.Table:
+        """Estimates for the missing days of one year of a block's own sites."""
+        def keys(sites: pa.ChunkedArray) -> pa.ChunkedArray:
+            return pc.binary_join_element_wise(pc.struct_field(sites, "station_id"), pc.struct_field(sites, "state"), "\0",
+                                               null_handling="replace", null_replacement="\0")
+
+        year = block["year"][0].as_py()
+        dates = np.arange(f"{year:04}-01-01", f"{year + 1:04}-01-01", dtype="M8[D]")
+        values = np.full((block.num_rows, len(dates)), np.nan)
+        rows = np.repeat(np.arange(block.num_rows), pc.list_value_length(block["day"]).to_numpy())
+        values[rows, pc.list_flatten(block["day"]).to_numpy()] = pc.list_flatten(block["value"]).to_numpy()
+        usual = pc.list_flatten(block["normal"]).to_numpy().reshape(-1, 12)[:, dates.astype("M8[M]").astype(int) % 12]
+        known = ~np.isnan(values)
+        missing = ~known & (dates > block["first"].to_numpy()[:, None]) & (dates < block["last"].to_numpy()[:, None])
+        # Unknown days add nothing to a sum over neighbours.
+        total, normal = np.where(known, values, 0), np.where(known, usual, 0)
+        place = pc.index_in(keys(pc.list_flatten(block["neighbours"])), value_set=keys(block["site"])).to_numpy()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(block["neighbours"]), 0).to_numpy())
+        lent = pc.equal(pc.list_value_length(block["neighbours"]), 0).fill_null(False).to_numpy()
+        found = [np.empty(0)]
+        missing[lent] = False
+        for i in np.flatnonzero(missing.any(axis=1)):
+            around, gaps = place[ends[i - 1] if i else 0:ends[i]], missing[i]
+            pick = np.ix_(around[~np.isnan(around)].astype(int), gaps)
+            own, values_sum, normals_sum, n = usual[i, gaps], total[pick].sum(axis=0), normal[pick].sum(axis=0), known[pick].sum(axis=0)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                estimate = (np.where(normals_sum == 0, 0 * own, own * values_sum / normals_sum) if block["measure"][0].as_py() in summed
+                            else own + (total[pick] - normal[pick]).sum(axis=0) / n)
+            found.append(np.where(n > 0, estimate, np.nan))
+        site, date = np.nonzero(missing)
+        return pa.table({"measure": block["measure"].take(site), "site": block["site"].take(site), "date": pa.array(dates[date]),
+                         "value": pa.array(np.concatenate(found), from_pandas=True)})
+
+    # The neighbours may come from the same days; new names tell the two apart.
+    held = days.select(*[F.col(c).alias(c) for c in ("measure", "site", "date", "value")])
+    needed = block_sites(near)
+    sent = T.StructType([T.StructField(c, needed.schema[c].dataType) for c in ("measure", "block", "site", "neighbours")])
+    for name, kind in (("year", T.IntegerType()), ("first", T.DateType()), ("last", T.DateType()), ("normal", T.ArrayType(T.DoubleType())),
+                       ("day", T.ArrayType(T.ShortType())), ("value", T.ArrayType(T.DoubleType()))):
+        sent = sent.add(name, kind)
+    estimates = T.StructType([T.StructField(c, held.schema[c].dataType) for c in ("measure", "site", "date", "value")])
+    years = held.groupBy("measure", "site").cogroup(needed.groupBy("measure", "site")).applyInArrow(lend, sent)
+    filled = years.groupBy("measure", "block", "year").applyInArrow(fill, estimates)
+    return days.withColumn("filled", F.lit(False)).unionByName(filled.withColumn("filled", F.lit(True)))
 
 
 def yearly_differences(days: DataFrame, near: DataFrame) -> DataFrame:
@@ -142,9 +204,6 @@ def yearly_differences(days: DataFrame, near: DataFrame) -> DataFrame:
     held = F.collect_list(F.struct(F.dayofyear("date").alias("day"), "value")).alias("held")
     years = (days.repartition("measure", "site").groupBy("measure", "site", F.year("date").alias("year")).agg(held)
              .select("measure", "site", "year", "held.day", "held.value"))
-    lent = near.select("measure", "block", F.col("neighbour").alias("site"), F.lit(None).alias("neighbour"))
-    needed = (near.select("measure", "block", "site", "neighbour").unionByName(lent)
-              .groupBy("measure", "block", "site").agg(F.collect_list("neighbour").alias("neighbours")))
 
     def compare(block: pa.Table) -> pa.Table:
         rows = np.repeat(np.arange(block.num_rows), pc.list_value_length(block["day"]).to_numpy())
@@ -164,7 +223,7 @@ def yearly_differences(days: DataFrame, near: DataFrame) -> DataFrame:
     site = T.StructType([T.StructField("station_id", T.StringType()), T.StructField("state", T.StringType())])
     schema = T.StructType([T.StructField("measure", T.StringType()), T.StructField("site", site), T.StructField("neighbour", site),
                            T.StructField("year", T.IntegerType()), T.StructField("difference", T.DoubleType())])
-    return years.join(needed, ["measure", "site"]).groupBy("measure", "block", "year").applyInArrow(compare, schema)
+    return years.join(block_sites(near), ["measure", "site"]).groupBy("measure", "block", "year").applyInArrow(compare, schema)
 
 
 def level_breaks(differences: DataFrame, least_years: int = LEAST_YEARS) -> DataFrame:

@@ -58,6 +58,19 @@ def test_missing_days_come_from_neighbours(spark):
                    ("prec", 1): (2.0, False), ("prec", 2): (6.0, True), ("prec", 3): (None, True), ("prec", 4): (4.0, False)}
 
 
+def test_missing_days_are_not_dealt_out_one_by_one(spark):
+    """Whole years travel to the neighbours, and a site without any neighbour keeps its gaps as nulls."""
+    stations = spark.createDataFrame([("A", "X", 0.0, 0.0)], CARD)
+    obs = observed(spark, [{"date": dt.date(y, 12, 31), "station_id": "A", "state": "X", "temp": 1.0} for y in (2020, 2022)])
+    days = neighbours.day_values(obs, stations, [TEMP])
+    found = neighbours.complete_days(days, neighbours.nearest_neighbours(days, stations))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any("date" in keys for keys in re.findall(r"hashpartitioning\(([^)]*)\)", plan))
+    rows = found.collect()
+    assert len({r.date for r in rows}) == len(rows) == 731
+    assert sorted(r.date.year for r in rows if r.value is not None) == [2020, 2022]
+
+
 def test_a_moved_station_breaks_where_it_moved(spark):
     """Station A reads two degrees more from 2011 on; its neighbours do not."""
     rng = random.Random(1)
