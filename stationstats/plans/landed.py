@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_path, output_root
 from ..sources import landed
-from ..sources.sinks import compact_to_parquet, materialize, read_result, write_result
+from ..sources.sinks import compact_to_parquet, materialize, publish, read_result, write_result
 from ..sources.tables import RAW_STATION_FIELDS, read_table, spread
 
 PRIMARY, SECONDARY = "primary", "secondary"
@@ -29,8 +29,10 @@ def ingest_landed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = read_table(spark, data_dir, "field_specs")
     fields = landed.ordered_fields(specs, PRIMARY, DAILY)
     # Stored once: the rejects, the sampling of date ranges and the write all read it.
-    checked = materialize(landed.checked_records(_files(spark, data_dir, PRIMARY, DAILY), fields,
-                                                 landed.required_fields(specs, PRIMARY, DAILY)), "landed_daily_checked")
+    checked = landed.checked_records(_files(spark, data_dir, PRIMARY, DAILY), fields,
+                                     landed.required_fields(specs, PRIMARY, DAILY))
+    with landed.few_bodies_at_once(spark):
+        checked = materialize(checked, "landed_daily_checked")
     root = output_root(spark)
     write_result(landed.rejected(checked), fresh_path(root, "landed_daily_rejects"))
     accepted = landed.accepted(checked, fields)
@@ -41,8 +43,9 @@ def ingest_landed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected landed record or file, checked against its own provider's and kind's metadata."""
-    return landed.landed_rejects(spread(read_table(spark, data_dir, "landed_files"), "file_id"),
-                                 read_table(spark, data_dir, "field_specs"))
+    rejects = landed.landed_rejects(_files(spark, data_dir, None, None), read_table(spark, data_dir, "field_specs"))
+    with landed.few_bodies_at_once(spark):
+        return publish(rejects, "landed_rejects")
 
 
 def landed_station_records(files: DataFrame, field_specs: DataFrame) -> DataFrame:
@@ -63,8 +66,9 @@ def landed_station_records(files: DataFrame, field_specs: DataFrame) -> DataFram
 
 def ingest_landed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station files of both providers as one all-text station list in the primary layout."""
-    return landed_station_records(_files(spark, data_dir, None, STATIONS),
-                                  read_table(spark, data_dir, "field_specs"))
+    stations = landed_station_records(_files(spark, data_dir, None, STATIONS), read_table(spark, data_dir, "field_specs"))
+    with landed.few_bodies_at_once(spark):
+        return publish(stations, "landed_stations")
 
 
 # Every rejected landed record or file: bodies parsed with DuckDB's JSON functions, keys

@@ -43,6 +43,19 @@ def build_session(master: str | None = None, app_name: str = "stationstats",
     return builder.getOrCreate()
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Hold these session settings inside this block; the earlier ones return after."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def typed_writes(spark: SparkSession) -> Iterator[None]:
     """Run writes of typed records by year inside this block; the earlier settings return after.
@@ -52,15 +65,9 @@ def typed_writes(spark: SparkSession) -> Iterator[None]:
     one smaller method per group of columns instead.  A task keeps one file open per
     year, so its rows need no sorting by year; only rows of years beyond that number do.
     """
-    settings = {"spark.sql.codegen.hugeMethodLimit": "8000", "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_YEARS)}
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+    with with_settings(spark, {"spark.sql.codegen.hugeMethodLimit": "8000",
+                               "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_YEARS)}):
         yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
 
 
 def _is_local(spark: SparkSession) -> bool:

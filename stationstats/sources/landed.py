@@ -17,12 +17,14 @@ Structured Streaming, and whole files are never gathered in one place.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.json_bodies import body_records
+from ..functions.json_bodies import PIECE_BYTES, body_records
+from ..session import with_settings
 
 REASON_UNPARSEABLE = "unparseable"
 REASON_CASE_COLLISION = "case_collision"
@@ -37,6 +39,15 @@ REJECT_SCHEMA = T.StructType([
 ])
 
 
+def few_bodies_at_once(spark: SparkSession) -> AbstractContextManager[None]:
+    """Parse the landed files of jobs and streams that start inside this block a few bodies at a time.
+
+    Spark hands Python up to 64 MB of text at once, which each task of a large table then
+    holds twice.  With this limit the memory of parsing doesn't depend on the table's size.
+    """
+    return with_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(PIECE_BYTES)})
+
+
 def record_entries(record: Column) -> Column:
     """A nested object's ``(key, value)`` entries with keys in lower case; values stay text."""
     entries = F.map_entries(F.from_json(record, T.MapType(T.StringType(), T.StringType())))

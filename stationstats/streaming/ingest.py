@@ -57,10 +57,12 @@ def ingest_incremental(spark: SparkSession, paths: IngestPaths, field_specs: Dat
     checked = landed.checked_records(files, landed.ordered_fields(field_specs, PRIMARY, DAILY),
                                      landed.required_fields(field_specs, PRIMARY, DAILY))
     year = F.substring("fecha", 1, 4)
-    query = (checked.withColumn("rejected", F.col("reason").isNotNull())
-             .withColumn("year", F.when(year.rlike("^[0-9]{4}$"), year))
-             .writeStream.format("parquet").outputMode("append").option("checkpointLocation", paths.checkpoint)
-             .partitionBy("rejected", "year").trigger(availableNow=True).start(paths.records))
+    writer = (checked.withColumn("rejected", F.col("reason").isNotNull())
+              .withColumn("year", F.when(year.rlike("^[0-9]{4}$"), year))
+              .writeStream.format("parquet").outputMode("append").option("checkpointLocation", paths.checkpoint)
+              .partitionBy("rejected", "year").trigger(availableNow=True))
+    with landed.few_bodies_at_once(spark):
+        query = writer.start(paths.records)
     query.awaitTermination()
     return paths
 

@@ -7,9 +7,11 @@ import json
 import os
 import tracemalloc
 from collections import Counter
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from landed_python import check, parse_body, values
 from stationstats.functions import json_bodies
@@ -124,6 +126,47 @@ def test_bodies_that_are_not_one_json_value_are_refused(body):
     assert json_bodies.parse_body(body) is None
 
 
+@pytest.fixture
+def handed(tmp_path, monkeypatch) -> Callable[[], list[int]]:
+    """The bytes of each batch of bodies that Python has been handed since the test began."""
+    notes, parse = tmp_path / "handed", json_bodies.parse_batches
+    notes.mkdir()
+    folder = str(notes)
+
+    def noted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def each():
+            for bodies in batches:
+                with open(f"{folder}/{os.getpid()}", "a") as f:
+                    f.write(f"{sum(len(b.as_py()) for b in bodies)}\n")
+                yield bodies
+
+        return parse(each())
+
+    monkeypatch.setattr(json_bodies, "parse_batches", noted)
+    return lambda: [int(n) for note in notes.iterdir() for n in note.read_text().split()]
+
+
+def large_landing(spark, path: str) -> int:
+    """Write 60 made-up day files of about 100 kB each into one landed file; returns their text's length."""
+    day = '{"fecha": "2020-01-01", "indicativo": "A1", "nombre": "N", "provincia": "P", "altitud": "1"}'
+    body = "[" + ",".join([day] * 1100) + "]"
+    (spark.range(60).select(F.col("id").alias("file_id"), F.lit("primary").alias("provider"), F.lit("daily").alias("kind"),
+                            F.lit("made-up.json").alias("path"), F.lit(body).alias("body"),
+                            F.timestamp_seconds("id").alias("landed_at"))
+     .coalesce(1).write.parquet(path))
+    return 60 * len(body)
+
+
+def test_stream_parses_few_bodies_at_once(spark, tmp_path, small_dir, handed):
+    paths = IngestPaths(*(str(tmp_path / p) for p in ("landing", "records", "checkpoint")))
+    size, specs = large_landing(spark, paths.landing), read_table(spark, small_dir, "field_specs")
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    ingest_incremental(spark, paths, specs)
+    assert read_ingested(spark, paths, specs).count() == 60 * 1100
+    assert sum(handed()) == size and max(handed()) < 1_500_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_stream_takes_late_files_once_across_restarts(spark, tmp_path, small_dir):
     specs = read_table(spark, small_dir, "field_specs")
     paths = IngestPaths(*(str(tmp_path / p) for p in ("landing", "records", "checkpoint")))
