@@ -106,5 +106,8 @@ def update_current(spark: SparkSession, paths: CurrentPaths, field_specs: DataFr
         finally:
             fresh.unpersist()
 
-    records.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start().awaitTermination()
+    writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint).trigger(availableNow=True)
+    with landed.few_bodies_at_once(spark):
+        query = writer.start()
+    query.awaitTermination()
     return paths

@@ -18,6 +18,7 @@ from stationstats.functions import json_bodies
 from stationstats.plans import landed as jobs
 from stationstats.sources import landed
 from stationstats.sources.tables import LANDED_FILES_SCHEMA, read_table
+from stationstats.streaming.current import CurrentPaths, read_current, update_current
 from stationstats.streaming.ingest import IngestPaths, ingest_incremental, read_ingested, read_rejects
 
 
@@ -167,6 +168,14 @@ def test_stream_parses_few_bodies_at_once(spark, tmp_path, small_dir, handed):
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
 
 
+def test_current_days_parse_few_bodies_at_once(spark, tmp_path, small_dir, handed):
+    paths = CurrentPaths(*(str(tmp_path / p) for p in ("landing", "table", "checkpoint")))
+    size = large_landing(spark, paths.landing)
+    update_current(spark, paths, read_table(spark, small_dir, "field_specs"))
+    assert [(r["file_id"], r["versions"]) for r in read_current(spark, paths).collect()] == [(59, 60 * 1100)]
+    assert sum(handed()) == size and max(handed()) < 1_500_000
+
+
 def test_stream_takes_late_files_once_across_restarts(spark, tmp_path, small_dir):
     specs = read_table(spark, small_dir, "field_specs")
     paths = IngestPaths(*(str(tmp_path / p) for p in ("landing", "records", "checkpoint")))
