Send all measures of a day in one row when looking for station breaks

Symptom: station_breaks shuffled 902 MB to compare the stations of a 0.1 GB record with their neighbours.
Evidence: half of that, 464 MB, was 18.5 million rows with one value each, dealt out to gather every station's years; the gathered years took another 223 MB because their days came in random order.
Fix: day values keep one row per station and date until the years are gathered, and each year's days are sent in order, so they repeat from year to year and compress better.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2515 -> 2024 s, shuffle 9.45 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 93 -> 92 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 13979 -> 10359 s, shuffle 59.48 -> 34.85 GB, spill 9.67 -> 1.19 GB, read 12.76 -> 12.76 GB, longest task 84 -> 89 s, peak JVM execution memory of a task 990 -> 990 MB; with hot keys, at 1 GB of input CPU 2511 -> 2191 s, shuffle 9.45 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 87 -> 97 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -43,7 +43,7 @@ def sites(stations: DataFrame) -> DataFrame:
 
 
 def day_values(obs: DataFrame, stations: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
-    """The mean of a date's values per measure and site: ``measure, site, date, value``.
+    """The mean of a date's values per site, in a column for each measure: ``site, date, measures...``.
 
     The codes and provinces that occur are matched with the cards first and stored, so every
     observation meets one table known to be small and is then aggregated once.
@@ -56,21 +56,31 @@ def day_values(obs: DataFrame, stations: DataFrame, measures: Sequence[Measure]
 
 
 def daily_means(tagged: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """The mean per site and date of each named column's values: ``measure, site, date, value``.
+    """The mean per site and date of each named column's values: ``site, date, names...``.
 
-    They are stored, because several steps read them, with one row for all measures of a date.
+    They are stored, because several steps read them.
     """
     means = [F.try_divide(F.sum(to_tenths(F.col(c))), F.count(c) * 10.0).alias(label) for label, c in columns.items()]
-    stored = materialize(tagged.groupBy("site", "date").agg(*means), "day_values")
-    parts = ", ".join(f"'{label}', `{label}`" for label in columns)
-    return (stored.select("site", "date", F.expr(f"stack({len(columns)}, {parts}) AS (measure, value)"))
+    return materialize(tagged.groupBy("site", "date").agg(*means), "day_values")
+
+
+def measured(days: DataFrame) -> list[str]:
+    """The measures that day values have a column for."""
+    return [c for c in days.columns if c not in ("site", "date")]
+
+
+def by_measure(days: DataFrame) -> DataFrame:
+    """Day values with a row for each measure that has one: ``measure, site, date, value``."""
+    labels = measured(days)
+    parts = ", ".join(f"'{label}', `{label}`" for label in labels)
+    return (days.select("site", "date", F.expr(f"stack({len(labels)}, {parts}) AS (measure, value)"))
             .filter("value IS NOT NULL").select("measure", "site", "date", "value"))
 
 
 def nearest_neighbours(days: DataFrame, stations: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` nearest other sites that have values of the measure: ``measure, site, neighbour, block``."""
     placed = sites(stations).select(F.struct("station_id", "state").alias("site"), "lon", "lat")
-    reporting = days.select("measure", "site").distinct().join(placed, "site")
+    reporting = by_measure(days).select("measure", "site").distinct().join(placed, "site")
     return nearest(reporting, reporting, k).select("measure", "site", "neighbour", "block")
 
 
@@ -181,6 +191,7 @@ def complete_days(days: DataFrame, near: DataFrame, measures: Sequence[Measure]
         return pa.table({"measure": block["measure"].take(site), "site": block["site"].take(site), "date": pa.array(dates[date]),
                          "value": pa.array(np.concatenate(found), from_pandas=True)})
 
+    days = by_measure(days)
     # The neighbours may come from the same days; new names tell the two apart.
     held = days.select(*[F.col(c).alias(c) for c in ("measure", "site", "date", "value")])
     needed = block_sites(near)
@@ -200,10 +211,15 @@ def yearly_differences(days: DataFrame, near: DataFrame) -> DataFrame:
     A year of a site travels as one row, once to each block of sites that needs it.  A
     task then holds one year of one block and compares whole years at a time.
     """
-    # Dealt out by site, so the years are gathered and joined without another exchange.
-    held = F.collect_list(F.struct(F.dayofyear("date").alias("day"), "value")).alias("held")
-    years = (days.repartition("measure", "site").groupBy("measure", "site", F.year("date").alias("year")).agg(held)
-             .select("measure", "site", "year", "held.day", "held.value"))
+    # Dealt out by site while all measures share a row, so the years are gathered and joined
+    # without another exchange.  Days in order repeat from year to year, so they pack well.
+    measures = measured(days)
+    held = F.sort_array(F.collect_list(F.struct(F.dayofyear("date").alias("day"), *measures))).alias("held")
+    years = (days.repartition("site").groupBy("site", F.year("date").alias("year")).agg(held)
+             .select("site", "year", "held.day", *[f"held.{m}" for m in measures]))
+    value = F.coalesce(*[F.when(F.col("measure") == m, F.col(m)) for m in measures])
+    sent = (years.join(block_sites(near), "site").select("measure", "block", "site", "neighbours", "year", "day", value.alias("value"))
+            .filter(F.exists("value", F.isnotnull)))
 
     def compare(block: pa.Table) -> pa.Table:
         rows = np.repeat(np.arange(block.num_rows), pc.list_value_length(block["day"]).to_numpy())
@@ -223,7 +239,7 @@ def yearly_differences(days: DataFrame, near: DataFrame) -> DataFrame:
     site = T.StructType([T.StructField("station_id", T.StringType()), T.StructField("state", T.StringType())])
     schema = T.StructType([T.StructField("measure", T.StringType()), T.StructField("site", site), T.StructField("neighbour", site),
                            T.StructField("year", T.IntegerType()), T.StructField("difference", T.DoubleType())])
-    return years.join(block_sites(near), ["measure", "site"]).groupBy("measure", "block", "year").applyInArrow(compare, schema)
+    return sent.groupBy("measure", "block", "year").applyInArrow(compare, schema)
 
 
 def level_breaks(differences: DataFrame, least_years: int = LEAST_YEARS) -> DataFrame:

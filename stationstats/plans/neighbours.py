@@ -52,7 +52,7 @@ def _provider(daily: DataFrame, listed: DataFrame, code: str | None) -> tuple[Da
                          .groupBy(site).agg(F.min(F.struct("long_dec", "lat_dec")).alias("p"))
                          .select("site", F.col("p.long_dec").alias("lon"), F.col("p.lat_dec").alias("lat")), "places")
     typed = clean_observations(daily.withColumn("provincia", province)).filter("date IS NOT NULL").select(site, "date", *SHARED_COLUMNS)
-    return places, neighbours.daily_means(typed.join(places, "site", "left_semi"), {c: c for c in SHARED_COLUMNS})
+    return places, neighbours.by_measure(neighbours.daily_means(typed.join(places, "site", "left_semi"), {c: c for c in SHARED_COLUMNS}))
 
 
 def provider_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from stationstats.model import PREC, TEMP
 from stationstats.operators import neighbours, normals
 from stationstats.operators.clean import OBSERVATION_SCHEMA
 from stationstats.plans import neighbours as jobs
+from stationstats.sources.sinks import materialize
 
 CARD = "station_id string, state string, long_dec double, lat_dec double"
 
@@ -112,6 +113,20 @@ def test_blocks_compare_whole_years_and_share_their_sites(spark):
     assert lent < near.count() / 3
 
 
+def test_measures_of_a_day_travel_together(spark):
+    """Days are dealt out by site before their measures are told apart, also where a measure, a year or a province is missing."""
+    stations = spark.createDataFrame([("A", "X", 0.0, 0.0), ("B", None, 1.0, 0.0)], CARD)
+    rows = [("A", 2023, 1.0, 4.0), ("A", 2023, 3.0, None), ("A", 2024, 5.0, None), ("B", 2023, 7.0, 1.0), ("B", 2024, None, 2.0)]
+    obs = observed(spark, [{"date": dt.date(y, 12, 31), "station_id": i, "state": "X" if i == "A" else None, "temp": t, "prec": p} for i, y, t, p in rows])
+    days = neighbours.day_values(obs, stations, [TEMP, PREC])
+    near = materialize(neighbours.nearest_neighbours(days, stations), "neighbours")
+    found = neighbours.yearly_differences(days, near)
+    assert {(r.measure, r.site.station_id, r.year, r.difference) for r in found.collect()} == {
+        ("temp", "A", 2023, -5.0), ("temp", "B", 2023, 5.0), ("prec", "A", 2023, 3.0), ("prec", "B", 2023, -3.0)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan and "stack(" not in plan
+
+
 def test_completed_days_match_sql(spark, odd_dir):
     """Compared by difference: many estimates lie exactly between two rounded values."""
     key = ["station_id", "state", "measure", "date"]
