Average only paired stations' days when comparing providers

Symptom: provider_agreement shuffled 284 MB for a 0.1 GB record to compare 29 secondary stations with their nearest primary ones.
Evidence: 155 MB of it averaged the days of every primary station, and 51 MB looked for common dates in the averaged days, which lie in no order of date, so tasks could hardly combine them.
Fix: typed records are stored as they are read; common dates are looked for in these, and only the days of stations that end up in a pair are averaged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1023 -> 966 s, shuffle 4.11 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.99 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 772 -> 403 MB; at 6 GB of input CPU 9155 -> 3563 s, shuffle 26.57 -> 8.13 GB, spill 16.35 -> 0.00 GB, read 7.37 -> 5.91 GB, longest task 212 -> 26 s, peak JVM execution memory of a task 3221 -> 1394 MB; with hot keys, at 1 GB of input CPU 1286 -> 831 s, shuffle 4.11 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.99 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 772 -> 403 MB.

@@ -72,7 +72,7 @@ def measured(days: DataFrame) -> list[str]:
 def by_measure(days: DataFrame) -> DataFrame:
     """Day values with a row for each measure that has one: ``measure, site, date, value``."""
     labels = measured(days)
-    parts = ", ".join(f"'{label}', `{label}`" for label in labels)
+    parts = ", ".join(f"'{label}', double(`{label}`)" for label in labels)
     return (days.select("site", "date", F.expr(f"stack({len(labels)}, {parts}) AS (measure, value)"))
             .filter("value IS NOT NULL").select("measure", "site", "date", "value"))
 

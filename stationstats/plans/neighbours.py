@@ -40,7 +40,7 @@ def station_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _provider(daily: DataFrame, listed: DataFrame, code: str | None) -> tuple[DataFrame, DataFrame]:
-    """Places and stored day values of one provider's stations, from its raw tables.
+    """Places and stored typed records of one provider's stations, from its raw tables.
 
     A site is a station code with the province code in column ``code``, if the provider
     has one.  A station listed at several places takes the westernmost.
@@ -52,7 +52,12 @@ def _provider(daily: DataFrame, listed: DataFrame, code: str | None) -> tuple[Da
                          .groupBy(site).agg(F.min(F.struct("long_dec", "lat_dec")).alias("p"))
                          .select("site", F.col("p.long_dec").alias("lon"), F.col("p.lat_dec").alias("lat")), "places")
     typed = clean_observations(daily.withColumn("provincia", province)).filter("date IS NOT NULL").select(site, "date", *SHARED_COLUMNS)
-    return places, neighbours.by_measure(neighbours.daily_means(typed.join(places, "site", "left_semi"), {c: c for c in SHARED_COLUMNS}))
+    return places, materialize(typed.join(places, "site", "left_semi"), "provider_records")
+
+
+def _paired_days(records: DataFrame, paired: DataFrame) -> DataFrame:
+    """Day values of the sites that are in a pair; no others are compared, so they need no averaging."""
+    return neighbours.by_measure(neighbours.daily_means(records.join(paired, "site", "left_semi"), {c: c for c in SHARED_COLUMNS}))
 
 
 def provider_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +68,11 @@ def provider_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     obs_daily, sec_daily, obs_stations, sec_stations = [
         read_table(spark, data_dir, t) for t in ("obs_daily", "sec_daily", "obs_stations", "sec_stations")]
-    places, days = _provider(harmonize_observations(sec_daily, sec_stations), harmonize_stations(sec_stations), "state_code")
-    primary_places, primary_days = _provider(obs_daily, obs_stations, None)
-    pairs = neighbours.nearest_with_common_days(days, primary_days, places, primary_places)
-    measured = neighbours.agreement(days, primary_days, pairs)
+    places, records = _provider(harmonize_observations(sec_daily, sec_stations), harmonize_stations(sec_stations), "state_code")
+    primary_places, primary_records = _provider(obs_daily, obs_stations, None)
+    pairs = neighbours.nearest_with_common_days(neighbours.by_measure(records), neighbours.by_measure(primary_records), places, primary_places)
+    measured = neighbours.agreement(_paired_days(records, pairs.select("site")),
+                                    _paired_days(primary_records, pairs.select(F.col("neighbour").alias("site"))), pairs)
     every = places.select("site", F.explode(F.array(*map(F.lit, SHARED_COLUMNS))).alias("measure"))
     return every.join(measured, ["measure", "site"], "left").select(
         F.col("site.state").cast("int").alias("state_code"), F.col("site.station_id").alias("station_code"), "measure",

@@ -145,6 +145,19 @@ def test_providers_match_sql(spark, odd_dir):
     assert_same_rows(jobs.provider_agreement(spark, odd_dir).toPandas(), duck_frame(odd_dir, jobs.PROVIDER_AGREEMENT_SQL))
 
 
+def test_only_days_of_paired_stations_are_averaged(spark, odd_dir, monkeypatch):
+    """Records of primary stations that are no secondary one's nearest are only looked through for their dates."""
+    averaged, daily_means = [], neighbours.daily_means
+
+    def noted(records, columns):
+        averaged.append({r.site.station_id for r in records.select("site").distinct().collect()})
+        return daily_means(records, columns)
+
+    monkeypatch.setattr(neighbours, "daily_means", noted)
+    found = jobs.provider_agreement(spark, odd_dir).collect()
+    assert averaged[1] == {r.primary_id for r in found} - {None}
+
+
 def test_the_nearest_site_with_common_days_may_be_far(spark):
     """Forty nearer sites report on other dates only; two far ones tie, and one site shares no date with any."""
     site = "struct<station_id: string, state: string>"
